@@ -20,7 +20,8 @@ DEFAULT_AS_OF = 1772409900000
 PUT_ORDER = ["put_time", "put_id"]
 
 
-def _cells(spark: SparkSession, base_dir: str) -> DataFrame:
+def cell_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The wide-column table of ``base_dir``, created empty if it is missing."""
     configure(spark)
     return open_cell_table(spark, table_path(base_dir, CELLS))
 
@@ -31,7 +32,7 @@ def _puts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def wide_column_scan(spark: SparkSession, base_dir: str, family: str = INFO) -> DataFrame:
     """Newest version of each cell of one column family (an absent table reads as empty)."""
-    return K.scan_family(_cells(spark, base_dir), family)
+    return K.scan_family(cell_table(spark, base_dir), family)
 
 
 WIDE_COLUMN_SCAN_SQL = """
@@ -44,7 +45,7 @@ def wide_column_scan_as_of(
     spark: SparkSession, base_dir: str, family: str = INFO, as_of: int = DEFAULT_AS_OF
 ) -> DataFrame:
     """One column family as it stood at version time ``as_of`` (epoch ms)."""
-    return K.scan_family(_cells(spark, base_dir), family, as_of=as_of)
+    return K.scan_family(cell_table(spark, base_dir), family, as_of=as_of)
 
 
 WIDE_COLUMN_SCAN_AS_OF_SQL = """
@@ -55,7 +56,7 @@ FROM cells WHERE family = 'cf_info' AND version <= 1772409900000 GROUP BY row_ke
 
 def row_value_concat(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each row's current cell values, across families, joined with commas."""
-    current = K.current_cells(_cells(spark, base_dir))
+    current = K.current_cells(cell_table(spark, base_dir))
     return K.join_row_values(current, ["family", "qualifier"])
 
 
@@ -76,7 +77,7 @@ def family_export(cells: DataFrame, family: str = INFO) -> DataFrame:
 
 def job_wide_column_export(spark: SparkSession, base_dir: str, family: str = INFO, out: str | None = None) -> DataFrame:
     """Export one comma-joined line of current ``family`` values per row; lines go to a text sink."""
-    export = family_export(_cells(spark, base_dir), family)
+    export = family_export(cell_table(spark, base_dir), family)
     root = out or new_work_path(spark, "wide-column-export")
     table = write_table(export, f"{root}/table")
     write_lines(table, f"{root}/lines")
@@ -93,7 +94,7 @@ SELECT row_key, string_agg(value, ',' ORDER BY qualifier COLLATE "binary") AS li
 
 def project_value(spark: SparkSession, base_dir: str) -> DataFrame:
     """From the ``(row_key, line)`` export pairs, keep only the line."""
-    return family_export(_cells(spark, base_dir)).select("line")
+    return family_export(cell_table(spark, base_dir)).select("line")
 
 
 PROJECT_VALUE_SQL = """
@@ -121,7 +122,7 @@ def wide_column_upsert(spark: SparkSession, base_dir: str, out: str | None = Non
 
     Returns the cell table written after the upsert, one row per cell version.
     """
-    cells = _cells(spark, base_dir).dropDuplicates()
+    cells = cell_table(spark, base_dir).dropDuplicates()
     table = K.upsert_versions(cells, _good_put_versions(_puts(spark, base_dir)))
     written = write_table(table, out or new_work_path(spark, "cells-upserted"))
     return written.select("row_key", "family", "qualifier", "version", "value")
@@ -156,4 +157,4 @@ def job_wide_column_load(spark: SparkSession, base_dir: str, out: str | None = N
     root = out or new_work_path(spark, "wide-column-load")
     bad = K.parse_puts(puts).where(~F.col("ok")).select("put_id", "line", "put_time", "reason")
     write_table(bad, f"{root}/quarantine")
-    return write_table(load_puts(_cells(spark, base_dir), puts), f"{root}/cells")
+    return write_table(load_puts(cell_table(spark, base_dir), puts), f"{root}/cells")

@@ -3,11 +3,16 @@
 Writing an intermediate result to a table in the shared folder and reading it
 back both keeps the written rows and cuts the lineage, so a lost executor
 recomputes from the table rather than from the raw input.
+
+Streaming jobs write each micro-batch to ``<root>/batch=<id>``. A retried
+batch overwrites its own folder, so replays never duplicate rows. An upsert
+table is then the latest emission per key across batch folders.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, *, mode: str = "errorifexists") -> DataFrame:
@@ -17,27 +22,29 @@ def write_table(df: DataFrame, path: str, *, mode: str = "errorifexists") -> Dat
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch to ``root/batch=<id>``, replacing an earlier attempt.
-
-    A retried batch overwrites its own folder only, so replays are harmless.
-    """
+    """Write one micro-batch to ``root/batch=<id>``, replacing an earlier attempt."""
     df.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
 
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """Read every batch folder written by :func:`write_batch` (empty if none)."""
-    return spark.read.schema(schema).parquet(root).drop("batch") if _exists(spark, root) else (
-        spark.createDataFrame([], schema)
-    )
+    """All rows written by :func:`write_batch`, with their ``batch`` id (empty if none)."""
+    full = f"{schema}, batch BIGINT"
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(root)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+def latest_per_key(spark: SparkSession, root: str, schema: str, keys: list[str]) -> DataFrame:
+    """Upsert view of batch folders: per key, the row of the latest batch."""
+    rows = read_batches(spark, root, schema)
+    values = [c for c in rows.columns if c not in keys and c != "batch"]
+    latest = F.max_by(F.struct(*values), "batch")
+    return rows.groupBy(*keys).agg(latest.alias("_eddy_latest")).select(*keys, "_eddy_latest.*")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the session's file system."""
-    return _exists(spark, path)
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)

@@ -27,14 +27,19 @@ def _positioned(lines: DataFrame) -> DataFrame:
         "*",
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("_eddy_block"),
-        F.monotonically_increasing_id().alias("_eddy_seq"),
     )
 
 
 def number_lines(positioned: DataFrame) -> DataFrame:
-    """Turn scan positions into ``line_no`` (from 1) within each file."""
+    """Turn scan positions into ``line_no`` (from 1) within each file.
+
+    Call it on a batch DataFrame straight after the scan (in ``foreachBatch``
+    for streams): the read position within a split is taken here, before any
+    shuffle can reorder rows.
+    """
+    seq = positioned.withColumn("_eddy_seq", F.monotonically_increasing_id())
     w = Window.partitionBy("file_path").orderBy("_eddy_block", "_eddy_seq")
-    return positioned.withColumn("line_no", F.row_number().over(w).cast("long")).drop("_eddy_block", "_eddy_seq")
+    return seq.withColumn("line_no", F.row_number().over(w).cast("long")).drop("_eddy_block", "_eddy_seq")
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -45,10 +50,13 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return number_lines(lines)
 
 
-def stream_text_lines(spark: SparkSession, path: str, *, files_per_batch: int | None = None) -> DataFrame:
+def stream_text_lines(
+    spark: SparkSession, path: str, *, files_per_batch: int | None = None, keep_cr: bool = False
+) -> DataFrame:
     """Watch a landing folder: each new file is read once, oldest first.
 
-    Returns a streaming DataFrame of ``value`` (the line, final CR removed),
+    Returns a streaming DataFrame of ``value`` (the line; a final carriage
+    return is removed unless ``keep_cr``),
     ``file_path``, the scan position columns and the folder's partition columns.
     Number lines per file with :func:`number_lines` inside ``foreachBatch``: a
     file is never split across micro-batches.
@@ -56,8 +64,8 @@ def stream_text_lines(spark: SparkSession, path: str, *, files_per_batch: int |
     reader = spark.readStream.option("lineSep", "\n").option("latestFirst", "false")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    raw = reader.text(path)
-    return _positioned(raw).withColumn("value", drop_line_break_cr("value"))
+    lines = _positioned(reader.text(path))
+    return lines if keep_cr else lines.withColumn("value", drop_line_break_cr("value"))
 
 
 def literal_pattern(separator: str) -> str:
