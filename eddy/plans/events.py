@@ -69,11 +69,13 @@ def event_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 EVENT_DEDUP_SQL = """
-SELECT event_id, arg_min(device_id, arrival_time) AS device_id,
-       arg_min(event_time, arrival_time) AS event_time, min(arrival_time) AS arrival_time,
-       arg_min(reading, arrival_time) AS reading, arg_min(note, arrival_time) AS note,
-       count(*) AS deliveries
-FROM keyed_events GROUP BY event_id
+SELECT event_id, device_id, event_time, arrival_time, reading, note, deliveries
+FROM (
+  SELECT *, count(*) OVER (PARTITION BY event_id) AS deliveries,
+         row_number() OVER (PARTITION BY event_id ORDER BY arrival_time, device_id NULLS FIRST,
+                            event_time NULLS FIRST, reading NULLS FIRST, note NULLS FIRST) AS rn
+  FROM keyed_events)
+WHERE rn = 1
 """
 
 
@@ -94,9 +96,11 @@ def dedup_window_summary(spark: SparkSession, base_dir: str, size: str = "1 minu
 
 DEDUP_WINDOW_SUMMARY_SQL = """
 WITH first AS (
-  SELECT event_id, arg_min(device_id, arrival_time) AS device_id,
-         arg_min(event_time, arrival_time) AS event_time, arg_min(reading, arrival_time) AS reading
-  FROM keyed_events GROUP BY event_id)
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY arrival_time, device_id NULLS FIRST,
+                                 event_time NULLS FIRST, reading NULLS FIRST, note NULLS FIRST) AS rn
+    FROM keyed_events)
+  WHERE rn = 1)
 SELECT device_id, to_timestamp(epoch_us(event_time) // 60000000 * 60) AS window_start,
        count(*) AS n, count(reading) AS readings, coalesce(sum(reading), 0)::BIGINT AS total,
        min(reading) AS min_reading, max(reading) AS max_reading,
