@@ -250,7 +250,7 @@ s AS (
   SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(event_time) - epoch_us(prev) >= 30000000
                      THEN 1 ELSE 0 END)
               OVER (PARTITION BY device_id ORDER BY event_time
-                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+                    RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
   FROM t)
 SELECT device_id, min(event_time) AS session_start,
        max(event_time) + INTERVAL 30 SECOND AS session_end,

@@ -14,7 +14,7 @@ from eddy.functions.text import words
 from eddy.functions.time import epoch_ms
 from eddy.operators.running import running_totals_from_counts
 from eddy.operators.watermarks import with_window
-from eddy.sources.text import split_records
+from eddy.sources.text import records_from_lines
 from eddy.tables import TEXT_LINES, read_table
 
 # Record separator of the delimited stream: the four characters \W+, literally.
@@ -47,19 +47,10 @@ SELECT line AS key, received_at AS ts, epoch_us(received_at) // 1000 AS ms FROM
 """
 
 
-def file_contents(lines: DataFrame) -> DataFrame:
-    """Per file, its distinct lines in ``line_no`` order joined with newlines: ``content``."""
-    distinct = lines.select("file_name", "line_no", "line").distinct()
-    ordered = F.sort_array(F.collect_list(F.struct("line_no", "line")))
-    return distinct.groupBy("file_name").agg(
-        F.array_join(F.transform(ordered, lambda x: x["line"]), "\n").alias("content")
-    )
-
-
 def delimited_stream_source(spark: SparkSession, base_dir: str, separator: str = DEFAULT_SEPARATOR) -> DataFrame:
     """Split each landed file's content into records on a literal separator string."""
-    records = split_records(file_contents(_lines(spark, base_dir)), separator)
-    return records.select("file_name", "rec_no", "value")
+    distinct_lines = _lines(spark, base_dir).select("file_name", "line_no", "line").distinct()
+    return records_from_lines(distinct_lines, separator)
 
 
 def word_window_counts(lines: DataFrame, size: str, slide: str | None = None) -> DataFrame:

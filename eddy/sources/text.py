@@ -13,11 +13,12 @@ ordinary character.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from eddy.functions.text import drop_line_break_cr
+from eddy.operators.prefix import Running, running_aggregates
 
 LINE_SCHEMA = StructType([StructField("value", StringType())])
 
@@ -35,11 +36,18 @@ def number_lines(positioned: DataFrame) -> DataFrame:
 
     Call it on a batch DataFrame straight after the scan (in ``foreachBatch``
     for streams): the read position within a split is taken here, before any
-    shuffle can reorder rows.
+    shuffle can reorder rows. Lines are counted per file split and the counts
+    of earlier splits are added, so a large file is numbered by many tasks.
     """
     seq = positioned.withColumn("_eddy_seq", F.monotonically_increasing_id())
-    w = Window.partitionBy("file_path").orderBy("_eddy_block", "_eddy_seq")
-    return seq.withColumn("line_no", F.row_number().over(w).cast("long")).drop("_eddy_block", "_eddy_seq")
+    numbered = running_aggregates(
+        seq,
+        keys=["file_path"],
+        order=["_eddy_block", "_eddy_seq"],
+        bucket=F.col("_eddy_block"),
+        measures=[Running("line_no", "count")],
+    )
+    return numbered.drop("_eddy_block", "_eddy_seq")
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -88,3 +96,53 @@ def split_records(content: DataFrame, separator: str, *, text: str = "content")
         .withColumn("rec_no", (F.col("_eddy_pos") + 1).cast("long"))
         .drop("_eddy_n", "_eddy_pos", text)
     )
+
+
+# Lines per bucket when counting separators along a file (see operators.prefix).
+LINES_PER_BUCKET = 4096
+
+
+def records_from_lines(
+    lines: DataFrame,
+    separator: str,
+    *,
+    file: str = "file_name",
+    line_no: str = "line_no",
+    text: str = "line",
+) -> DataFrame:
+    """Split files, given as numbered lines, into records on a literal separator.
+
+    Same result as joining each file's lines with newlines and calling
+    :func:`split_records`, without ever holding a whole file in one row or one
+    task: each line is cut into pieces at the separator, a piece's record
+    number is the count of separators before it in the file (a running sum over
+    lines, bucketed by line number), and the pieces of a record are joined
+    with newlines. The separator must not contain a newline.
+    """
+    if "\n" in separator:
+        raise ValueError("records_from_lines needs a separator without a newline")
+    parts = F.split(F.col(text), literal_pattern(separator), -1)
+    pieces = lines.select(file, line_no, parts.alias("_eddy_parts")).withColumn(
+        "_eddy_seps", F.size("_eddy_parts") - 1
+    )
+    counted = running_aggregates(
+        pieces,
+        keys=[file],
+        order=[line_no],
+        bucket=F.floor(F.col(line_no) / LINES_PER_BUCKET).cast("long"),
+        measures=[Running("_eddy_before", "sum", "_eddy_seps")],
+        inclusive=False,
+    )
+    exploded = counted.select(
+        file,
+        line_no,
+        (F.coalesce("_eddy_before", F.lit(0)) + F.lit(1)).alias("_eddy_first"),
+        F.posexplode("_eddy_parts").alias("_eddy_j", "_eddy_piece"),
+    ).withColumn("rec_no", (F.col("_eddy_first") + F.col("_eddy_j")).cast("long"))
+    ordered = F.sort_array(F.collect_list(F.struct(line_no, "_eddy_piece")))
+    records = exploded.groupBy(file, "rec_no").agg(
+        F.array_join(F.transform(ordered, lambda x: x["_eddy_piece"]), "\n").alias("value")
+    )
+    last = pieces.groupBy(file).agg((F.sum("_eddy_seps") + 1).alias("_eddy_last"))
+    keep = ~((F.col("rec_no") == F.col("_eddy_last")) & (F.col("value") == ""))
+    return records.join(last, file).where(keep).select(file, "rec_no", "value")
