@@ -30,6 +30,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BUCKET = "_eddy_bucket"
+_KEY = "_eddy_key"
+# Bucket of rows whose bucket value is null (they sort first).
+_FIRST_BUCKET = -(2**63)
 
 _PART_AGG = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
 _MERGE_AGG = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
@@ -71,25 +74,38 @@ def running_aggregates(
         if m.kind not in _PART_AGG:
             raise ValueError(f"unsupported running aggregate {m.kind!r}")
 
-    staged = df.withColumn(_BUCKET, bucket)
-    parts = [*keys, _BUCKET]
-    last = Window.currentRow if inclusive else -1
-    within_w = Window.partitionBy(*parts).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
+    # Keys travel as one struct and the bucket is never null: the join keys are
+    # then non-nullable, so null keys match each other and the join adds no
+    # filter of its own; the window and the join share one hash partitioning.
+    key = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
+    staged = df.withColumn(_KEY, key).withColumn(_BUCKET, F.coalesce(bucket, F.lit(_FIRST_BUCKET)))
+    parts = [_KEY, _BUCKET]
+    ordered = Window.partitionBy(*parts).orderBy(*order)
+    upto_row = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before_row = ordered.rowsBetween(Window.unboundedPreceding, -1)
     for m in measures:
-        staged = staged.withColumn(f"_eddy_in_{m.name}", _PART_AGG[m.kind](m.input_col()).over(within_w))
-
-    totals = staged.groupBy(*parts).agg(
-        *[_PART_AGG[m.kind](m.input_col()).alias(f"_eddy_t_{m.name}") for m in measures]
+        agg = _PART_AGG[m.kind](m.input_col())
+        staged = staged.withColumn(f"_eddy_inc_{m.name}", agg.over(upto_row))
+        if not inclusive:
+            staged = staged.withColumn(f"_eddy_exc_{m.name}", agg.over(before_row))
+
+    # Bucket totals come straight from the input: a map-side partial aggregate
+    # leaves one row per key and bucket per task before its (small) shuffle.
+    totals = (
+        df.withColumn(_KEY, key)
+        .withColumn(_BUCKET, F.coalesce(bucket, F.lit(_FIRST_BUCKET)))
+        .groupBy(*parts)
+        .agg(*[_PART_AGG[m.kind](m.input_col()).alias(f"_eddy_t_{m.name}") for m in measures])
     )
-    before_w = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    before_w = Window.partitionBy(_KEY).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     before = totals.select(
         *parts,
         *[_MERGE_AGG[m.kind](f"_eddy_t_{m.name}").over(before_w).alias(f"_eddy_b_{m.name}") for m in measures],
     )
-
     joined = staged.join(before, on=parts, how="left")
     for m in measures:
-        prior, inner = F.col(f"_eddy_b_{m.name}"), F.col(f"_eddy_in_{m.name}")
+        prior = F.col(f"_eddy_b_{m.name}")
+        inner = F.col(f"_eddy_inc_{m.name}") if inclusive else F.col(f"_eddy_exc_{m.name}")
         if m.kind in ("sum", "count"):
             merged = F.when(prior.isNull() & inner.isNull(), F.lit(None)).otherwise(
                 F.coalesce(prior, F.lit(0)) + F.coalesce(inner, F.lit(0))
@@ -101,7 +117,7 @@ def running_aggregates(
         else:
             merged = F.least(prior, inner)
         joined = joined.withColumn(m.name, merged)
-    helpers = [_BUCKET] + [f"_eddy_{part}_{m.name}" for m in measures for part in ("in", "b")]
+    helpers = [_KEY, _BUCKET] + [f"_eddy_{part}_{m.name}" for m in measures for part in ("inc", "exc", "b")]
     return joined.drop(*helpers)
 
 

@@ -11,7 +11,9 @@ along time, split into time buckets, place each distinct time in its session:
    when there is none or when it is at least ``gap`` behind;
 2. ``session_start`` = the greatest session-start time at or before it.
 
-Grouping by ``(keys, session_start)`` then summarises each session.
+Grouping by ``(keys, session_start)`` then summarises each session. The
+distinct times with their start marks are written to a table in the shared
+folder between the two passes.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from eddy.functions.time import duration_us, time_bucket
 from eddy.operators.prefix import Running, running_aggregates
+from eddy.sinks.tables import materialize
 
 
 def session_starts(
@@ -41,6 +44,9 @@ def session_starts(
         "_eddy_start",
         F.when(F.col("_eddy_prev").isNull() | (behind_us >= F.lit(duration_us(gap))), F.col(ts)),
     ).drop("_eddy_prev")
+    # The second pass reads its input twice (window and bucket totals); reading
+    # it from a written table keeps the first pass from running again.
+    starts = materialize(starts, "session-starts")
     return running_aggregates(
         starts,
         keys=keys,

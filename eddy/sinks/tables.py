@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eddy.session import new_work_path
+
 
 def write_table(df: DataFrame, path: str, *, mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as Parquet to ``path`` and return the table read back."""
@@ -21,6 +23,14 @@ def write_table(df: DataFrame, path: str, *, mode: str = "errorifexists") -> Dat
     return df.sparkSession.read.parquet(path)
 
 
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new table in the shared folder and continue from it.
+
+    Used between passes that would otherwise recompute their whole input.
+    """
+    return write_table(df, new_work_path(df.sparkSession, purpose))
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Write one micro-batch to ``root/batch=<id>``, replacing an earlier attempt."""
     df.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")

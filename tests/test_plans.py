@@ -73,11 +73,27 @@ def test_scan_prunes_columns_and_pushes_family_filter(spark, data_root):
     assert "ReadSchema: struct<row_key:string,family:string,qualifier:string,value:string,version:bigint>" in scan
 
 
+def _full_exchanges_over_scans(plan: str) -> int:
+    """Exchanges whose input is raw scanned rows (no partial aggregate in between)."""
+    lines = plan.splitlines()
+    count = 0
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning" not in line:
+            continue
+        depth = len(line) - len(line.lstrip(" :+-"))
+        for below in lines[i + 1 :]:
+            if len(below) - len(below.lstrip(" :+-")) <= depth:
+                break
+            if "HashAggregate" in below or "Exchange" in below:
+                break
+            if "FileScan" in below:
+                count += 1
+                break
+    return count
+
+
 def test_running_aggregate_shuffles_input_once(spark, data_root):
     df = events.running_reduce(spark, os.path.join(data_root, "sf0.001"))
     plan = _plan(df)
-    exchanges_over_scan = 0
-    for line in plan.splitlines():
-        if "Exchange hashpartitioning(device_id" in line and "_eddy_bucket" in line:
-            exchanges_over_scan += 1
-    assert exchanges_over_scan >= 1
+    assert _full_exchanges_over_scans(plan) == 1, plan
+    assert "partial_sum" in plan
