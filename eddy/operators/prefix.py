@@ -133,3 +133,35 @@ def row_numbers(
     return running_aggregates(
         df, keys=keys, order=order, bucket=bucket, measures=[Running(name, "count")], inclusive=True
     )
+
+
+# Rows per time bucket aimed at when bucket widths are sized from the data.
+ROWS_PER_BUCKET = 1_000_000
+# Narrowest bucket: one millisecond.
+MIN_BUCKET_US = 1_000
+
+
+def sized_bucket_width(df: DataFrame, ts: str, *, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Width in microseconds of time buckets of ``ts`` holding about ``rows_per_bucket`` rows.
+
+    The width is the covered span times ``rows_per_bucket / rows``, from one
+    aggregate of ``ts`` (row count, least and greatest time). Dense data gets
+    narrow buckets, so no bucket grows with the table; sparse data gets few.
+    """
+    micros = F.unix_micros(F.col(ts))
+    stats = df.agg(F.count(micros).alias("n"), F.min(micros).alias("lo"), F.max(micros).alias("hi")).first()
+    if not stats or not stats["n"]:
+        return MIN_BUCKET_US
+    span = stats["hi"] - stats["lo"] + 1
+    return max(MIN_BUCKET_US, -(-span * rows_per_bucket // stats["n"]))
+
+
+def bucket_of(ts: str, width_us: int) -> Column:
+    """Epoch-aligned bucket number of ``ts`` for buckets ``width_us`` wide."""
+    micros = F.unix_micros(F.col(ts))
+    return ((micros - F.pmod(micros, F.lit(width_us))) / F.lit(width_us)).cast("long")
+
+
+def sized_time_bucket(df: DataFrame, ts: str, *, rows_per_bucket: int = ROWS_PER_BUCKET) -> Column:
+    """Time buckets of ``ts`` sized from the data (see :func:`sized_bucket_width`)."""
+    return bucket_of(ts, sized_bucket_width(df, ts, rows_per_bucket=rows_per_bucket))

@@ -21,21 +21,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eddy.functions.time import duration_us, time_bucket
-from eddy.operators.prefix import Running, running_aggregates
+from eddy.functions.time import duration_us
+from eddy.operators.prefix import ROWS_PER_BUCKET, Running, bucket_of, running_aggregates, sized_bucket_width
 from eddy.sinks.tables import materialize
 
 
-def session_starts(
-    times: DataFrame, *, keys: list[str], ts: str, gap: str, bucket_width: str = "1 minute"
-) -> DataFrame:
-    """Add ``session_start`` to a frame holding each ``(keys, ts)`` at most once."""
+def session_starts(times: DataFrame, *, keys: list[str], ts: str, gap: str, width_us: int) -> DataFrame:
+    """Add ``session_start`` to a frame holding each ``(keys, ts)`` at most once.
+
+    ``width_us`` is the width of the time buckets that split each key.
+    """
     order = [F.col(ts)]
     prev = running_aggregates(
         times,
         keys=keys,
         order=order,
-        bucket=time_bucket(ts, bucket_width),
+        bucket=bucket_of(ts, width_us),
         measures=[Running("_eddy_prev", "max", ts)],
         inclusive=False,
     )
@@ -51,7 +52,7 @@ def session_starts(
         starts,
         keys=keys,
         order=order,
-        bucket=time_bucket(ts, bucket_width),
+        bucket=bucket_of(ts, width_us),
         measures=[Running("session_start", "max", "_eddy_start")],
         inclusive=True,
     ).drop("_eddy_start")
@@ -64,19 +65,27 @@ def session_summary(
     ts: str,
     value: str,
     gap: str = "30 seconds",
-    bucket_width: str = "1 minute",
+    bucket_width: str | None = None,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Per key and session: ``session_start``, ``session_end`` (last time + gap),
     ``n`` rows and ``total`` of non-null ``value`` (0 if none).
 
-    Rows with a null ``ts`` are skipped.
+    Rows with a null ``ts`` are skipped. Keys are split into time buckets of
+    ``bucket_width``, or, by default, buckets sized from the input to hold
+    about ``rows_per_bucket`` rows.
     """
+    width_us = (
+        duration_us(bucket_width)
+        if bucket_width
+        else sized_bucket_width(df, ts, rows_per_bucket=rows_per_bucket)
+    )
     per_time = (
         df.where(F.col(ts).isNotNull())
         .groupBy(*keys, ts)
         .agg(F.count(F.lit(1)).alias("_eddy_n"), F.sum(value).alias("_eddy_total"))
     )
-    placed = session_starts(per_time, keys=keys, ts=ts, gap=gap, bucket_width=bucket_width)
+    placed = session_starts(per_time, keys=keys, ts=ts, gap=gap, width_us=width_us)
     gap_us = duration_us(gap)
     return placed.groupBy(*keys, "session_start").agg(
         F.timestamp_micros(F.unix_micros(F.max(ts)) + F.lit(gap_us)).alias("session_end"),

@@ -20,11 +20,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eddy.functions.time import duration_us, time_bucket
-from eddy.operators.prefix import Running, running_aggregates
+from eddy.operators.prefix import ROWS_PER_BUCKET, Running, running_aggregates, sized_time_bucket
 
 DEFAULT_DELAY = "10 seconds"
-# Width of the arrival-time buckets that split the running maximum.
-DEFAULT_BUCKET = "10 seconds"
+
+
+def _order_bucket(df: DataFrame, order_time: str, bucket_width: str | None, rows_per_bucket: int):
+    """Fixed-width buckets when a width is given, else buckets sized from the data."""
+    if bucket_width:
+        return time_bucket(order_time, bucket_width)
+    return sized_time_bucket(df, order_time, rows_per_bucket=rows_per_bucket)
 
 
 def _col(c: Column | str) -> Column:
@@ -39,17 +44,20 @@ def running_max_time(
     order_time: str = "arrival_time",
     inclusive: bool,
     name: str = "max_time",
-    bucket_width: str = DEFAULT_BUCKET,
+    bucket_width: str | None = None,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Add ``name``: the greatest ``event_time`` of earlier rows (and this one if inclusive).
 
-    Rows with a null ``event_time`` do not raise the maximum.
+    Rows with a null ``event_time`` do not raise the maximum. The arrival order
+    is split into buckets of ``bucket_width``, or, by default, buckets sized to
+    hold about ``rows_per_bucket`` rows each.
     """
     return running_aggregates(
         df,
         keys=[],
         order=[F.col(c) for c in order],
-        bucket=time_bucket(order_time, bucket_width),
+        bucket=_order_bucket(df, order_time, bucket_width, rows_per_bucket),
         measures=[Running(name, "max", event_time)],
         inclusive=inclusive,
     )
@@ -63,7 +71,8 @@ def with_watermark_seen(
     order_time: str = "arrival_time",
     delay: str = DEFAULT_DELAY,
     name: str = "watermark",
-    bucket_width: str = DEFAULT_BUCKET,
+    bucket_width: str | None = None,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Add ``name``: the watermark in force when each row arrives.
 
@@ -78,6 +87,7 @@ def with_watermark_seen(
         inclusive=False,
         name="_eddy_seen_max",
         bucket_width=bucket_width,
+        rows_per_bucket=rows_per_bucket,
     )
     return seen.withColumn(name, minus(F.col("_eddy_seen_max"), delay)).drop("_eddy_seen_max")
 
@@ -119,7 +129,8 @@ def mark_late(
     order_time: str = "arrival_time",
     size: str = "3 seconds",
     delay: str = DEFAULT_DELAY,
-    bucket_width: str = DEFAULT_BUCKET,
+    bucket_width: str | None = None,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Add ``window_start``, ``window_end``, ``watermark`` and boolean ``late``.
 
@@ -134,6 +145,7 @@ def mark_late(
         order_time=order_time,
         delay=delay,
         bucket_width=bucket_width,
+        rows_per_bucket=rows_per_bucket,
     )
     windowed = with_window(seen, event_time, size)
     return windowed.withColumn("late", window_closed("window_end", "watermark"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from eddy.functions.text import render_tuple
 from eddy.functions.time import diff_ms, epoch_ms, format_utc, time_bucket
 from eddy.operators import count_windows
-from eddy.operators.prefix import Running, running_aggregates
+from eddy.operators.prefix import Running, running_aggregates, sized_time_bucket
 from eddy.operators.sessions import session_summary
 from eddy.operators.watermarks import mark_late, minus, running_max_time, with_watermark_seen, with_window
 from eddy.session import new_work_path
@@ -26,8 +26,8 @@ from eddy.sinks.text import read_lines, write_lines
 from eddy.tables import KEYED_EVENTS, read_table
 
 ARRIVAL = ("arrival_time", "event_id")
-# Arrival-time bucket width used to split running aggregates (see operators.prefix).
-ARRIVAL_BUCKET = "10 seconds"
+# Rows per arrival-time bucket when splitting running aggregates (see operators.prefix).
+ROWS_PER_BUCKET = 1_000_000
 EVENT_WINDOW = "3 seconds"
 WATERMARK_DELAY = "10 seconds"
 
@@ -36,8 +36,8 @@ def _events(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, KEYED_EVENTS)
 
 
-def _arrival_bucket():
-    return time_bucket("arrival_time", ARRIVAL_BUCKET)
+def _arrival_bucket(events: DataFrame):
+    return sized_time_bucket(events, "arrival_time", rows_per_bucket=ROWS_PER_BUCKET)
 
 
 def _sum0(col: str) -> F.Column:
@@ -238,7 +238,14 @@ FROM keyed_events
 
 def session_window_summary(spark: SparkSession, base_dir: str, gap: str = "30 seconds") -> DataFrame:
     """Per device, sessions of event time split by gaps of at least ``gap``."""
-    return session_summary(_events(spark, base_dir), keys=["device_id"], ts="event_time", value="reading", gap=gap)
+    return session_summary(
+        _events(spark, base_dir),
+        keys=["device_id"],
+        ts="event_time",
+        value="reading",
+        gap=gap,
+        rows_per_bucket=ROWS_PER_BUCKET,
+    )
 
 
 SESSION_WINDOW_SUMMARY_SQL = """
@@ -269,7 +276,7 @@ def running_reduce(spark: SparkSession, base_dir: str) -> DataFrame:
         readings,
         keys=["device_id"],
         order=list(ARRIVAL),
-        bucket=_arrival_bucket(),
+        bucket=_arrival_bucket(readings),
         measures=[Running("total", "sum", "reading")],
     )
     return summed.select("event_id", "arrival_time", "device_id", F.col("total").cast("long").alias("total"))
@@ -284,7 +291,7 @@ FROM keyed_events WHERE reading IS NOT NULL
 
 
 def _numbered(events: DataFrame, keys: list[str]) -> DataFrame:
-    return count_windows.number_records(events, keys=keys, order=list(ARRIVAL), bucket=_arrival_bucket())
+    return count_windows.number_records(events, keys=keys, order=list(ARRIVAL), bucket=_arrival_bucket(events))
 
 
 def count_window_tumbling(spark: SparkSession, base_dir: str, size: int = 5) -> DataFrame:
@@ -356,7 +363,7 @@ FROM r GROUP BY (rn - 1) // 5 HAVING count(*) = 5
 def bounded_watermark(spark: SparkSession, base_dir: str, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Each event's time and the bounded-lateness watermark in force when it arrives."""
     timed = _events(spark, base_dir).where(F.col("event_time").isNotNull())
-    seen = with_watermark_seen(timed, delay=delay, bucket_width=ARRIVAL_BUCKET)
+    seen = with_watermark_seen(timed, delay=delay, rows_per_bucket=ROWS_PER_BUCKET)
     return seen.select("event_id", "arrival_time", "event_time", "watermark")
 
 
@@ -373,7 +380,7 @@ def watermark_trace(
 ) -> DataFrame:
     """Audit table: each event's time, the running maximum and the watermark, both including it."""
     timed = _events(spark, base_dir).where(F.col("event_time").isNotNull())
-    traced = running_max_time(timed, inclusive=True, name="max_time", bucket_width=ARRIVAL_BUCKET)
+    traced = running_max_time(timed, inclusive=True, name="max_time", rows_per_bucket=ROWS_PER_BUCKET)
     trace = traced.select(
         "event_id",
         "arrival_time",
@@ -415,7 +422,7 @@ marked AS (
 
 
 def _marked(spark: SparkSession, base_dir: str, size: str = EVENT_WINDOW, delay: str = WATERMARK_DELAY):
-    return mark_late(_events(spark, base_dir), size=size, delay=delay, bucket_width=ARRIVAL_BUCKET)
+    return mark_late(_events(spark, base_dir), size=size, delay=delay, rows_per_bucket=ROWS_PER_BUCKET)
 
 
 def late_data_filter(

@@ -33,3 +33,19 @@ def test_query_matches_reference_sql(spark, data_root, folder, module, name, sql
     want = duck_rows(sql, base_dir)
     assert len(got) == len(want)
     assert got == want
+
+
+PREFIX_QUERIES = [
+    "running_reduce", "count_window_tumbling", "count_window_sliding", "count_window_global",
+    "bounded_watermark", "watermark_trace", "late_data_filter", "late_rows_report",
+    "event_lateness_profile", "event_time_window", "job_event_time_report", "session_window_summary",
+]
+
+
+@pytest.mark.parametrize("name", PREFIX_QUERIES)
+def test_small_buckets_give_the_same_result(spark, data_root, monkeypatch, name):
+    """With about 150 rows per time bucket every key spans many buckets."""
+    monkeypatch.setattr(events, "ROWS_PER_BUCKET", 150)
+    base_dir = os.path.join(data_root, "sf0.01")
+    got = spark_rows(getattr(events, name)(spark, base_dir))
+    assert got == duck_rows(getattr(events, name.upper() + "_SQL"), base_dir)
