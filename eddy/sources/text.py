@@ -122,13 +122,14 @@ def records_from_lines(
     if "\n" in separator:
         raise ValueError("records_from_lines needs a separator without a newline")
     parts = F.split(F.col(text), literal_pattern(separator), -1)
-    pieces = lines.select(file, line_no, parts.alias("_eddy_parts")).withColumn(
+    pieces = lines.select(file, line_no, text, parts.alias("_eddy_parts")).withColumn(
         "_eddy_seps", F.size("_eddy_parts") - 1
     )
+    # Lines are ordered by number, then by text for two lines with one number.
     counted = running_aggregates(
         pieces,
         keys=[file],
-        order=[line_no],
+        order=[line_no, text],
         bucket=F.floor(F.col(line_no) / LINES_PER_BUCKET).cast("long"),
         measures=[Running("_eddy_before", "sum", "_eddy_seps")],
         inclusive=False,
@@ -136,10 +137,11 @@ def records_from_lines(
     exploded = counted.select(
         file,
         line_no,
+        text,
         (F.coalesce("_eddy_before", F.lit(0)) + F.lit(1)).alias("_eddy_first"),
         F.posexplode("_eddy_parts").alias("_eddy_j", "_eddy_piece"),
     ).withColumn("rec_no", (F.col("_eddy_first") + F.col("_eddy_j")).cast("long"))
-    ordered = F.sort_array(F.collect_list(F.struct(line_no, "_eddy_piece")))
+    ordered = F.sort_array(F.collect_list(F.struct(line_no, text, "_eddy_piece")))
     records = exploded.groupBy(file, "rec_no").agg(
         F.array_join(F.transform(ordered, lambda x: x["_eddy_piece"]), "\n").alias("value")
     )
