@@ -585,6 +585,59 @@ FROM marked WHERE NOT late GROUP BY device_id, ws
 )
 
 
+def watermark_lag_profile(
+    spark: SparkSession, base_dir: str, size: str = "1 minute", delay: str = WATERMARK_DELAY
+) -> DataFrame:
+    """Per window of arrival time: how far the watermark trails arrivals, and what it drops.
+
+    For sizing the lateness delay: ``n`` rows with an event time arrived in the
+    window, ``behind`` of them were behind the watermark they saw, ``late`` of
+    them were dropped by the 3-second window rule, ``watermark_end`` is the
+    watermark after the window's last arrival and ``watermark_lag_ms`` how far
+    it trails that arrival (whole milliseconds, rounded down).
+    """
+    marked = _marked(spark, base_dir, EVENT_WINDOW, delay)
+    seen_max = F.greatest(F.col("watermark") + F.expr(f"INTERVAL {delay}"), F.col("event_time"))
+    per_row = marked.select(
+        F.window("arrival_time", size).start.alias("window_start"),
+        "arrival_time",
+        "late",
+        F.coalesce(F.col("event_time") < F.col("watermark"), F.lit(False)).alias("behind"),
+        minus(seen_max, delay).alias("watermark_after"),
+    )
+    summary = per_row.groupBy("window_start").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col("behind"), 1)).alias("behind"),
+        F.count(F.when(F.col("late"), 1)).alias("late"),
+        F.max("watermark_after").alias("watermark_end"),
+        F.max("arrival_time").alias("_eddy_last_arrival"),
+    )
+    return summary.select(
+        "window_start",
+        "n",
+        "behind",
+        "late",
+        "watermark_end",
+        diff_ms("_eddy_last_arrival", "watermark_end").alias("watermark_lag_ms"),
+    )
+
+
+WATERMARK_LAG_PROFILE_SQL = (
+    _LATE_CTE
+    + """
+SELECT to_timestamp(epoch_us(arrival_time) // 60000000 * 60) AS window_start, count(*) AS n,
+       count(*) FILTER (WHERE epoch_us(event_time) < wm) AS behind,
+       count(*) FILTER (WHERE late) AS late,
+       make_timestamptz(max(greatest(coalesce(wm + 10000000, epoch_us(event_time)), epoch_us(event_time))) - 10000000)
+         AS watermark_end,
+       floor((max(epoch_us(arrival_time))
+        - max(greatest(coalesce(wm + 10000000, epoch_us(event_time)), epoch_us(event_time))) + 10000000) / 1000)::BIGINT
+         AS watermark_lag_ms
+FROM marked GROUP BY epoch_us(arrival_time) // 60000000
+"""
+)
+
+
 # ---------------------------------------------------------------- rendering and sinks
 
 
