@@ -115,19 +115,28 @@ def json_object_k(value: Column | str) -> Column:
     integer literal in the 32-bit range. Quoted numbers, null, fractions,
     exponents, duplicate members and malformed or truncated text give null.
     """
-    raw = F.col(value) if isinstance(value, str) else value
-    text = raw.cast("string")
-    trimmed = F.regexp_replace(text, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
-    parsed = F.try_parse_json(trimmed)
+    text = _json_text(value)
+    parsed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$[0]", "variant")
     k_type = F.schema_of_variant(F.try_variant_get(parsed, "$.k", "variant"))
     k_value = F.try_variant_get(parsed, "$.k", "bigint")
-    is_object = F.startswith(F.schema_of_variant(parsed), F.lit("OBJECT<"))
-    whole = F.startswith(trimmed, F.lit("{")) & F.endswith(trimmed, F.lit("}"))
-    ok = (
-        F.is_valid_utf8(text)
-        & whole
-        & is_object
-        & (k_type == F.lit("BIGINT"))
-        & k_value.between(-(2**31), 2**31 - 1)
-    )
+    ok = is_json_object(value) & (k_type == F.lit("BIGINT")) & k_value.between(-(2**31), 2**31 - 1)
     return F.when(F.coalesce(ok, F.lit(False)), k_value)
+
+
+def _json_text(value: Column | str) -> Column:
+    raw = F.col(value) if isinstance(value, str) else value
+    text = raw.cast("string")
+    return F.when(F.is_valid_utf8(text), F.regexp_replace(text, r"^[ \t\r\n]+|[ \t\r\n]+$", ""))
+
+
+def is_json_object(value: Column | str) -> Column:
+    """True when bytes hold valid UTF-8 text that is exactly one JSON object.
+
+    Surrounding JSON white space is allowed; trailing text, a second value,
+    duplicate member names and malformed text are not. Wrapping the text in
+    brackets makes the parser see any trailing content as a second element.
+    """
+    wrapped = F.concat(F.lit("["), _json_text(value), F.lit("]"))
+    first = F.try_variant_get(F.try_parse_json(wrapped), "$[0]", "variant")
+    single = F.json_array_length(wrapped) == 1
+    return F.coalesce(single & F.startswith(F.schema_of_variant(first), F.lit("OBJECT<")), F.lit(False))

@@ -98,12 +98,8 @@ def topic_decode_json(spark: SparkSession, base_dir: str, schema: str = METRICS_
     is ``k`` only when it is a well-formed 32-bit integer member.
     """
     records = T.subscribe(_records(spark, base_dir), [JSON_TOPIC])
-    text = F.col("value").cast("string")
-    valid_text = F.when(F.is_valid_utf8(text), text)
-    is_object = F.coalesce(
-        F.startswith(F.schema_of_variant(F.try_parse_json(valid_text)), F.lit("OBJECT<")), F.lit(False)
-    )
-    fields = F.from_json(F.when(is_object, valid_text), schema)
+    is_object = T.is_json_object("value")
+    fields = F.from_json(F.when(is_object, F.col("value").cast("string")), schema)
     return records.select(
         "topic",
         "partition",
