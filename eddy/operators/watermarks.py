@@ -73,11 +73,14 @@ def with_watermark_seen(
     name: str = "watermark",
     bucket_width: str | None = None,
     rows_per_bucket: int = ROWS_PER_BUCKET,
+    seen_before_us: int | None = None,
 ) -> DataFrame:
     """Add ``name``: the watermark in force when each row arrives.
 
     That is the greatest event time among earlier rows minus ``delay``; null for
-    the first row, which sees no watermark yet.
+    the first row, which sees no watermark yet. ``seen_before_us`` is the
+    greatest event time (epoch microseconds) of rows that came before ``df``
+    altogether, for example in earlier micro-batches of a stream.
     """
     seen = running_max_time(
         df,
@@ -89,7 +92,10 @@ def with_watermark_seen(
         bucket_width=bucket_width,
         rows_per_bucket=rows_per_bucket,
     )
-    return seen.withColumn(name, minus(F.col("_eddy_seen_max"), delay)).drop("_eddy_seen_max")
+    seen_max = F.col("_eddy_seen_max")
+    if seen_before_us is not None:
+        seen_max = F.greatest(seen_max, F.timestamp_micros(F.lit(seen_before_us)))
+    return seen.withColumn(name, minus(seen_max, delay)).drop("_eddy_seen_max")
 
 
 def minus(ts: Column, delay: str) -> Column:
@@ -131,6 +137,7 @@ def mark_late(
     delay: str = DEFAULT_DELAY,
     bucket_width: str | None = None,
     rows_per_bucket: int = ROWS_PER_BUCKET,
+    seen_before_us: int | None = None,
 ) -> DataFrame:
     """Add ``window_start``, ``window_end``, ``watermark`` and boolean ``late``.
 
@@ -146,6 +153,7 @@ def mark_late(
         delay=delay,
         bucket_width=bucket_width,
         rows_per_bucket=rows_per_bucket,
+        seen_before_us=seen_before_us,
     )
     windowed = with_window(seen, event_time, size)
     return windowed.withColumn("late", window_closed("window_end", "watermark"))

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eddy.functions.text import comma_tokens, decode_utf8, drop_line_break_cr, words
-from eddy.functions.time import epoch_ms
+from eddy.functions.time import epoch_ms, format_utc
 from eddy.operators import keyed_tables as K
 from eddy.operators.topics import RECORD_ID
-from eddy.sinks.tables import latest_per_key, read_batches, write_batch
+from eddy.operators.watermarks import mark_late
+from eddy.sinks.tables import latest_per_key, path_exists, read_batches, write_batch
 from eddy.sources.text import number_lines
 from eddy.streaming import state
 from eddy.streaming.runner import batch_writer, run
@@ -308,6 +309,82 @@ def event_time_windows_result(spark: SparkSession, out: str) -> DataFrame:
     return read_batches(spark, out, WINDOW_COUNT_SCHEMA).drop("batch")
 
 
+REPORT_PART_SCHEMA = (
+    "device_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, n BIGINT, "
+    "first_time TIMESTAMP, last_time TIMESTAMP"
+)
+SEEN_SCHEMA = "max_us BIGINT"
+
+
+def _seen_before(spark: SparkSession, root: str, batch_id: int) -> int | None:
+    """Greatest event time (epoch us) recorded by the batches before ``batch_id``."""
+    if not path_exists(spark, root):
+        return None
+    row = read_batches(spark, root, SEEN_SCHEMA).where(F.col("batch") < batch_id).agg(F.max("max_us")).first()
+    return row[0] if row else None
+
+
+def event_time_report(
+    events: DataFrame,
+    out: str,
+    checkpoint: str,
+    *,
+    size: str = "3 seconds",
+    delay: str = "10 seconds",
+    trigger: dict | None = None,
+):
+    """Event-time report over a stream with the exact per-record late-data rule.
+
+    Each micro-batch sees the watermark every record would see in a one-record-
+    at-a-time replay: the running maximum of event time along arrival order
+    inside the batch, seeded with the greatest event time of all earlier
+    batches (kept as a one-row table per batch). Late records are dropped and
+    written to ``<out>/late``; kept records are summarised per device and
+    window into ``<out>/windows``. Every write replaces its batch's folder, so
+    a retried batch changes nothing, and the result does not depend on where
+    the batches were cut.
+    """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = _seen_before(spark, f"{out}/seen", batch_id)
+        marked = mark_late(batch, size=size, delay=delay, seen_before_us=before)
+        write_batch(
+            marked.where(F.col("late")).select("event_id", "arrival_time", "device_id", "event_time", "watermark"),
+            f"{out}/late",
+            batch_id,
+        )
+        kept = marked.where(~F.col("late"))
+        partial = kept.groupBy("device_id", "window_start", "window_end").agg(
+            F.count(F.lit(1)).alias("n"), F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time")
+        )
+        write_batch(partial, f"{out}/windows", batch_id)
+        batch_max = batch.agg(F.max(F.unix_micros("event_time")).alias("m")).first()["m"]
+        known = [v for v in (before, batch_max) if v is not None]
+        seen_rows = [(max(known),)] if known else []
+        write_batch(spark.createDataFrame(seen_rows, SEEN_SCHEMA), f"{out}/seen", batch_id)
+
+    return run(events, process, checkpoint, trigger=trigger)
+
+
+def event_time_report_result(spark: SparkSession, out: str) -> DataFrame:
+    """Merge the per-batch window summaries and render the report line."""
+    parts = read_batches(spark, f"{out}/windows", REPORT_PART_SCHEMA)
+    merged = parts.groupBy("device_id", "window_start", "window_end").agg(
+        F.sum("n").cast("long").alias("n"), F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")
+    )
+    line = F.concat_ws(
+        ",",
+        F.concat(F.lit("("), F.col("device_id"), F.lit(")")),
+        F.col("n").cast("string"),
+        format_utc("first_time"),
+        format_utc("last_time"),
+        format_utc("window_start"),
+        format_utc("window_end"),
+    )
+    return merged.withColumn("line", line)
+
+
 # ---------------------------------------------------------------- keyed tables
 
 
