@@ -116,9 +116,15 @@ def load_hash(entries: DataFrame, lines: DataFrame, hash_name: str = DISPLAY_NAM
     return K.upsert_hash(entries, last, hash_name)
 
 
-def job_file_to_hash(spark: SparkSession, base_dir: str, hash_name: str = DISPLAY_NAMES) -> DataFrame:
-    """Load ``field,value`` import lines into a hash and report every entry with its source."""
-    return load_hash(_entries(spark, base_dir), _lines(spark, base_dir), hash_name)
+def job_file_to_hash(
+    spark: SparkSession, base_dir: str, hash_name: str = DISPLAY_NAMES, out: str | None = None
+) -> DataFrame:
+    """Load ``field,value`` import lines into a hash and report every entry with its source.
+
+    The hash table after the load is written to ``out`` and read back.
+    """
+    loaded = load_hash(_entries(spark, base_dir), _lines(spark, base_dir), hash_name)
+    return write_table(loaded, out or new_work_path(spark, "hash-load"))
 
 
 JOB_FILE_TO_HASH_SQL = """

@@ -50,11 +50,15 @@ def number_lines(positioned: DataFrame) -> DataFrame:
     return numbered.drop("_eddy_block", "_eddy_seq")
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str, *, keep_cr: bool = False) -> DataFrame:
     """Read text files under ``path``: ``file_path``, ``line_no``, ``value`` and any
-    partition columns of the folder layout."""
-    raw = spark.read.option("lineSep", "\n").text(path)
-    lines = _positioned(raw).withColumn("value", drop_line_break_cr("value"))
+    partition columns of the folder layout.
+
+    A final carriage return (CRLF files) is removed from ``value`` unless ``keep_cr``.
+    """
+    lines = _positioned(spark.read.option("lineSep", "\n").text(path))
+    if not keep_cr:
+        lines = lines.withColumn("value", drop_line_break_cr("value"))
     return number_lines(lines)
 
 
