@@ -148,7 +148,8 @@ def topic_partition_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per consumer group, topic and partition: saved offset, log end and lag."""
     offsets = _offsets(spark, base_dir)
     groups = offsets.select("group_id", "topic").distinct()
-    bounds = T.partition_bounds(T.distinct_records(_records(spark, base_dir)).select("topic", "partition", "offset"))
+    # Copies repeat an offset, so least and greatest offsets need no deduplication.
+    bounds = T.partition_bounds(_records(spark, base_dir))
     commits = T.latest_commits(offsets)
     rows = groups.join(bounds, "topic").join(commits, ["group_id", "topic", "partition"], "left")
     state = (

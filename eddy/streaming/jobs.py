@@ -367,6 +367,14 @@ def event_time_report(
     return run(events, process, checkpoint, trigger=trigger)
 
 
+LATE_SCHEMA = "event_id BIGINT, arrival_time TIMESTAMP, device_id STRING, event_time TIMESTAMP, watermark TIMESTAMP"
+
+
+def late_rows_result(spark: SparkSession, out: str) -> DataFrame:
+    """The late records the report job dropped, with the watermark each one saw."""
+    return read_batches(spark, f"{out}/late", LATE_SCHEMA).drop("batch")
+
+
 def event_time_report_result(spark: SparkSession, out: str) -> DataFrame:
     """Merge the per-batch window summaries and render the report line."""
     parts = read_batches(spark, f"{out}/windows", REPORT_PART_SCHEMA)
