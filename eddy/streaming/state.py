@@ -53,24 +53,30 @@ def count_windows(order: list[str], value: str, first: str, size: int, key_name:
         rows = _concat(frames).sort_values(order, kind="stable")
         count, partial, first_id = state.get if state.exists else (0, 0, None)
         values = rows[value].fillna(0).astype("int64").to_numpy()
-        ids = rows[first].to_numpy()
-        out_no, out_total, out_first = [], [], []
-        for v, ident in zip(values, ids):
-            if count % size == 0:
-                partial, first_id = 0, int(ident)
-            partial += int(v)
-            count += 1
-            if count % size == 0:
-                out_no.append(count // size)
-                out_total.append(partial)
-                out_first.append(first_id)
-        state.update((count, partial, first_id))
+        ids = rows[first].astype("int64").to_numpy()
+        # Record positions continue from the state; window w holds positions w*size+1 .. (w+1)*size.
+        windows = (count + np.arange(len(values), dtype="int64")) // size
+        base = count // size
+        local = windows - base
+        sums = np.bincount(local, weights=values, minlength=int(local.max()) + 1 if len(local) else 0).astype("int64")
+        firsts = np.full(len(sums), -1, dtype="int64")
+        present, first_index = np.unique(local, return_index=True)
+        firsts[present] = ids[first_index]
+        if count % size:
+            sums[0] += partial
+            firsts[0] = first_id
+        total_after = count + len(values)
+        complete = (base + np.arange(len(sums)) + 1) * size <= total_after
+        if total_after % size:
+            state.update((total_after, int(sums[-1]), int(firsts[-1])))
+        else:
+            state.update((total_after, 0, None))
         yield pd.DataFrame(
             {
-                key_name: [key[0]] * len(out_no),
-                "window_no": np.array(out_no, dtype="int64"),
-                "total": np.array(out_total, dtype="int64"),
-                f"first_{first}": np.array(out_first, dtype="int64"),
+                key_name: [key[0]] * int(complete.sum()),
+                "window_no": (base + np.nonzero(complete)[0] + 1).astype("int64"),
+                "total": sums[complete],
+                f"first_{first}": firsts[complete],
             }
         )
 
