@@ -118,6 +118,17 @@ def last_value_per_field(pairs: DataFrame, order: list[str], *, extra: list[str]
     return pairs.groupBy("field_key").agg(last.alias("_eddy_last")).select("field_key", "_eddy_last.*")
 
 
+def to_hash_entries(
+    df: DataFrame, *, hash_name: Column | str, field_col: Column | str, value_col: Column | str
+) -> DataFrame:
+    """Map rows to hash entries ``hash, field, value`` with the caller's columns.
+
+    Plain strings name columns; wrap a constant hash name in ``F.lit``.
+    """
+    cols = [F.col(c) if isinstance(c, str) else c for c in (hash_name, field_col, value_col)]
+    return df.select(cols[0].alias("hash"), cols[1].alias("field"), cols[2].alias("value"))
+
+
 def upsert_hash(entries: DataFrame, updates: DataFrame, hash_name: str) -> DataFrame:
     """Hash entries after setting ``updates`` (``field``, ``value``) in hash ``hash_name``.
 

@@ -72,6 +72,42 @@ def start_positions(records: DataFrame, offsets: DataFrame, group: str, topic: s
     )
 
 
+def start_positions_by_mode(
+    records: DataFrame,
+    topic: str,
+    mode: str,
+    *,
+    offsets: DataFrame | None = None,
+    group: str | None = None,
+    timestamp_ms: int | None = None,
+) -> DataFrame:
+    """Start offset per partition of ``topic`` for a consumer start mode.
+
+    * ``earliest``: the least offset of each partition;
+    * ``latest``: the log end, so only later records would be read;
+    * ``timestamp``: the first offset whose record timestamp is at or after
+      ``timestamp_ms`` (a start offset, not a filter on time), else the log end;
+    * ``group``: the group's saved offset when in range, else the log end.
+    """
+    rows = records.where(F.col("topic") == topic)
+    bounds = partition_bounds(rows)
+    if mode == "earliest":
+        return bounds.select("topic", "partition", F.col("start_offset"))
+    if mode == "latest":
+        return bounds.select("topic", "partition", F.col("end_offset").alias("start_offset"))
+    if mode == "timestamp":
+        since = F.timestamp_millis(F.lit(timestamp_ms))
+        first = rows.where(F.col("timestamp") >= since).groupBy("topic", "partition").agg(
+            F.min("offset").alias("_eddy_first")
+        )
+        return bounds.join(first, ["topic", "partition"], "left").select(
+            "topic", "partition", F.coalesce("_eddy_first", "end_offset").alias("start_offset")
+        )
+    if mode == "group":
+        return start_positions(records, offsets, group, topic)
+    raise ValueError(f"unknown start mode {mode!r}")
+
+
 def read_from_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
     """Distinct records at or after each partition's start offset, with ``start_offset``.
 
