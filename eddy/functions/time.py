@@ -56,5 +56,10 @@ def time_bucket(ts: Column | str, width: str) -> Column:
 
 
 def format_utc(ts: Column | str) -> Column:
-    """Render an instant as ``yyyy-MM-dd HH:mm:ss.SSS`` (session zone is UTC)."""
-    return F.date_format(_col(ts), REPORT_TIME_FORMAT)
+    """Render an instant as ``yyyy-MM-dd HH:mm:ss.SSS`` in UTC, whatever the session zone.
+
+    The instant is turned into the session's wall-clock time, moved to UTC wall
+    clock, and formatted without a zone.
+    """
+    local = _col(ts).cast("timestamp_ntz")
+    return F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), local), REPORT_TIME_FORMAT)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.functions.text import render_tuple
-from eddy.functions.time import diff_ms, epoch_ms, format_utc, time_bucket
+from eddy.functions.time import diff_ms, epoch_ms, format_utc
 from eddy.operators import count_windows
 from eddy.operators.prefix import Running, running_aggregates, sized_time_bucket
 from eddy.operators.sessions import session_summary

@@ -6,7 +6,6 @@ import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from eddy.operators.prefix import Running, bucket_of, running_aggregates
 from eddy.operators.watermarks import mark_late
