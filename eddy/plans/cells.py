@@ -121,10 +121,12 @@ def wide_column_upsert(spark: SparkSession, base_dir: str, out: str | None = Non
     """Add each good put as a new version of ``cf_info:name``; older versions stay.
 
     Returns the cell table written after the upsert, one row per cell version.
+    Writing the same puts to the same ``out`` again replaces it with the same
+    table.
     """
     cells = cell_table(spark, base_dir).dropDuplicates()
     table = K.upsert_versions(cells, _good_put_versions(_puts(spark, base_dir)))
-    written = write_table(table, out or new_work_path(spark, "cells-upserted"))
+    written = write_table(table, out or new_work_path(spark, "cells-upserted"), mode="overwrite")
     return written.select("row_key", "family", "qualifier", "version", "value")
 
 
