@@ -31,8 +31,6 @@ from pyspark.sql import functions as F
 
 _BUCKET = "_eddy_bucket"
 _KEY = "_eddy_key"
-# Bucket of rows whose bucket value is null (they sort first).
-_FIRST_BUCKET = -(2**63)
 
 _PART_AGG = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
 _MERGE_AGG = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
@@ -74,11 +72,11 @@ def running_aggregates(
         if m.kind not in _PART_AGG:
             raise ValueError(f"unsupported running aggregate {m.kind!r}")
 
-    # Keys travel as one struct and the bucket is never null: the join keys are
-    # then non-nullable, so null keys match each other and the join adds no
-    # filter of its own; the window and the join share one hash partitioning.
+    # Keys and bucket each travel as a struct, which is never null: null keys
+    # match each other, the join adds no filter of its own, and the window and
+    # the join share one hash partitioning. Null buckets sort first.
     key = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
-    staged = df.withColumn(_KEY, key).withColumn(_BUCKET, F.coalesce(bucket, F.lit(_FIRST_BUCKET)))
+    staged = df.withColumn(_KEY, key).withColumn(_BUCKET, F.struct(bucket.alias("b")))
     parts = [_KEY, _BUCKET]
     ordered = Window.partitionBy(*parts).orderBy(*order)
     upto_row = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -93,7 +91,7 @@ def running_aggregates(
     # leaves one row per key and bucket per task before its (small) shuffle.
     totals = (
         df.withColumn(_KEY, key)
-        .withColumn(_BUCKET, F.coalesce(bucket, F.lit(_FIRST_BUCKET)))
+        .withColumn(_BUCKET, F.struct(bucket.alias("b")))
         .groupBy(*parts)
         .agg(*[_PART_AGG[m.kind](m.input_col()).alias(f"_eddy_t_{m.name}") for m in measures])
     )
@@ -162,6 +160,53 @@ def bucket_of(ts: str, width_us: int) -> Column:
     return ((micros - F.pmod(micros, F.lit(width_us))) / F.lit(width_us)).cast("long")
 
 
+# Levels of splitting overfull time buckets (bursts within bursts).
+MAX_SPLIT_LEVELS = 3
+
+
 def sized_time_bucket(df: DataFrame, ts: str, *, rows_per_bucket: int = ROWS_PER_BUCKET) -> Column:
-    """Time buckets of ``ts`` sized from the data (see :func:`sized_bucket_width`)."""
-    return bucket_of(ts, sized_bucket_width(df, ts, rows_per_bucket=rows_per_bucket))
+    """Time buckets of ``ts`` sized from the data, with bursts split further.
+
+    Buckets start ``sized_bucket_width`` wide, counted from the least time. One
+    aggregate per level then counts rows per bucket; a bucket holding more than
+    twice ``rows_per_bucket`` (a burst) is cut evenly over its own time range
+    into parts of about ``rows_per_bucket`` rows, and the parts are checked
+    again, down to single microseconds. Bucket ``b`` split into part ``p``
+    becomes ``b * fan + p``, so buckets stay in time order. Only overfull
+    buckets are listed (in map literals), so the lookup costs the same for
+    every row.
+    """
+    micros = F.unix_micros(F.col(ts))
+    stats = df.agg(F.count(micros).alias("n"), F.min(micros).alias("lo"), F.max(micros).alias("hi")).first()
+    if not stats or not stats["n"]:
+        return F.lit(0).cast("long")
+    lo, span = stats["lo"], stats["hi"] - stats["lo"] + 1
+    width = max(1, -(-span * rows_per_bucket // stats["n"]))
+    code = ((micros - F.lit(lo)) / F.lit(width)).cast("long")
+    codes = -(-span // width)
+    for _ in range(MAX_SPLIT_LEVELS):
+        heavy = (
+            df.select(code.alias("c"), micros.alias("u"))
+            .where(F.col("c").isNotNull())
+            .groupBy("c")
+            .agg(F.count(F.lit(1)).alias("k"), F.min("u").alias("a"), F.max("u").alias("z"))
+            .where(F.col("k") > 2 * rows_per_bucket)
+            .collect()
+        )
+        splits = {}
+        for row in heavy:
+            extent = row["z"] - row["a"] + 1
+            part_width = max(1, -(-extent // -(-row["k"] // rows_per_bucket)))
+            if extent > 1:
+                splits[row["c"]] = (row["a"], part_width, -(-extent // part_width))
+        if not splits:
+            break
+        fan = max(parts for _, _, parts in splits.values())
+        if codes * fan >= 2**62:
+            break
+        starts = F.create_map(*[F.lit(x) for c, (a, _, _) in splits.items() for x in (c, a)])
+        widths = F.create_map(*[F.lit(x) for c, (_, w, _) in splits.items() for x in (c, w)])
+        part = ((micros - F.element_at(starts, code)) / F.element_at(widths, code)).cast("long")
+        code = code * F.lit(fan) + F.coalesce(part, F.lit(0))
+        codes *= fan
+    return code

@@ -18,25 +18,26 @@ folder between the two passes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eddy.functions.time import duration_us
-from eddy.operators.prefix import ROWS_PER_BUCKET, Running, bucket_of, running_aggregates, sized_bucket_width
+from eddy.operators.prefix import ROWS_PER_BUCKET, Running, bucket_of, running_aggregates, sized_time_bucket
 from eddy.sinks.tables import materialize
 
 
-def session_starts(times: DataFrame, *, keys: list[str], ts: str, gap: str, width_us: int) -> DataFrame:
+def session_starts(times: DataFrame, *, keys: list[str], ts: str, gap: str, bucket: Column) -> DataFrame:
     """Add ``session_start`` to a frame holding each ``(keys, ts)`` at most once.
 
-    ``width_us`` is the width of the time buckets that split each key.
+    ``bucket`` is a time bucket of ``ts`` (never decreasing in time) that splits
+    each key.
     """
     order = [F.col(ts)]
     prev = running_aggregates(
         times,
         keys=keys,
         order=order,
-        bucket=bucket_of(ts, width_us),
+        bucket=bucket,
         measures=[Running("_eddy_prev", "max", ts)],
         inclusive=False,
     )
@@ -52,7 +53,7 @@ def session_starts(times: DataFrame, *, keys: list[str], ts: str, gap: str, widt
         starts,
         keys=keys,
         order=order,
-        bucket=bucket_of(ts, width_us),
+        bucket=bucket,
         measures=[Running("session_start", "max", "_eddy_start")],
         inclusive=True,
     ).drop("_eddy_start")
@@ -75,17 +76,17 @@ def session_summary(
     ``bucket_width``, or, by default, buckets sized from the input to hold
     about ``rows_per_bucket`` rows.
     """
-    width_us = (
-        duration_us(bucket_width)
+    bucket = (
+        bucket_of(ts, duration_us(bucket_width))
         if bucket_width
-        else sized_bucket_width(df, ts, rows_per_bucket=rows_per_bucket)
+        else sized_time_bucket(df, ts, rows_per_bucket=rows_per_bucket)
     )
     per_time = (
         df.where(F.col(ts).isNotNull())
         .groupBy(*keys, ts)
         .agg(F.count(F.lit(1)).alias("_eddy_n"), F.sum(value).alias("_eddy_total"))
     )
-    placed = session_starts(per_time, keys=keys, ts=ts, gap=gap, width_us=width_us)
+    placed = session_starts(per_time, keys=keys, ts=ts, gap=gap, bucket=bucket)
     gap_us = duration_us(gap)
     return placed.groupBy(*keys, "session_start").agg(
         F.timestamp_micros(F.unix_micros(F.max(ts)) + F.lit(gap_us)).alias("session_end"),

@@ -71,3 +71,23 @@ def test_late_rule_matches_sequential_model(spark, data, partitions, width_ms):
         want[i] = seen is not None and window_end - 1 <= seen - 10_000
         seen = et if seen is None else max(seen, et)
     assert got == want
+
+
+def test_bursts_are_split_into_bounded_ordered_buckets(spark):
+    from pyspark.sql import functions as F
+
+    from eddy.operators.prefix import sized_time_bucket
+
+    # An hour of evenly spread rows plus a one-second burst holding a third of all rows.
+    spread = spark.range(0, 20000).select((F.lit(1_772_409_600_000_000) + F.col("id") * 180_000).alias("us"))
+    burst = spark.range(0, 10000).select((F.lit(1_772_411_400_000_000) + F.col("id") * 100).alias("us"))
+    df = spread.unionByName(burst).select(F.timestamp_micros("us").alias("ts"))
+    out = df.select("ts", sized_time_bucket(df, "ts", rows_per_bucket=1000).alias("b"))
+    assert out.groupBy("b").count().agg(F.max("count")).first()[0] <= 2000
+    ordered = [r.b for r in out.orderBy("ts").collect()]
+    assert ordered == sorted(ordered)
+    running = running_aggregates(
+        out.withColumn("one", F.lit(1)), keys=[], order=["ts"], bucket=F.col("b"),
+        measures=[Running("rn", "count")],
+    )
+    assert sorted(r.rn for r in running.collect()) == list(range(1, 30001))
