@@ -80,6 +80,30 @@ def stream_text_lines(
     return lines if keep_cr else lines.withColumn("value", drop_line_break_cr("value"))
 
 
+def read_delimited_records(spark: SparkSession, path: str, separator: str) -> DataFrame:
+    """Read files under ``path`` as records ended by a literal separator string.
+
+    Spark matches ``lineSep`` literally, so ``\\W+`` is four characters, not a
+    pattern; newlines stay inside records. Adds ``file_path`` and ``rec_no``
+    (from 1, per file) next to ``value``.
+    """
+    raw = spark.read.option("lineSep", separator).text(path)
+    return number_lines(_positioned(raw)).withColumnRenamed("line_no", "rec_no")
+
+
+def stream_delimited_records(
+    spark: SparkSession, path: str, separator: str, *, files_per_batch: int | None = None
+) -> DataFrame:
+    """Watch a landing folder and read each new file as separator-ended records.
+
+    Number records per file with :func:`number_lines` inside ``foreachBatch``.
+    """
+    reader = spark.readStream.option("lineSep", separator).option("latestFirst", "false")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    return _positioned(reader.text(path))
+
+
 def literal_pattern(separator: str) -> str:
     """A regular expression matching ``separator`` literally."""
     return "".join(ch if ch.isalnum() else "\\" + ch for ch in separator)

@@ -13,11 +13,19 @@ input record carrying a running value.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 
+# Spark's Arrow serializer concatenates empty frames when a key has no output,
+# which pandas reports as a FutureWarning in every Python worker; the results
+# are not affected, so the message is muted where these processors run.
+warnings.filterwarnings(
+    "ignore", message="The behavior of DataFrame concatenation with empty or all-NA entries", category=FutureWarning
+)
+
 
 def _concat(frames: Iterator[pd.DataFrame]) -> pd.DataFrame:
     parts = list(frames)

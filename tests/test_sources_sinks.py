@@ -49,3 +49,15 @@ def test_line_numbers_across_many_splits(spark, scratch_dir):
     want = [(i + 1, v[:-1] if v.endswith("\r") else v) for i, v in enumerate(lines)]
     assert big == want
     assert sorted((r.line_no, r.value) for r in got if r.file_path.endswith("small.txt")) == [(1, "one"), (2, "two")]
+
+
+def test_delimited_files_split_on_a_literal_separator(spark, scratch_dir):
+    from eddy.sources.text import read_delimited_records
+
+    folder = os.path.join(scratch_dir, "delimited")
+    os.makedirs(folder)
+    # \W+ below is four literal characters; records keep their newlines.
+    with open(os.path.join(folder, "a.txt"), "w", newline="") as handle:
+        handle.write("a b\\W+c\nd\\W+")
+    got = sorted((r.rec_no, r.value) for r in read_delimited_records(spark, folder, "\\W+").collect())
+    assert got == [(1, "a b"), (2, "c\nd")]
