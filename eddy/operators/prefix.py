@@ -178,7 +178,8 @@ def sized_time_bucket(df: DataFrame, ts: str, *, rows_per_bucket: int = ROWS_PER
     """
     micros = F.unix_micros(F.col(ts))
     stats = df.agg(F.count(micros).alias("n"), F.min(micros).alias("lo"), F.max(micros).alias("hi")).first()
-    if not stats or not stats["n"]:
+    if not stats or stats["n"] <= 2 * rows_per_bucket:
+        # Small inputs fit one bucket; no bucket can be overfull.
         return F.lit(0).cast("long")
     lo, span = stats["lo"], stats["hi"] - stats["lo"] + 1
     width = max(1, -(-span * rows_per_bucket // stats["n"]))
