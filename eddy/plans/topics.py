@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.operators import topics as T
+from eddy.operators.prefix import ROWS_PER_BUCKET, Running, running_aggregates, sized_time_bucket
 from eddy.operators.running import running_totals_from_counts
 from eddy.session import new_work_path
 from eddy.sinks.tables import write_table
@@ -185,6 +186,64 @@ LEFT JOIN c ON c.group_id = g.group_id AND c.topic = g.topic AND c."partition" =
 """
 
 
+def topic_lag_history(spark: SparkSession, base_dir: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Per consumer commit: the partition's log end when it was made, and the lag then.
+
+    An as-of join written as one ordered pass: records and commits of a
+    partition are merged in time order (records first on equal times), and a
+    running maximum of record offsets, split into time buckets so that a hot
+    partition spreads over many tasks, gives each commit the log end it saw:
+    one more than the greatest offset of a record timestamped at or before it.
+    """
+    records = _records(spark, base_dir).select(
+        "topic",
+        "partition",
+        F.col("timestamp").alias("ts"),
+        F.lit(0).alias("kind"),
+        F.col("offset").alias("record_offset"),
+        F.lit(None).cast("string").alias("group_id"),
+        F.lit(None).cast("long").alias("committed"),
+    )
+    commits = _offsets(spark, base_dir).select(
+        "topic",
+        "partition",
+        F.col("committed_at").alias("ts"),
+        F.lit(1).alias("kind"),
+        F.lit(None).cast("long").alias("record_offset"),
+        "group_id",
+        F.col("offset").alias("committed"),
+    )
+    merged = records.unionByName(commits)
+    seen = running_aggregates(
+        merged,
+        keys=["topic", "partition"],
+        order=["ts", "kind"],
+        bucket=sized_time_bucket(merged, "ts", rows_per_bucket=rows_per_bucket),
+        measures=[Running("_eddy_seen", "max", "record_offset")],
+    )
+    log_end = F.col("_eddy_seen") + 1
+    return seen.where(F.col("kind") == 1).select(
+        "group_id",
+        "topic",
+        "partition",
+        F.col("ts").alias("committed_at"),
+        "committed",
+        log_end.alias("log_end"),
+        (log_end - F.col("committed")).alias("lag"),
+    )
+
+
+TOPIC_LAG_HISTORY_SQL = """
+WITH r AS (SELECT topic, "partition", "offset", "timestamp" FROM topic_records),
+e AS (
+  SELECT c.group_id, c.topic, c."partition", c.committed_at, c."offset" AS committed,
+         (SELECT max(r."offset") + 1 FROM r
+          WHERE r.topic = c.topic AND r."partition" = c."partition" AND r."timestamp" <= c.committed_at) AS log_end
+  FROM topic_offsets c)
+SELECT group_id, topic, "partition", committed_at, committed, log_end, log_end - committed AS lag FROM e
+"""
+
+
 def approx_distinct_keys_per_topic(spark: SparkSession, base_dir: str, size: str = "1 hour") -> DataFrame:
     """Per topic and window of record time: records with a key and an estimate of distinct keys.
 

@@ -49,3 +49,9 @@ def test_small_buckets_give_the_same_result(spark, data_root, monkeypatch, name)
     base_dir = os.path.join(data_root, "sf0.01")
     got = spark_rows(getattr(events, name)(spark, base_dir))
     assert got == duck_rows(getattr(events, name.upper() + "_SQL"), base_dir)
+
+
+def test_lag_history_with_small_buckets(spark, data_root):
+    base_dir = os.path.join(data_root, "sf0.01")
+    got = spark_rows(topics.topic_lag_history(spark, base_dir, rows_per_bucket=40))
+    assert got == duck_rows(topics.TOPIC_LAG_HISTORY_SQL, base_dir)
