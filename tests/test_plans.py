@@ -58,7 +58,10 @@ def _single_partition_over_raw_rows(plan: str) -> bool:
 
 
 @pytest.mark.parametrize("module,name", BATCH_QUERIES, ids=[n for _, n in BATCH_QUERIES])
-def test_batch_plan_shape(spark, data_root, module, name):
+def test_batch_plan_shape(spark, data_root, monkeypatch, module, name):
+    # Small buckets give the small table the many-bucket plan that large inputs get;
+    # an input that fits one bucket is rightly handled by one task.
+    monkeypatch.setattr(events, "ROWS_PER_BUCKET", 50)
     df = getattr(module, name)(spark, os.path.join(data_root, "sf0.001"))
     plan = _plan(df)
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
@@ -92,7 +95,8 @@ def _full_exchanges_over_scans(plan: str) -> int:
     return count
 
 
-def test_running_aggregate_shuffles_input_once(spark, data_root):
+def test_running_aggregate_shuffles_input_once(spark, data_root, monkeypatch):
+    monkeypatch.setattr(events, "ROWS_PER_BUCKET", 50)
     df = events.running_reduce(spark, os.path.join(data_root, "sf0.001"))
     plan = _plan(df)
     assert _full_exchanges_over_scans(plan) == 1, plan
