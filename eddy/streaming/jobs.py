@@ -13,6 +13,7 @@ deduplication state are restored, so totals continue rather than restart.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -347,6 +348,8 @@ def event_time_report(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # The batch is read several times below (sizing, marking, three writes).
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         before = _seen_before(spark, f"{out}/seen", batch_id)
         marked = mark_late(batch, size=size, delay=delay, seen_before_us=before)
         write_batch(
@@ -363,6 +366,7 @@ def event_time_report(
         known = [v for v in (before, batch_max) if v is not None]
         seen_rows = [(max(known),)] if known else []
         write_batch(spark.createDataFrame(seen_rows, SEEN_SCHEMA), f"{out}/seen", batch_id)
+        batch.unpersist()
 
     return run(events, process, checkpoint, trigger=trigger)
 
@@ -411,7 +415,7 @@ def puts_to_cells(puts: DataFrame, out: str, checkpoint: str, *, trigger: dict |
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        parsed = K.parse_puts(batch)
+        parsed = K.parse_puts(batch).persist(StorageLevel.MEMORY_AND_DISK)
         write_batch(
             parsed.where(~F.col("ok")).select("put_id", "line", "put_time", "reason"), f"{out}/quarantine", batch_id
         )
@@ -430,6 +434,7 @@ def puts_to_cells(puts: DataFrame, out: str, checkpoint: str, *, trigger: dict |
             F.col("p.put_id").alias("put_id"),
         )
         write_batch(changes, f"{out}/changes", batch_id)
+        parsed.unpersist()
 
     return run(puts, upsert, checkpoint, trigger=trigger)
 
