@@ -318,10 +318,18 @@ SEEN_SCHEMA = "max_us BIGINT"
 
 
 def _seen_before(spark: SparkSession, root: str, batch_id: int) -> int | None:
-    """Greatest event time (epoch us) recorded by the batches before ``batch_id``."""
-    if not path_exists(spark, root):
+    """Greatest event time (epoch us) recorded by the batches before ``batch_id``.
+
+    Each batch records the running maximum, and batch ids are consecutive, so
+    the previous batch's row is enough; all rows are read only if it is missing.
+    """
+    previous = f"{root}/batch={batch_id - 1}"
+    if batch_id > 0 and path_exists(spark, previous):
+        row = spark.read.schema(SEEN_SCHEMA).parquet(previous).agg(F.max("max_us")).first()
+    elif path_exists(spark, root):
+        row = read_batches(spark, root, SEEN_SCHEMA).where(F.col("batch") < batch_id).agg(F.max("max_us")).first()
+    else:
         return None
-    row = read_batches(spark, root, SEEN_SCHEMA).where(F.col("batch") < batch_id).agg(F.max("max_us")).first()
     return row[0] if row else None
 
 
