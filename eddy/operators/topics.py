@@ -18,8 +18,13 @@ RECORD_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per ``(topic, partition, offset)``; archive copies are exact, so any one is kept."""
-    return records.dropDuplicates(RECORD_ID)
+    """One row per ``(topic, partition, offset)``, with the seven record columns.
+
+    An archive copy repeats a whole record, so the distinct rows are the
+    distinct records. Grouping by all columns needs no aggregation buffer, so
+    Spark deduplicates by hash, collapsing copies map-side before the shuffle.
+    """
+    return records.select(*RECORD_COLUMNS).distinct()
 
 
 def subscribe(records: DataFrame, topics: list[str] | tuple[str, ...]) -> DataFrame:
@@ -28,14 +33,12 @@ def subscribe(records: DataFrame, topics: list[str] | tuple[str, ...]) -> DataFr
 
 
 def count_copies(records: DataFrame) -> DataFrame:
-    """One row per record with ``copies`` = how many archive rows carry it."""
-    return records.groupBy(*RECORD_ID).agg(
-        F.any_value("key").alias("key"),
-        F.any_value("value").alias("value"),
-        F.any_value("timestamp").alias("timestamp"),
-        F.any_value("timestampType").alias("timestampType"),
-        F.count(F.lit(1)).alias("copies"),
-    )
+    """One row per record with ``copies`` = how many archive rows carry it.
+
+    Copies repeat the whole record, so grouping by all record columns counts
+    them with a hash aggregate.
+    """
+    return records.groupBy(*RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def latest_commits(offsets: DataFrame) -> DataFrame:
