@@ -61,3 +61,12 @@ def test_delimited_files_split_on_a_literal_separator(spark, scratch_dir):
         handle.write("a b\\W+c\nd\\W+")
     got = sorted((r.rec_no, r.value) for r in read_delimited_records(spark, folder, "\\W+").collect())
     assert got == [(1, "a b"), (2, "c\nd")]
+
+
+def test_export_of_a_missing_cell_table_is_empty(spark, scratch_dir):
+    from eddy.plans import cells
+
+    out = cells.job_wide_column_export(spark, scratch_dir, out=os.path.join(scratch_dir, "export"))
+    assert out.count() == 0
+    assert os.path.isdir(os.path.join(scratch_dir, "cells.parquet"))
+    assert read_lines(spark, os.path.join(scratch_dir, "export", "lines")).count() == 0
