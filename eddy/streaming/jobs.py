@@ -147,21 +147,34 @@ def word_blocks_result(spark: SparkSession, out: str) -> DataFrame:
 # ---------------------------------------------------------------- topic records
 
 
-def _wordfeed_tokens(records: DataFrame, topic: str) -> DataFrame:
-    distinct = records.where(F.col("topic") == topic).dropDuplicates(RECORD_ID)
-    return distinct.select(F.explode(comma_tokens(decode_utf8("value"))).alias("token"))
+def _wordfeed_tokens(records: DataFrame, topic: str, dedupe: bool) -> DataFrame:
+    rows = records.where(F.col("topic") == topic)
+    if dedupe:
+        # Replayed archive copies share (topic, partition, offset); the ids seen
+        # are kept in state. A live topic delivers each offset once: pass
+        # dedupe=False there and keep no such state.
+        rows = rows.dropDuplicates(RECORD_ID)
+    return rows.select(F.explode(comma_tokens(decode_utf8("value"))).alias("token"))
 
 
 TOKEN_TOTAL_SCHEMA = "token STRING, n BIGINT"
 
 
-def token_totals(records: DataFrame, out: str, checkpoint: str, *, topic: str = "wordfeed", trigger: dict | None = None):
+def token_totals(
+    records: DataFrame,
+    out: str,
+    checkpoint: str,
+    *,
+    topic: str = "wordfeed",
+    dedupe: bool = True,
+    trigger: dict | None = None,
+):
     """Streaming token frequencies; each micro-batch emits the totals it changed.
 
     Replayed copies of a record are dropped by a deduplication state on
     ``(topic, partition, offset)``.
     """
-    counted = _wordfeed_tokens(records, topic).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    counted = _wordfeed_tokens(records, topic, dedupe).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
     return run(counted, batch_writer(out), checkpoint, output_mode="update", trigger=trigger)
 
 
@@ -173,14 +186,20 @@ TOKEN_RUNNING_SCHEMA = "token STRING, total BIGINT, line STRING"
 
 
 def token_running_totals(
-    records: DataFrame, out: str, checkpoint: str, *, topic: str = "wordfeed", trigger: dict | None = None
+    records: DataFrame,
+    out: str,
+    checkpoint: str,
+    *,
+    topic: str = "wordfeed",
+    dedupe: bool = True,
+    trigger: dict | None = None,
 ):
     """Running token counts: every token occurrence emits ``(token,total)``.
 
     The total per token is keyed state, so a restarted job continues from the
     saved totals instead of starting again at 1.
     """
-    totals = _wordfeed_tokens(records, topic).groupBy("token").applyInPandasWithState(
+    totals = _wordfeed_tokens(records, topic, dedupe).groupBy("token").applyInPandasWithState(
         state.occurrence_totals("token"),
         "token STRING, total BIGINT",
         "count BIGINT",
