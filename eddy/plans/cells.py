@@ -112,6 +112,28 @@ def cell_puts_quarantine(spark: SparkSession, base_dir: str, out: str | None = N
     return write_table(quarantine, out or new_work_path(spark, "cell-puts-quarantine"))
 
 
+# Put lines in DuckDB, split like the cell loader: trailing empty fields dropped.
+_PUT_PARTS = """
+WITH p AS (
+  SELECT put_id, line, put_time,
+         CASE WHEN line = '' THEN ['']
+              WHEN regexp_replace(line, ',+$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(line, ',+$', ''), ',') END AS parts
+  FROM cell_puts),
+good AS (
+  SELECT parts[1] AS row_key, parts[2] AS value, put_time, put_id, epoch_us(put_time) // 1000 AS version
+  FROM p WHERE len(parts) >= 2 AND parts[1] <> '')
+"""
+
+CELL_PUTS_QUARANTINE_SQL = (
+    _PUT_PARTS
+    + """
+SELECT put_id, line, put_time, CASE WHEN len(parts) < 2 THEN 'too_few_fields' ELSE 'empty_row_key' END AS reason
+FROM p WHERE len(parts) < 2 OR parts[1] = ''
+"""
+)
+
+
 def _good_put_versions(puts: DataFrame) -> DataFrame:
     good = K.parse_puts(puts).where(F.col("ok"))
     return K.puts_as_versions(good, family=INFO, qualifier=NAME, order=PUT_ORDER)
@@ -130,6 +152,22 @@ def wide_column_upsert(spark: SparkSession, base_dir: str, out: str | None = Non
     return written.select("row_key", "family", "qualifier", "version", "value")
 
 
+WIDE_COLUMN_UPSERT_SQL = (
+    _PUT_PARTS
+    + """,
+pv AS (
+  SELECT row_key, 'cf_info' AS family, 'name' AS qualifier, version, arg_max(value, put_id) AS value
+  FROM good GROUP BY row_key, version),
+old AS (SELECT DISTINCT row_key, family, qualifier, version, value FROM cells)
+SELECT * FROM pv
+UNION ALL
+SELECT * FROM old o WHERE NOT EXISTS (
+  SELECT 1 FROM pv WHERE pv.row_key = o.row_key AND pv.family = o.family
+                     AND pv.qualifier = o.qualifier AND pv.version = o.version)
+"""
+)
+
+
 def load_puts(cells: DataFrame, puts: DataFrame) -> DataFrame:
     """Current cells after loading put lines into ``cf_info:name``.
 
@@ -160,3 +198,20 @@ def job_wide_column_load(spark: SparkSession, base_dir: str, out: str | None = N
     bad = K.parse_puts(puts).where(~F.col("ok")).select("put_id", "line", "put_time", "reason")
     write_table(bad, f"{root}/quarantine")
     return write_table(load_puts(cell_table(spark, base_dir), puts), f"{root}/cells")
+
+
+JOB_WIDE_COLUMN_LOAD_SQL = (
+    _PUT_PARTS
+    + """,
+last AS (
+  SELECT row_key, arg_max(value, (put_time, put_id)) AS value,
+         epoch_us(max(put_time)) // 1000 AS version
+  FROM good GROUP BY row_key),
+allv AS (
+  SELECT row_key, family, qualifier, value, version, 0 AS r FROM cells
+  UNION ALL
+  SELECT row_key, 'cf_info', 'name', value, version, 1 FROM last)
+SELECT row_key, family, qualifier, arg_max(value, (version, r)) AS value, max(version) AS version
+FROM allv GROUP BY row_key, family, qualifier
+"""
+)

@@ -421,6 +421,14 @@ marked AS (
 """
 
 
+LATE_RECORDS_SQL = (
+    _LATE_CTE
+    + """
+SELECT event_id, arrival_time, device_id, event_time, make_timestamptz(wm) AS watermark FROM marked WHERE late
+"""
+)
+
+
 def _marked(spark: SparkSession, base_dir: str, size: str = EVENT_WINDOW, delay: str = WATERMARK_DELAY):
     return mark_late(_events(spark, base_dir), size=size, delay=delay, rows_per_bucket=ROWS_PER_BUCKET)
 

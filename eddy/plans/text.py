@@ -35,6 +35,23 @@ def explode_words(spark: SparkSession, base_dir: str) -> DataFrame:
     return line_words(_lines(spark, base_dir)).select("file_name", "line_no", "pos", "word", "n")
 
 
+# Words of each landed line in DuckDB: an empty line is one empty word; else the
+# final run of non-word characters is dropped and the rest split on such runs.
+LINE_WORDS_SQL = r"""
+WITH x AS (
+  SELECT file_name, line_no, received_at,
+         CASE WHEN line = '' THEN ['']
+              WHEN regexp_replace(line, '[^A-Za-z0-9_]+$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split_regex(regexp_replace(line, '[^A-Za-z0-9_]+$', ''), '[^A-Za-z0-9_]+') END AS words
+  FROM text_lines)
+SELECT file_name, line_no, received_at, i AS pos, words[i + 1] AS word FROM x, range(len(words)) r(i)
+"""
+
+EXPLODE_WORDS_SQL = (
+    "SELECT file_name, line_no, pos, word, 1 AS n FROM (" + LINE_WORDS_SQL + ")"
+)
+
+
 def stamp_arrival_time(spark: SparkSession, base_dir: str, clock: str = "received_at") -> DataFrame:
     """Pair each line, as its key, with its arrival time from the ``clock`` column."""
     return _lines(spark, base_dir).select(
@@ -53,6 +70,15 @@ def delimited_stream_source(spark: SparkSession, base_dir: str, separator: str =
     return records_from_lines(distinct_lines, separator)
 
 
+DELIMITED_STREAM_SOURCE_SQL = r"""
+WITH d AS (SELECT DISTINCT file_name, line_no, line FROM text_lines),
+c AS (SELECT file_name, string_agg(line, chr(10) ORDER BY line_no, line) AS content FROM d GROUP BY file_name),
+s AS (SELECT file_name, string_split(content, '\W+') AS parts FROM c),
+t AS (SELECT file_name, i + 1 AS rec_no, parts[i + 1] AS value, len(parts) AS n FROM s, range(len(parts)) r(i))
+SELECT file_name, rec_no, value FROM t WHERE NOT (rec_no = n AND value = '')
+"""
+
+
 def word_window_counts(lines: DataFrame, size: str, slide: str | None = None) -> DataFrame:
     """Occurrences of each word per window of ``received_at``, with a ``(word,n)`` line."""
     counted = (
