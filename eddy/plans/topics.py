@@ -272,12 +272,13 @@ def approx_heavy_tokens(spark: SparkSession, base_dir: str, share: float = 0.001
     """Tokens making up at least ``share`` of all token occurrences, with their counts.
 
     Counting every token is a partial-aggregated group-by whose output is the
-    vocabulary, so the counts are exact (well inside any approximate bound); the
-    total is a one-row aggregate joined to every token.
+    vocabulary, so the counts are exact (well inside any approximate bound). The
+    total number of occurrences is one aggregate row, read first and applied as
+    a threshold.
     """
-    totals = keyed_totals(spark, base_dir)
-    grand = totals.agg(F.sum("n").alias("_eddy_all"))
-    heavy = totals.crossJoin(F.broadcast(grand)).where(F.col("n") >= F.col("_eddy_all") * F.lit(share))
+    tokens = _wordfeed_tokens(spark, base_dir)
+    total = tokens.agg(F.count(F.lit(1)).alias("all")).first()["all"]
+    heavy = T.token_totals(tokens).where(F.col("n") >= F.lit(total * share))
     return heavy.select("token", F.col("n").alias("approx_n"))
 
 
