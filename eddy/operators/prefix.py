@@ -18,6 +18,10 @@ The join and the inner window share one hash partitioning, so the large input
 is shuffled once. The bucket table has one row per non-empty (key, bucket) and
 is broadcast only when adaptive execution measures it as small.
 
+Time buckets come from :func:`sized_time_bucket`: about ``ROWS_PER_BUCKET``
+rows each, sized from the data, with bursts split further, so the window over
+one bucket stays bounded however large the table grows.
+
 Only associative aggregates with an identity are supported: sum, count, max,
 min. The bucket value must never decrease along the order.
 """

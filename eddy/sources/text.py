@@ -4,7 +4,8 @@ DataFrames have no arrival order, so the order of lines is taken from where
 each line sits: its file, the file split it was read from, and its place in
 that split (``monotonically_increasing_id`` grows along a split as it is read).
 These are selected directly on the scan, before any shuffle, and turned into
-1-based line numbers with a window per file; a file is one bounded group.
+1-based line numbers per file by counting lines within each split and adding
+the counts of earlier splits, so a large file is numbered by many tasks.
 
 Lines are split on ``\\n`` only. A carriage return before it belongs to the
 line break (CRLF files) and is removed; a carriage return anywhere else is an
@@ -15,14 +16,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from eddy.functions.text import drop_line_break_cr
 from eddy.operators.prefix import Running, running_aggregates
 
-LINE_SCHEMA = StructType([StructField("value", StringType())])
-
-
 def _positioned(lines: DataFrame) -> DataFrame:
     return lines.select(
         "*",
