@@ -6,6 +6,7 @@ rows and repeated keys.
 
 from __future__ import annotations
 
+import inspect
 import os
 
 import pytest
@@ -17,12 +18,19 @@ from eddy.plans import cells, events, hashes, text, topics
 MODULES = [events, topics, cells, hashes, text]
 
 
+def _is_query(module, name: str) -> bool:
+    fn = getattr(module, name, None)
+    return callable(fn) and list(inspect.signature(fn).parameters)[:2] == ["spark", "base_dir"]
+
+
 def _cases():
+    """Every ``NAME_SQL`` constant that sits beside a query function ``name``."""
     for module in MODULES:
         for attr in sorted(dir(module)):
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 name = attr[: -len("_SQL")].lower()
-                yield pytest.param(module, name, getattr(module, attr), id=name)
+                if _is_query(module, name):
+                    yield pytest.param(module, name, getattr(module, attr), id=name)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
