@@ -17,19 +17,26 @@ RECORD_ID = ["topic", "partition", "offset"]
 RECORD_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per ``(topic, partition, offset)``, with the seven record columns.
-
-    An archive copy repeats a whole record, so the distinct rows are the
-    distinct records. Grouping by all columns needs no aggregation buffer, so
-    Spark deduplicates by hash, collapsing copies map-side before the shuffle.
+def distinct_records(records: DataFrame, columns: list[str] | tuple[str, ...] = tuple(RECORD_COLUMNS)) -> DataFrame:
+    """One row per ``(topic, partition, offset)``, with the record id and ``columns``.
+
+    An archive copy repeats a whole record, so the distinct rows over the id
+    and any other record columns are the distinct records. Grouping by columns
+    needs no aggregation buffer, so Spark deduplicates by hash, collapsing
+    copies map-side before the shuffle; naming only the columns a query uses
+    keeps the others out of the scan.
     """
-    return records.select(*RECORD_COLUMNS).distinct()
+    keep = list(dict.fromkeys([*RECORD_ID, *columns]))
+    return records.select(*keep).distinct()
 
 
-def subscribe(records: DataFrame, topics: list[str] | tuple[str, ...]) -> DataFrame:
+def subscribe(
+    records: DataFrame,
+    topics: list[str] | tuple[str, ...],
+    columns: list[str] | tuple[str, ...] = tuple(RECORD_COLUMNS),
+) -> DataFrame:
     """Records of the named topics (matched exactly), copies collapsed."""
-    return distinct_records(records.where(F.col("topic").isin(list(topics))))
+    return distinct_records(records.where(F.col("topic").isin(list(topics))), columns)
 
 
 def count_copies(records: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def _offsets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _wordfeed_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
-    return T.explode_tokens(T.subscribe(_records(spark, base_dir), [WORDFEED]))
+    return T.explode_tokens(T.subscribe(_records(spark, base_dir), [WORDFEED], ["value"]))
 
 
 def topic_source(spark: SparkSession, base_dir: str, topics: tuple[str, ...] = (WORDFEED,)) -> DataFrame:
@@ -83,7 +83,7 @@ FROM r JOIN p ON r."partition" = p."partition" WHERE r."offset" >= p.start_offse
 
 def topic_decode_string(spark: SparkSession, base_dir: str) -> DataFrame:
     """Record key and value bytes as text, invalid UTF-8 replaced by U+FFFD."""
-    decoded = T.decode_text(T.distinct_records(_records(spark, base_dir)))
+    decoded = T.decode_text(T.distinct_records(_records(spark, base_dir), ["key", "value"]))
     return decoded.select("topic", "partition", "offset", "key_text", "value_text")
 
 
@@ -116,7 +116,9 @@ def topic_decode_json(spark: SparkSession, base_dir: str, schema: str = METRICS_
 
 def topic_window_counts(spark: SparkSession, base_dir: str, size: str = "1 minute") -> DataFrame:
     """Per topic and window of record time: records, tombstones, value bytes, distinct keys."""
-    records = T.with_window_start(T.distinct_records(_records(spark, base_dir)), "timestamp", size)
+    records = T.with_window_start(
+        T.distinct_records(_records(spark, base_dir), ["key", "value", "timestamp"]), "timestamp", size
+    )
     return records.groupBy("topic", "window_start").agg(
         F.count(F.lit(1)).alias("n"),
         F.count(F.when(F.col("value").isNull(), 1)).alias("tombstones"),
@@ -136,7 +138,9 @@ FROM r GROUP BY topic, epoch_us("timestamp") // 60000000
 
 def json_k_window_sum(spark: SparkSession, base_dir: str, size: str = "1 minute") -> DataFrame:
     """Per window of record time, sum the integer member ``k`` of well-formed metrics.json values."""
-    records = T.with_window_start(T.subscribe(_records(spark, base_dir), [JSON_TOPIC]), "timestamp", size)
+    records = T.with_window_start(
+        T.subscribe(_records(spark, base_dir), [JSON_TOPIC], ["value", "timestamp"]), "timestamp", size
+    )
     k = T.json_object_k("value")
     return records.groupBy("window_start").agg(
         F.count(F.lit(1)).alias("n"),
@@ -250,7 +254,7 @@ def approx_distinct_keys_per_topic(spark: SparkSession, base_dir: str, size: str
     HyperLogLog++ sketches are merged across partitions, so the estimate costs
     a fixed amount of memory per group whatever the number of keys.
     """
-    keyed = T.distinct_records(_records(spark, base_dir)).where(F.col("key").isNotNull())
+    keyed = T.distinct_records(_records(spark, base_dir), ["key", "timestamp"]).where(F.col("key").isNotNull())
     return (
         T.with_window_start(keyed, "timestamp", size)
         .groupBy("topic", "window_start")
@@ -302,7 +306,7 @@ def job_topic_word_count(spark: SparkSession, base_dir: str, out: str | None = N
 
 def topic_sink(spark: SparkSession, base_dir: str, topic: str = "write", out: str | None = None) -> DataFrame:
     """Publish wordfeed values unchanged to ``topic`` as value-only records; return what was written."""
-    values = T.subscribe(_records(spark, base_dir), [WORDFEED]).where(F.col("value").isNotNull())
+    values = T.subscribe(_records(spark, base_dir), [WORDFEED], ["value"]).where(F.col("value").isNotNull())
     path = out or new_work_path(spark, "topic-archive")
     return publish_values(topic_record(values, topic, "value"), path)
 
