@@ -101,3 +101,12 @@ def test_running_aggregate_shuffles_input_once(spark, data_root, monkeypatch):
     plan = _plan(df)
     assert _full_exchanges_over_scans(plan) == 1, plan
     assert "partial_sum" in plan
+
+
+def test_token_queries_read_only_the_columns_they_use(spark, data_root):
+    from eddy.plans import topics as topic_plans
+
+    plan = _plan(topic_plans.keyed_totals(spark, os.path.join(data_root, "sf0.001")))
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
+    assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint>" in scan
+    assert "PushedFilters: [IsNotNull(topic), In(topic, [wordfeed])]" in scan or "EqualTo(topic,wordfeed)" in scan
