@@ -27,8 +27,19 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None for a remote (Spark Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    master = spark.conf.get("spark.master", None)
+    if master is None and _context(spark) is not None:
+        master = _context(spark).master
+    return bool(master) and master.startswith("local")
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -41,8 +52,9 @@ def shared_dir(spark: SparkSession) -> str:
     by the executors.
     """
     configured = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    if not configured and context is not None:
+        configured = context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if not _is_local(spark):
@@ -52,7 +64,8 @@ def shared_dir(spark: SparkSession) -> str:
         )
     folder = tempfile.mkdtemp(prefix="eddy-")
     spark.conf.set(CHECKPOINT_DIR_KEY, folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    if context is not None:
+        context.setCheckpointDir(folder)
     return folder
 
 

@@ -53,8 +53,21 @@ def latest_per_key(spark: SparkSession, root: str, schema: str, keys: list[str])
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on the session's file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+    """True when ``path`` exists on the session's file system.
+
+    Asks the Hadoop file system directly when the JVM is at hand; a remote
+    (Spark Connect) session instead lists the path through a file scan.
+    """
+    try:
+        context = spark.sparkContext
+        jvm = context._jvm
+    except Exception:
+        context = jvm = None
+    if jvm is not None:
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()).exists(hadoop_path)
+    try:
+        spark.read.format("binaryFile").load(path).limit(0).collect()
+        return True
+    except Exception:
+        return False
