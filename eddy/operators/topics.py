@@ -161,12 +161,11 @@ def json_object_k(value: Column | str) -> Column:
     integer literal in the 32-bit range. Quoted numbers, null, fractions,
     exponents, duplicate members and malformed or truncated text give null.
     """
-    text = _json_text(value)
-    parsed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$[0]", "variant")
-    k_type = F.schema_of_variant(F.try_variant_get(parsed, "$.k", "variant"))
-    k_value = F.try_variant_get(parsed, "$.k", "bigint")
-    ok = is_json_object(value) & (k_type == F.lit("BIGINT")) & k_value.between(-(2**31), 2**31 - 1)
-    return F.when(F.coalesce(ok, F.lit(False)), k_value)
+    first, ok = _single_object(value)
+    k_type = F.schema_of_variant(F.try_variant_get(first, "$.k", "variant"))
+    k_value = F.try_variant_get(first, "$.k", "bigint")
+    good = ok & (k_type == F.lit("BIGINT")) & k_value.between(-(2**31), 2**31 - 1)
+    return F.when(F.coalesce(good, F.lit(False)), k_value)
 
 
 def _json_text(value: Column | str) -> Column:
@@ -175,14 +174,24 @@ def _json_text(value: Column | str) -> Column:
     return F.when(F.is_valid_utf8(text), F.regexp_replace(text, r"^[ \t\r\n]+|[ \t\r\n]+$", ""))
 
 
+def _single_object(value: Column | str) -> tuple[Column, Column]:
+    """Parse once: the first JSON value of the text, and whether the text is exactly one object.
+
+    Wrapping the text in brackets makes the parser see trailing content as a
+    second element, which must then be absent; the parser also rejects
+    duplicate member names.
+    """
+    parsed = F.try_parse_json(F.concat(F.lit("["), _json_text(value), F.lit("]")))
+    first = F.try_variant_get(parsed, "$[0]", "variant")
+    single = F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    is_object = F.startswith(F.schema_of_variant(first), F.lit("OBJECT<"))
+    return first, F.coalesce(single & is_object, F.lit(False))
+
+
 def is_json_object(value: Column | str) -> Column:
     """True when bytes hold valid UTF-8 text that is exactly one JSON object.
 
     Surrounding JSON white space is allowed; trailing text, a second value,
-    duplicate member names and malformed text are not. Wrapping the text in
-    brackets makes the parser see any trailing content as a second element.
+    duplicate member names and malformed text are not.
     """
-    wrapped = F.concat(F.lit("["), _json_text(value), F.lit("]"))
-    first = F.try_variant_get(F.try_parse_json(wrapped), "$[0]", "variant")
-    single = F.json_array_length(wrapped) == 1
-    return F.coalesce(single & F.startswith(F.schema_of_variant(first), F.lit("OBJECT<")), F.lit(False))
+    return _single_object(value)[1]
