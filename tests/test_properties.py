@@ -91,3 +91,36 @@ def test_bursts_are_split_into_bounded_ordered_buckets(spark):
         measures=[Running("rn", "count")],
     )
     assert sorted(r.rn for r in running.collect()) == list(range(1, 30001))
+
+
+session_rows = st.lists(
+    st.tuples(st.sampled_from(["a", "b"]), st.one_of(st.none(), st.integers(0, 400_000)), st.one_of(st.none(), st.integers(-5, 5))),
+    min_size=1,
+    max_size=50,
+)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(data=session_rows, partitions=st.integers(1, 4), width_ms=st.sampled_from([7, 20_000, 10**9]))
+def test_sessions_match_sequential_model(spark, data, partitions, width_ms):
+    from eddy.operators.sessions import session_summary
+
+    records = [(k, None if t is None else EPOCH + dt.timedelta(milliseconds=t), v) for k, t, v in data]
+    df = spark.createDataFrame(records, "k string, ts timestamp, v long").repartition(partitions)
+    out = session_summary(df, keys=["k"], ts="ts", value="v", gap="30 seconds", bucket_width=f"{width_ms} milliseconds")
+    got = sorted(
+        (r.k, int((r.session_start - EPOCH.replace(tzinfo=None)).total_seconds() * 1000), r.n, r.total)
+        for r in out.collect()
+    )
+    want = []
+    for key in ("a", "b"):
+        rows = sorted((t, v) for k, t, v in data if k == key and t is not None)
+        session = None
+        for t, v in rows:
+            if session is None or t - session["last"] >= 30_000:
+                session = {"k": key, "start": t, "last": t, "n": 0, "total": 0}
+                want.append(session)
+            session["last"] = t
+            session["n"] += 1
+            session["total"] += v or 0
+    assert got == sorted((s["k"], s["start"], s["n"], s["total"]) for s in want)
