@@ -6,8 +6,9 @@ failure replaces its earlier attempt instead of adding to it. Offsets and
 operator state live in the checkpoint folder; restarting a job with the same
 checkpoint resumes after the last committed batch.
 
-Triggers: live jobs run every 5 seconds (the checkpoint cadence); a replay of
-what has landed so far uses ``availableNow`` and stops when caught up.
+Triggers: jobs default to ``availableNow``, which processes what has landed so
+far and stops when caught up; ``LIVE_TRIGGER`` keeps a job running with a
+micro-batch, and so a checkpoint, every 5 seconds.
 """
 
 from __future__ import annotations
