@@ -124,3 +124,41 @@ def test_sessions_match_sequential_model(spark, data, partitions, width_ms):
             session["n"] += 1
             session["total"] += v or 0
     assert got == sorted((s["k"], s["start"], s["n"], s["total"]) for s in want)
+
+
+count_rows = st.lists(
+    st.tuples(st.sampled_from(["a", "b", "hot"]), st.one_of(st.none(), st.integers(-9, 9))), min_size=1, max_size=45
+)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(data=count_rows, partitions=st.integers(1, 4), per_bucket=st.sampled_from([3, 10**6]))
+def test_count_windows_match_sequential_model(spark, data, partitions, per_bucket):
+    from pyspark.sql import functions as F
+
+    from eddy.operators import count_windows
+    from eddy.operators.prefix import sized_time_bucket
+
+    records = [(i, k, EPOCH + dt.timedelta(milliseconds=i), v) for i, (k, v) in enumerate(data)]
+    df = spark.createDataFrame(records, "seq long, k string, ts timestamp, v long").repartition(partitions)
+    bucket = sized_time_bucket(df, "ts", rows_per_bucket=per_bucket)
+    keyed = count_windows.number_records(df, keys=["k"], order=["seq"], bucket=bucket)
+    total = F.coalesce(F.sum("v"), F.lit(0)).alias("total")
+    tumbling = {(r.k, r.window_no): r.total for r in count_windows.tumbling(keyed, keys=["k"], size=3, aggs=[total]).collect()}
+    sliding = {
+        (r.k, r.record_no): (r.total, r.n)
+        for r in count_windows.sliding(keyed, keys=["k"], size=3, slide=2, aggs=[total]).collect()
+    }
+    overall = count_windows.number_records(df, keys=[], order=["seq"], bucket=bucket)
+    global_ = {r.window_no: r.total for r in count_windows.tumbling(overall, keys=[], size=3, aggs=[total]).collect()}
+
+    per_key = {}
+    for k, v in data:
+        per_key.setdefault(k, []).append(v or 0)
+    want_tumbling = {(k, w + 1): sum(vs[3 * w : 3 * w + 3]) for k, vs in per_key.items() for w in range(len(vs) // 3)}
+    want_sliding = {
+        (k, j): (sum(vs[max(0, j - 3) : j]), min(j, 3)) for k, vs in per_key.items() for j in range(2, len(vs) + 1, 2)
+    }
+    values = [v or 0 for _, v in data]
+    want_global = {w + 1: sum(values[3 * w : 3 * w + 3]) for w in range(len(values) // 3)}
+    assert (tumbling, sliding, global_) == (want_tumbling, want_sliding, want_global)
