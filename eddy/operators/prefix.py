@@ -211,7 +211,7 @@ def sized_time_bucket(df: DataFrame, ts: str, *, rows_per_bucket: int = ROWS_PER
             break
         starts = F.create_map(*[F.lit(x) for c, (a, _, _) in splits.items() for x in (c, a)])
         widths = F.create_map(*[F.lit(x) for c, (_, w, _) in splits.items() for x in (c, w)])
-        part = ((micros - F.element_at(starts, code)) / F.element_at(widths, code)).cast("long")
+        part = ((micros - F.try_element_at(starts, code)) / F.try_element_at(widths, code)).cast("long")
         code = code * F.lit(fan) + F.coalesce(part, F.lit(0))
         codes *= fan
     return code
