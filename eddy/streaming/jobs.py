@@ -268,6 +268,35 @@ def count_windows_result(spark: SparkSession, out: str) -> DataFrame:
     return read_batches(spark, out, COUNT_WINDOW_SCHEMA).drop("batch")
 
 
+SLIDING_COUNT_SCHEMA = "device_id STRING, record_no BIGINT, total BIGINT, n BIGINT"
+
+
+def sliding_count_windows(
+    events: DataFrame, out: str, checkpoint: str, *, size: int = 5, slide: int = 2, trigger: dict | None = None
+):
+    """Per device, at every ``slide``-th record, the sum of readings over its last ``size`` records.
+
+    The device's record count and last ``size - 1`` readings are keyed state,
+    so windows that span micro-batches come out the same as in one batch.
+    """
+    windows = (
+        events.select("event_id", "arrival_time", "device_id", "reading")
+        .groupBy("device_id")
+        .applyInPandasWithState(
+            state.sliding_count_windows(ARRIVAL, "reading", size, slide, "device_id"),
+            SLIDING_COUNT_SCHEMA,
+            "count BIGINT, tail ARRAY<BIGINT>",
+            "append",
+            GroupStateTimeout.NoTimeout,
+        )
+    )
+    return run(windows, batch_writer(out), checkpoint, trigger=trigger)
+
+
+def sliding_count_windows_result(spark: SparkSession, out: str) -> DataFrame:
+    return read_batches(spark, out, SLIDING_COUNT_SCHEMA).drop("batch")
+
+
 WINDOW_COUNT_SCHEMA = "device_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, n BIGINT, total BIGINT"
 
 

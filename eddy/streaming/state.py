@@ -91,6 +91,38 @@ def count_windows(order: list[str], value: str, first: str, size: int, key_name:
     return process
 
 
+def sliding_count_windows(order: list[str], value: str, size: int, slide: int, key_name: str):
+    """Sliding count windows per key: at every ``slide``-th record, the sum of the last ``size``.
+
+    State: ``(count, tail)`` where ``tail`` holds the key's last ``size - 1``
+    values. Emits key, ``record_no``, ``total`` and ``n`` (records in the window,
+    fewer than ``size`` for the first windows).
+    """
+
+    def process(key, frames, state):
+        rows = _concat(frames).sort_values(order, kind="stable")
+        count, tail = state.get if state.exists else (0, [])
+        tail = list(tail or [])
+        values = np.concatenate([np.array(tail, dtype="int64"), rows[value].fillna(0).astype("int64").to_numpy()])
+        sums = np.concatenate([[0], np.cumsum(values)])
+        first_no = count - len(tail) + 1
+        ends = np.arange(-(-(count + 1) // slide) * slide, count + len(rows) + 1, slide, dtype="int64")
+        end_idx = ends - first_no + 1
+        start_idx = np.maximum(end_idx - size, 0)
+        n = np.minimum(ends, size)
+        state.update((count + len(rows), [int(x) for x in values[-(size - 1):]] if size > 1 else []))
+        yield pd.DataFrame(
+            {
+                key_name: [key[0]] * len(ends),
+                "record_no": ends,
+                "total": (sums[end_idx] - sums[start_idx]).astype("int64"),
+                "n": n.astype("int64"),
+            }
+        )
+
+    return process
+
+
 def occurrence_totals(key_name: str):
     """Running count per key emitting one row per occurrence: totals ``before+1 .. before+k``.
 

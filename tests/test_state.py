@@ -84,3 +84,15 @@ def test_occurrence_totals_and_blocks(counts, size):
     n = sum(counts)
     assert got_totals == list(range(1, n + 1))
     assert got_blocks == list(range(1, n // size + 1))
+
+
+@settings(max_examples=200, deadline=None)
+@given(vals=values, sizes=cuts, size=st.integers(1, 6), slide=st.integers(1, 4))
+def test_sliding_count_windows_do_not_depend_on_cuts(vals, sizes, size, slide):
+    process, memory, got = state.sliding_count_windows(["seq"], "v", size, slide, "k"), _State(), []
+    for batch in _batches(vals, sizes):
+        for out in process(("x",), iter([batch]), memory):
+            got += [tuple(map(int, r)) for r in out[["record_no", "total", "n"]].itertuples(index=False)]
+    plain = [v or 0 for v in vals]
+    want = [(k, sum(plain[max(0, k - size) : k]), min(k, size)) for k in range(slide, len(vals) + 1, slide)]
+    assert got == want
