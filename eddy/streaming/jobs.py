@@ -20,7 +20,9 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eddy.functions.text import comma_tokens, decode_utf8, drop_line_break_cr, words
 from eddy.functions.time import epoch_ms, format_utc
+from eddy.operators import count_windows as count_windows_ops
 from eddy.operators import keyed_tables as K
+from eddy.operators.prefix import Running, running_aggregates, sized_time_bucket
 from eddy.operators.topics import RECORD_ID
 from eddy.operators.watermarks import mark_late
 from eddy.sinks.tables import latest_per_key, path_exists, read_batches, write_batch
@@ -297,6 +299,67 @@ def sliding_count_windows_result(spark: SparkSession, out: str) -> DataFrame:
     return read_batches(spark, out, SLIDING_COUNT_SCHEMA).drop("batch")
 
 
+GLOBAL_TAIL_SCHEMA = "event_id BIGINT, arrival_time TIMESTAMP, device_id STRING, reading BIGINT"
+GLOBAL_DONE_SCHEMA = "done BIGINT"
+GLOBAL_WINDOW_SCHEMA = "window_no BIGINT, device_id STRING, total BIGINT"
+GLOBAL_TAIL_COLUMNS = ["event_id", "arrival_time", "device_id", "reading"]
+
+
+def global_count_windows(events: DataFrame, out: str, checkpoint: str, *, size: int = 5, trigger: dict | None = None):
+    """Windows of ``size`` consecutive records of all devices together, on a stream.
+
+    Each micro-batch numbers its records in arrival order (bucketed, as in
+    batch) after the rows of the previous batch's incomplete last window, which
+    are carried in ``<out>/tail``; ``<out>/done`` holds how many records were
+    already placed in complete windows. Complete windows go to
+    ``<out>/windows``. Every write replaces its batch's folder.
+    """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        previous = batch_id - 1
+        done = 0
+        tail = spark.createDataFrame([], GLOBAL_TAIL_SCHEMA)
+        if batch_id > 0 and path_exists(spark, f"{out}/done/batch={previous}"):
+            row = spark.read.schema(GLOBAL_DONE_SCHEMA).parquet(f"{out}/done/batch={previous}").first()
+            done = row["done"] if row else 0
+            tail = spark.read.schema(GLOBAL_TAIL_SCHEMA).parquet(f"{out}/tail/batch={previous}")
+        rows = tail.unionByName(batch.select("event_id", "arrival_time", "device_id", "reading"))
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        numbered = running_aggregates(
+            rows,
+            keys=[],
+            order=ARRIVAL,
+            bucket=sized_time_bucket(rows, "arrival_time"),
+            measures=[Running("_eddy_rn", "count")],
+        ).withColumn("_eddy_rn", F.col("_eddy_rn") + F.lit(done))
+        numbered = numbered.persist(StorageLevel.MEMORY_AND_DISK)
+        total_rows = done + rows.count()
+        complete_upto = total_rows // size * size
+        windows = count_windows_ops.tumbling(
+            numbered.where(F.col("_eddy_rn") <= complete_upto),
+            keys=[],
+            size=size,
+            aggs=[
+                F.min_by("device_id", "_eddy_rn").alias("device_id"),
+                F.coalesce(F.sum("reading"), F.lit(0)).cast("long").alias("total"),
+            ],
+        )
+        write_batch(windows.select("window_no", "device_id", "total"), f"{out}/windows", batch_id)
+        rest = numbered.where(F.col("_eddy_rn") > complete_upto).select(*GLOBAL_TAIL_COLUMNS)
+        write_batch(rest, f"{out}/tail", batch_id)
+        write_batch(spark.createDataFrame([(complete_upto,)], GLOBAL_DONE_SCHEMA), f"{out}/done", batch_id)
+        numbered.unpersist()
+        rows.unpersist()
+
+    return run(events, process, checkpoint, trigger=trigger)
+
+
+
+def global_count_windows_result(spark: SparkSession, out: str) -> DataFrame:
+    return read_batches(spark, f"{out}/windows", GLOBAL_WINDOW_SCHEMA).drop("batch")
+
+
 WINDOW_COUNT_SCHEMA = "device_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, n BIGINT, total BIGINT"
 
 
