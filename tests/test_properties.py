@@ -114,7 +114,7 @@ def test_sessions_match_sequential_model(spark, data, partitions, width_ms):
     )
     want = []
     for key in ("a", "b"):
-        rows = sorted((t, v) for k, t, v in data if k == key and t is not None)
+        rows = sorted(((t, v) for k, t, v in data if k == key and t is not None), key=lambda row: row[0])
         session = None
         for t, v in rows:
             if session is None or t - session["last"] >= 30_000:
