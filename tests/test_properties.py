@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 
 from eddy.operators.prefix import Running, bucket_of, running_aggregates
@@ -101,6 +101,7 @@ session_rows = st.lists(
 
 
 @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@example(data=[("a", 0, None), ("a", 0, 0)], partitions=1, width_ms=7)
 @given(data=session_rows, partitions=st.integers(1, 4), width_ms=st.sampled_from([7, 20_000, 10**9]))
 def test_sessions_match_sequential_model(spark, data, partitions, width_ms):
     from eddy.operators.sessions import session_summary
