@@ -103,7 +103,7 @@ def repeated_lengths(words: np.ndarray, owner: np.ndarray) -> np.ndarray:
         ahead = open_at + step
         following = np.where((ahead < size) & (owner[np.minimum(ahead, size - 1)] == owner[open_at]), levels[-1][np.minimum(ahead, size - 1)] + 1, 0)
         group = suffixes[open_at]
-        ordered, place = _ranks_in_groups(group, following, open_at)
+        ordered, place = ranks_in_groups(group, following, open_at)
         suffixes = suffixes.copy()
         suffixes[ordered] = place
         levels.append(suffixes)
@@ -117,7 +117,7 @@ def repeated_lengths(words: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return longest
 
 
-def _ranks_in_groups(group: np.ndarray, following: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def ranks_in_groups(group: np.ndarray, following: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rank suffixes within their groups by what follows; ranks are positions in the suffix array."""
     order = np.lexsort((following, group))
     group, following = group[order], following[order]
