@@ -86,7 +86,10 @@ INDEX = "dimension int, ids binary, low long, digits int, slices binary"
 
 def _index_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One index row per dimension and ``ROWS_PER_BLOCK`` vectors of a partition."""
-    table = pa.Table.from_batches(list(batches), pa.schema([("vec_id", pa.int64()), ("vector", pa.list_(pa.int64()))]))
+    held = list(batches)
+    if not held:
+        return
+    table = pa.Table.from_batches(held)
     vectors = table.column("vector").combine_chunks()
     sizes, all_ids = np.asarray(vectors.value_lengths(), np.int64), np.asarray(table.column("vec_id"), np.int64)
     for dimension in np.unique(sizes):

@@ -100,12 +100,12 @@ def plan(counts: np.ndarray, steps: int = 20_000) -> list[Filling]:
     """Fillings that use every piece once, in as few rows as the search finds.
 
     Best-fit gives the first incumbent. The search ends when a packing meets the
-    lower bound (all lengths over the capacity, rounded up) or after ``steps``
+    lower bound (all lengths over the capacity, or the pieces over half a row) or after ``steps``
     branches, and returns the best packing seen.
     """
     capacity = len(counts) - 1
     total = int(np.dot(counts, np.arange(capacity + 1)))
-    bound = -(-total // capacity)
+    bound = max(-(-total // capacity), int(counts[capacity // 2 + 1 :].sum()))
     best = best_fit(counts)
     fewest = sum(n for _, n in best)
     state = counts.copy()

@@ -65,8 +65,8 @@ def _score(model: Broadcast[PartialMatchingModel], frequent: np.ndarray, logs: n
                     "doc_id": batch.column("doc_id").slice(start, size),
                     "n_tokens": pa.array(np.bincount(owner, minlength=size)),
                     "known": pa.array(np.bincount(owner[known], minlength=size)),
-                    "logs": pa.array(np.bincount(owner[known], logs[at[known]], size)),
-                    "score": pa.array(model.value.scores(part)),
+                    "logs": pa.array(np.bincount(owner[known], logs[at[known]], size), pa.float64()),
+                    "score": pa.array(model.value.scores(part), pa.float64()),
                     "rare": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words[rare])),
                 })
                 start += size
