@@ -96,16 +96,29 @@ def _times(counts: np.ndarray, fill: tuple[int, ...]) -> int:
     return min(int(counts[n]) // fill.count(n) for n in set(fill))
 
 
+def lower_bound(counts: np.ndarray) -> int:
+    """Rows that any packing needs: pieces over half a row lie apart, and fill only so much beside them."""
+    capacity = len(counts) - 1
+    sizes = np.arange(capacity + 1)
+    best = -(-int(np.dot(counts, sizes)) // capacity)
+    for small in range(capacity // 2 + 1):  # leaving out all pieces shorter than ``small``
+        half, full = capacity // 2 + 1, max(capacity - small + 1, capacity // 2 + 1)
+        room = int(np.dot(counts[half:full], capacity - sizes[half:full]))
+        rest = int(np.dot(counts[small:half], sizes[small:half])) - room
+        best = max(best, int(counts[half:].sum()) + max(0, -(-rest // capacity)))
+    return best
+
+
 def plan(counts: np.ndarray, steps: int = 20_000) -> list[Filling]:
     """Fillings that use every piece once, in as few rows as the search finds.
 
     Best-fit gives the first incumbent. The search ends when a packing meets the
-    lower bound (all lengths over the capacity, or the pieces over half a row) or after ``steps``
+    lower bound or after ``steps``
     branches, and returns the best packing seen.
     """
     capacity = len(counts) - 1
     total = int(np.dot(counts, np.arange(capacity + 1)))
-    bound = max(-(-total // capacity), int(counts[capacity // 2 + 1 :].sum()))
+    bound = lower_bound(counts)
     best = best_fit(counts)
     fewest = sum(n for _, n in best)
     state = counts.copy()

@@ -69,7 +69,11 @@ def test_plan_uses_every_piece_and_meets_the_bound():
             assert sum(fill) <= 100
             np.add.at(used, list(fill), rows)
         assert (used == counts).all()
-        fewest = max(-(-sum(sizes) // 100), sum(size > 50 for size in sizes))
+        fewest = -(-sum(sizes) // 100)
+        for small in range(51):  # pieces over half a row, and what finds no room beside them
+            large = [size for size in sizes if size > 50]
+            room = sum(100 - size for size in large if size <= 100 - small)
+            fewest = max(fewest, len(large) + max(0, -(-(sum(size for size in sizes if small <= size <= 50) - room) // 100)))
         assert fewest <= sum(rows for _, rows in plan) <= fewest + 1
 
 
