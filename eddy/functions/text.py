@@ -31,7 +31,13 @@ def split_fields(text: Column | str, pattern: str = COMMA) -> Column:
     text holds only separators, null for null.
     """
     text = _col(text)
-    stripped = F.regexp_replace(text, f"(?:{pattern})+\\z", "")
+    if pattern != COMMA:
+        parts = F.split(text, pattern, -1)
+        trailing = F.array_position(F.reverse(F.transform(parts, lambda part: part != "")), True) - 1
+        kept = F.when(trailing >= 0, F.slice(parts, 1, (F.size(parts) - trailing).cast("int")))
+        empty = F.array().cast("array<string>")
+        return F.when(text == "", F.array(F.lit(""))).when(text.isNotNull(), F.coalesce(kept, empty))
+    stripped = F.rtrim(text, F.lit(COMMA))
     return (
         F.when(text == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

@@ -15,7 +15,7 @@ def _col(c: Column | str) -> Column:
 
 def floor_div(value: Column, divisor: int) -> Column:
     """Integer division rounded toward negative infinity, exact for longs."""
-    return ((value - F.pmod(value, F.lit(divisor))) / F.lit(divisor)).cast("long")
+    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor)).cast("long")
 
 
 def epoch_ms(ts: Column | str) -> Column:

@@ -84,7 +84,7 @@ def puts_as_versions(good_puts: DataFrame, *, family: str, qualifier: str, order
     """Each good put as a cell version at ``put_time`` in epoch ms.
 
     Several puts to one cell in the same millisecond keep the one last in
-    ``order`` (for example ``put_time, put_id``).
+    ``order`` (for example ``put_id``).
     """
     version = epoch_ms("put_time")
     staged = good_puts.select(

@@ -171,7 +171,7 @@ def json_object_k(value: Column | str) -> Column:
 def _json_text(value: Column | str) -> Column:
     raw = F.col(value) if isinstance(value, str) else value
     text = raw.cast("string")
-    return F.when(F.is_valid_utf8(text), F.regexp_replace(text, r"^[ \t\r\n]+|[ \t\r\n]+$", ""))
+    return F.when(F.is_valid_utf8(text), F.btrim(text, F.lit(" \t\r\n")))
 
 
 def _single_object(value: Column | str) -> tuple[Column, Column]:

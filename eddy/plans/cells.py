@@ -136,7 +136,7 @@ FROM p WHERE len(parts) < 2 OR parts[1] = ''
 
 def _good_put_versions(puts: DataFrame) -> DataFrame:
     good = K.parse_puts(puts).where(F.col("ok"))
-    return K.puts_as_versions(good, family=INFO, qualifier=NAME, order=PUT_ORDER)
+    return K.puts_as_versions(good, family=INFO, qualifier=NAME, order=["put_id"])
 
 
 def wide_column_upsert(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:

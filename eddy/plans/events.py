@@ -565,7 +565,9 @@ def job_event_time_report(
     are dropped. The report is written as a Parquet table and its lines as a
     text sink next to it (``<out>/lines``).
     """
-    kept = _marked(spark, base_dir, size, delay).where(~F.col("late"))
+    # The report's watermark starts at the epoch, not at the first record.
+    marked = mark_late(_events(spark, base_dir), size=size, delay=delay, rows_per_bucket=ROWS_PER_BUCKET, seen_before_us=0)
+    kept = marked.where(~F.col("late"))
     root = out or new_work_path(spark, "event-time-report")
     report = write_table(
         event_time_report(kept).select(

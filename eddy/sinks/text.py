@@ -22,5 +22,5 @@ def write_lines(df: DataFrame, path: str, line: Column | str = "line", *, single
 
 
 def read_lines(spark: SparkSession, path: str, name: str = "line") -> DataFrame:
-    """Read every line of the text files under ``path`` (line breaks removed)."""
-    return spark.read.text(path).withColumnRenamed("value", name)
+    """Read every line of the text files under ``path`` (line feeds removed, carriage returns kept)."""
+    return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", name)

@@ -89,16 +89,18 @@ def word_window_counts(
     size: str,
     slide: str | None = None,
     clock: str = "received_at",
-    delay: str = "10 seconds",
+    delay: str | None = None,
     trigger: dict | None = None,
 ):
     """Word counts per window of the ``clock`` column, emitted as they change.
 
-    The watermark on the clock lets Spark drop the state of windows that can
-    no longer change; lines are delivered in clock order, so none is late.
+    Every line counts, however late its file lands. Where lines are known to
+    arrive within ``delay``, giving it lets Spark drop the state of windows that
+    can no longer change, and with it any line later than that.
     """
     window = F.window(clock, size, slide) if slide else F.window(clock, size)
-    timed = records.withWatermark(clock, delay).select(clock, F.explode(words("line")).alias("word"))
+    records = records.withWatermark(clock, delay) if delay else records
+    timed = records.select(clock, F.explode(words("line")).alias("word"))
     counted = (
         timed.groupBy("word", window.alias("w"))
         .agg(F.count(F.lit(1)).alias("n"))
@@ -363,11 +365,11 @@ def global_count_windows_result(spark: SparkSession, out: str) -> DataFrame:
 WINDOW_COUNT_SCHEMA = "device_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, n BIGINT, total BIGINT"
 
 
-def _window_counts(events: DataFrame, clock: str, size: str, delay: str) -> DataFrame:
+def _window_counts(events: DataFrame, clock: str, size: str, delay: str | None) -> DataFrame:
     # Group by the window struct itself: that keeps the link to the watermark,
     # so Spark can close windows and drop their state.
     return (
-        events.withWatermark(clock, delay)
+        (events.withWatermark(clock, delay) if delay else events)
         .groupBy("device_id", F.window(clock, size).alias("w"))
         .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("reading"), F.lit(0)).cast("long").alias("total"))
         .select("device_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n", "total")
@@ -380,13 +382,14 @@ def arrival_window_counts(
     checkpoint: str,
     *,
     size: str = "2 seconds",
-    delay: str = "10 seconds",
+    delay: str | None = None,
     trigger: dict | None = None,
 ):
     """Per device and window of arrival time, rows and sum of readings, emitted on change.
 
     Update mode emits every window a micro-batch touched; the result table keeps
-    the latest emission per window, which equals the complete count.
+    the latest emission per window, which equals the complete count. Without a
+    ``delay`` every event counts, however late; with one, older windows close.
     """
     counts = _window_counts(events, "arrival_time", size, delay)
     return run(counts, batch_writer(out), checkpoint, output_mode="update", trigger=trigger)
@@ -470,7 +473,8 @@ def event_time_report(
         # The batch is read several times below (sizing, marking, three writes).
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         before = _seen_before(spark, f"{out}/seen", batch_id)
-        marked = mark_late(batch, size=size, delay=delay, seen_before_us=before)
+        # Before any record the watermark stands at the epoch less the delay.
+        marked = mark_late(batch, size=size, delay=delay, seen_before_us=max(before or 0, 0))
         write_batch(
             marked.where(F.col("late")).select("event_id", "arrival_time", "device_id", "event_time", "watermark"),
             f"{out}/late",

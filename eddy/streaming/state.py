@@ -66,7 +66,8 @@ def count_windows(order: list[str], value: str, first: str, size: int, key_name:
         windows = (count + np.arange(len(values), dtype="int64")) // size
         base = count // size
         local = windows - base
-        sums = np.bincount(local, weights=values, minlength=int(local.max()) + 1 if len(local) else 0).astype("int64")
+        sums = np.zeros(int(local.max()) + 1 if len(local) else 0, dtype="int64")
+        np.add.at(sums, local, values)
         firsts = np.full(len(sums), -1, dtype="int64")
         present, first_index = np.unique(local, return_index=True)
         firsts[present] = ids[first_index]
