@@ -134,7 +134,7 @@ def repeated_starts(grams: np.ndarray, lefts: list[bytes], rights: list[bytes],
     return [(int(a >> 20), int(a & 0xFFFFF), int(b & 0xFFFFF)) for a, b in zip(back[heads], last, strict=True)]
 
 
-def _repeats(length: int, rows_at_once: int = 20_000):
+def _repeats(length: int, rows_at_once: int = 2_000):
     """Find repeated passages among rows that come in order of their gram."""
 
     def solve(table: pa.Table) -> pa.RecordBatch:

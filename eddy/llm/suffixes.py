@@ -10,8 +10,6 @@ from __future__ import annotations
 
 import numpy as np
 
-from eddy.llm.repetition import ranks_in_groups
-
 
 def smaller_than_next(text: np.ndarray) -> np.ndarray:
     """Which suffixes are smaller than the suffix after them; the last is not."""
@@ -23,26 +21,13 @@ def smaller_than_next(text: np.ndarray) -> np.ndarray:
     return rising[run]
 
 
-def words_at(text: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Seven bytes from each position on as one number, zeros standing after the end."""
-    padded = np.concatenate([text, np.zeros(8, np.uint8)]).astype(np.int64)
-    joined = np.zeros(len(text) + 1, np.int64)
-    for step in range(7):
-        joined = joined << 8 | padded[step : step + len(joined)]
-    return joined[np.minimum(at, len(text))]
-
-
 def sort_directly(text: np.ndarray, at: np.ndarray, depth: int) -> np.ndarray:
-    """Order the suffixes at ``at`` by their first ``depth`` bytes, seven at a time."""
-    place = np.zeros(len(at), np.int64)
-    live = np.arange(len(at))
-    for step in range(0, depth, 7):
-        ordered, ranks = ranks_in_groups(place[live], words_at(text, at[live] + step), live) if len(live) else (live, live)
-        place[ordered] = ranks
-        live = np.flatnonzero(np.bincount(place, minlength=len(at))[place] > 1)
-        if not len(live):
-            break
-    return at[np.argsort(place, kind="stable")]
+    """Order the suffixes at ``at`` by their first ``depth`` bytes, zeros standing after the end."""
+    if not len(at):
+        return at
+    padded = np.concatenate([text, np.zeros(depth, np.uint8)])
+    rows = np.lib.stride_tricks.sliding_window_view(padded, depth)[at]
+    return at[np.argsort(rows.view(f"S{depth}").ravel(), kind="stable")]
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
@@ -85,9 +70,11 @@ def _induce(text: np.ndarray, array: np.ndarray, tails: np.ndarray, smaller: np.
 
 def equal_prefixes(text: np.ndarray, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
     """Whether the common prefix of the suffixes at ``a`` and ``b`` has ``length`` bytes or more."""
+    padded = np.concatenate([text, np.zeros(length + 8, np.uint8)])
+    words = np.lib.stride_tricks.sliding_window_view(padded, 8)
     equal = np.ones(len(a), bool)
-    for step in range(0, length, 7):
+    for step in (*range(0, length - 8, 8), max(length - 8, 0)):
         live = np.flatnonzero(equal)
-        spare = 8 * max(0, step + 7 - length)
-        equal[live] = words_at(text, a[live] + step) >> spare == words_at(text, b[live] + step) >> spare
+        same = words[a[live] + step] == words[b[live] + step]
+        equal[live] = same[:, : min(length, 8)].all(axis=1)
     return equal
