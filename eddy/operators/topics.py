@@ -124,8 +124,9 @@ def read_from_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
     ``positions`` has one row per partition, so adaptive execution broadcasts it
     when its measured size is small.
     """
-    joined = distinct_records(records).join(positions, ["topic", "partition"], "inner")
-    return joined.where(F.col("offset") >= F.col("start_offset")).select(*RECORD_COLUMNS, "start_offset")
+    joined = records.join(positions, ["topic", "partition"], "inner")
+    wanted = joined.where(F.col("offset") >= F.col("start_offset"))
+    return distinct_records(wanted, [*RECORD_COLUMNS, "start_offset"]).select(*RECORD_COLUMNS, "start_offset")
 
 
 def decode_text(records: DataFrame) -> DataFrame:

@@ -116,13 +116,13 @@ def topic_decode_json(spark: SparkSession, base_dir: str, schema: str = METRICS_
 
 def topic_window_counts(spark: SparkSession, base_dir: str, size: str = "1 minute") -> DataFrame:
     """Per topic and window of record time: records, tombstones, value bytes, distinct keys."""
-    records = T.with_window_start(
-        T.distinct_records(_records(spark, base_dir), ["key", "value", "timestamp"]), "timestamp", size
-    )
+    # Only the length of a value takes part in removing copies.
+    sized = _records(spark, base_dir).withColumn("bytes", F.octet_length("value"))
+    records = T.with_window_start(T.distinct_records(sized, ["key", "bytes", "timestamp"]), "timestamp", size)
     return records.groupBy("topic", "window_start").agg(
         F.count(F.lit(1)).alias("n"),
-        F.count(F.when(F.col("value").isNull(), 1)).alias("tombstones"),
-        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("bytes"),
+        F.count(F.when(F.col("bytes").isNull(), 1)).alias("tombstones"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("bytes"),
         F.countDistinct("key").alias("keys"),
     )
 
@@ -138,14 +138,13 @@ FROM r GROUP BY topic, epoch_us("timestamp") // 60000000
 
 def json_k_window_sum(spark: SparkSession, base_dir: str, size: str = "1 minute") -> DataFrame:
     """Per window of record time, sum the integer member ``k`` of well-formed metrics.json values."""
-    records = T.with_window_start(
-        T.subscribe(_records(spark, base_dir), [JSON_TOPIC], ["value", "timestamp"]), "timestamp", size
-    )
-    k = T.json_object_k("value")
+    # Only the parsed member takes part in removing copies.
+    parsed = _records(spark, base_dir).withColumn("k", T.json_object_k("value"))
+    records = T.with_window_start(T.subscribe(parsed, [JSON_TOPIC], ["k", "timestamp"]), "timestamp", size)
     return records.groupBy("window_start").agg(
         F.count(F.lit(1)).alias("n"),
-        F.count(k).alias("valid"),
-        F.coalesce(F.sum(k), F.lit(0)).cast("long").alias("sum_k"),
+        F.count("k").alias("valid"),
+        F.coalesce(F.sum("k"), F.lit(0)).cast("long").alias("sum_k"),
     )
 
 

@@ -110,3 +110,13 @@ def test_token_queries_read_only_the_columns_they_use(spark, data_root):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint>" in scan
     assert "PushedFilters: [IsNotNull(topic), In(topic, [wordfeed])]" in scan or "EqualTo(topic,wordfeed)" in scan
+
+
+def test_archive_queries_shrink_records_before_removing_copies(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    for query in (topics.topic_window_counts, topics.json_k_window_sum):
+        plan = query(spark, base)._jdf.queryExecution().optimizedPlan().toString()
+        copies = next(line for line in plan.splitlines()[::-1] if "Aggregate [" in line)
+        assert "value#" not in copies
+    plan = topics.topic_start_position(spark, base)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate [") < plan.index("Join Inner") and "offset#" in plan[plan.index("Join Inner"):].splitlines()[0]
