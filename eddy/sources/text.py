@@ -47,32 +47,51 @@ def number_lines(positioned: DataFrame) -> DataFrame:
     return numbered.drop("_eddy_block", "_eddy_seq")
 
 
-def read_text_lines(spark: SparkSession, path: str, *, keep_cr: bool = False) -> DataFrame:
+def _text_schema(folder_columns: tuple[str, ...]) -> str:
+    return ", ".join(f"`{name}` string" for name in ("value", *folder_columns))
+
+
+def read_text_lines(
+    spark: SparkSession, path: str, *, keep_cr: bool = False, folder_columns: tuple[str, ...] = ()
+) -> DataFrame:
     """Read text files under ``path``: ``file_path``, ``line_no``, ``value`` and any
     partition columns of the folder layout.
 
+    Columns named in ``folder_columns`` are text, so a folder ``file_name=0001``
+    keeps its zeros; without them Spark guesses the types.
     A final carriage return (CRLF files) is removed from ``value`` unless ``keep_cr``.
     """
-    lines = _positioned(spark.read.option("lineSep", "\n").text(path))
+    reader = spark.read.option("lineSep", "\n")
+    if folder_columns:
+        reader = reader.schema(_text_schema(folder_columns))
+    lines = _positioned(reader.text(path))
     if not keep_cr:
         lines = lines.withColumn("value", drop_line_break_cr("value"))
     return number_lines(lines)
 
 
 def stream_text_lines(
-    spark: SparkSession, path: str, *, files_per_batch: int | None = None, keep_cr: bool = False
+    spark: SparkSession,
+    path: str,
+    *,
+    files_per_batch: int | None = None,
+    keep_cr: bool = False,
+    folder_columns: tuple[str, ...] = (),
 ) -> DataFrame:
     """Watch a landing folder: each new file is read once, oldest first.
 
     Returns a streaming DataFrame of ``value`` (the line; a final carriage
     return is removed unless ``keep_cr``),
-    ``file_path``, the scan position columns and the folder's partition columns.
+    ``file_path``, the scan position columns and the folder's partition columns
+    (those named in ``folder_columns`` as text, also while the folder is empty).
     Number lines per file with :func:`number_lines` inside ``foreachBatch``: a
     file is never split across micro-batches.
     """
     reader = spark.readStream.option("lineSep", "\n").option("latestFirst", "false")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    if folder_columns:
+        reader = reader.schema(_text_schema(folder_columns))
     lines = _positioned(reader.text(path))
     return lines if keep_cr else lines.withColumn("value", drop_line_break_cr("value"))
 

@@ -8,7 +8,7 @@ import pytest
 
 from eddy.sinks.text import read_lines, write_lines
 from eddy.sources.tables import open_cell_table
-from eddy.sources.text import read_text_lines
+from eddy.sources.text import read_text_lines, stream_text_lines
 
 
 def test_missing_cell_table_is_created_empty(spark, scratch_dir):
@@ -70,3 +70,18 @@ def test_export_of_a_missing_cell_table_is_empty(spark, scratch_dir):
     assert out.count() == 0
     assert os.path.isdir(os.path.join(scratch_dir, "cells.parquet"))
     assert read_lines(spark, os.path.join(scratch_dir, "export", "lines")).count() == 0
+
+
+def test_folder_names_stay_text(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    stream = stream_text_lines(spark, str(landing), folder_columns=("file_name",))
+    assert dict(stream.dtypes)["file_name"] == "string"
+    (landing / "file_name=0001").mkdir()
+    (landing / "file_name=0001" / "part.txt").write_text("one\ntwo\n")
+    lines = read_text_lines(spark, str(landing), folder_columns=("file_name",))
+    assert sorted(map(tuple, lines.select("file_name", "line_no", "value").collect())) == [("0001", 1, "one"), ("0001", 2, "two")]
+    seen = []
+    run = stream.writeStream.foreachBatch(lambda batch, _: seen.extend(batch.select("file_name", "value").collect()))
+    run.option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start().awaitTermination()
+    assert sorted(map(tuple, seen)) == [("0001", "one"), ("0001", "two")]
