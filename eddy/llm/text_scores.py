@@ -2,9 +2,9 @@
 
 Each document gets its log10 probability under the byte model of
 ``partial_matching`` and, as a plain yardstick, under smoothed word frequencies.
-Word counts cover all training text: the most frequent words travel to the tasks
-as a table of fixed size, the rest of a document's words meet their counts in a
-join.
+Both cover all training text: what is frequent travels to the tasks as tables of
+limited size, the rest of a document's words and byte contexts meet their counts
+and predictions in a join.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eddy.llm import partial_matching
 from eddy.llm.documents import fold, read_documents, string_buffers, text_parts
-from eddy.llm.partial_matching import PartialMatchingModel, train
 from eddy.llm.repetition import word_hashes, word_spans
 from eddy.session import new_work_path
 
@@ -45,13 +45,13 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(counts)], ["word", "n"])
 
 
-def _score(model: Broadcast[PartialMatchingModel], frequent: np.ndarray, logs: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Score texts; words that are not ``frequent`` (sorted, with their ``logs``) are handed on."""
+def _score(held: Broadcast[partial_matching.GramTable], frequent: np.ndarray, logs: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Score texts; words that are not ``frequent`` (sorted, with their ``logs``) and grams that are not ``held`` are handed on."""
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             start = 0
-            for part in text_parts(batch.column("text")):
+            for part in text_parts(batch.column("text"), 1 << 21):
                 size = len(part)
                 words, owner = hashed_words(part)
                 words, owner = np.append(words, np.full(size, END)), np.append(owner, np.arange(size))
@@ -60,14 +60,16 @@ def _score(model: Broadcast[PartialMatchingModel], frequent: np.ndarray, logs: n
                 rare = np.flatnonzero(~known)
                 rare = rare[np.argsort(owner[rare], kind="stable")]
                 ends = np.searchsorted(owner[rare], np.arange(size + 1))
+                score, grams, gram_ends = held.value.scores(part)
                 yield pa.RecordBatch.from_pydict({
                     "row": batch.column("row").slice(start, size),
                     "doc_id": batch.column("doc_id").slice(start, size),
                     "n_tokens": pa.array(np.bincount(owner, minlength=size)),
                     "known": pa.array(np.bincount(owner[known], minlength=size)),
                     "logs": pa.array(np.bincount(owner[known], logs[at[known]], size), pa.float64()),
-                    "score": pa.array(model.value.scores(part), pa.float64()),
+                    "score": pa.array(score, pa.float64()),
                     "rare": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words[rare])),
+                    "grams": pa.ListArray.from_arrays(pa.array(gram_ends, pa.int32()), pa.array(grams)),
                 })
                 start += size
 
@@ -94,25 +96,27 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas().sort_values("word")
     frequent = top["word"].to_numpy(np.int64) if len(top) else np.array([np.iinfo(np.int64).min])
     logs = np.log10(top["n"].to_numpy(float) + 0.5) - scale if len(top) else np.zeros(1)
-    model = spark.sparkContext.broadcast(train(texts, new_work_path(spark, "byte-contexts")))
 
-    schema = "row long, doc_id long, n_tokens long, known long, logs double, score double, rare array<long>"
+    schema = "row long, doc_id long, n_tokens long, known long, logs double, score double, rare array<long>, grams array<long>"
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows.mapInArrow(_score(model, frequent, logs), schema).write.parquet(scores_path)
+    predicted = partial_matching.predictions(rows, texts)
+    held = spark.sparkContext.broadcast(partial_matching.frequent_grams(predicted, partial_matching.FREQUENT_GRAMS))
+    rows.mapInArrow(_score(held, frequent, logs), schema).write.parquet(scores_path)
     scored = spark.read.schema(schema).parquet(scores_path)
 
     rare = scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
     rare = rare.groupBy("row").agg(
         F.count("n").alias("more_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5) - F.lit(float(scale))).alias("more_logs")
     )
-    both = scored.drop("rare").join(rare, "row", "left")
+    grams = scored.select("row", F.explode("grams").alias("gram")).join(predicted, "gram").groupBy("row").agg(F.sum("score").alias("more_score"))
+    both = scored.drop("rare", "grams").join(rare, "row", "left").join(grams, "row", "left")
     return both.select(
         "doc_id",
         "n_tokens",
         (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(int(total)).cast("long").alias("train_tokens"),
         (F.col("logs") + F.coalesce("more_logs", F.lit(0.0))).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"),
     )
 
 

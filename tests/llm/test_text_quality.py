@@ -7,8 +7,9 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from eddy.llm import personal_data, repetition, text_scores, toxicity
+from eddy.llm import partial_matching, personal_data, repetition, text_scores, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PATTERNS = {
@@ -111,3 +112,43 @@ def test_text_scores(spark):
         assert math.isclose(row.base_score, base, rel_tol=1e-9) and row.score < 0
     untrained = text_scores.score_documents(docs, docs.limit(0)).collect()
     assert all(np.isfinite(row.score) and row.n_known == 0 for row in untrained)
+
+
+def plain_predictions(training, texts, order=partial_matching.ORDER):
+    """Log10 probability of each text by partial matching with exclusion, from plain dictionaries."""
+    marks = bytes([partial_matching.MARK]) * order
+    steps = lambda text: ((marks + text + marks[:1], at) for at in range(order, order + len(text) + 1))
+    after = {}
+    for text in training:
+        for data, at in steps(text):
+            for size in range(order + 1):
+                own = after.setdefault(data[at - size : at], {})
+                own[data[at]] = own.get(data[at], 0) + 1
+    for text in texts:
+        total = 0.0
+        for data, at in steps(text):
+            ruled_out = {}
+            for size in range(order, -1, -1):
+                own = {byte: n for byte, n in after.get(data[at - size : at], {}).items() if byte not in ruled_out}
+                weight = sum(own.values()) + len(own)
+                if data[at] in own:
+                    total += math.log10(own[data[at]] / weight)
+                    break
+                total += math.log10(len(own) / weight) if own else 0
+                ruled_out |= own
+            else:
+                total -= math.log10(256)
+        yield total
+
+
+@pytest.mark.parametrize("held", [partial_matching.FREQUENT_GRAMS, 500])
+def test_byte_scores_use_every_context(spark, monkeypatch, held):
+    monkeypatch.setattr(partial_matching, "FREQUENT_GRAMS", held)
+    random.seed(4)
+    signs = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789 é"
+    texts = ["".join(random.choices(signs, k=4000)) for _ in range(60)] + ["", "abc", "a" * 300, "a" * 200 + "~"]
+    texts += [text[:900] + "#" + text[1000:1100] for text in texts[:9]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row.doc_id: row.score for row in text_scores.score_documents(docs, docs.where("doc_id < 63")).collect()}
+    raw = [text.encode() for text in texts]
+    assert [found[at] for at in range(len(texts))] == pytest.approx(list(plain_predictions(raw[:63], raw)), rel=1e-6)
