@@ -60,35 +60,43 @@ def best_fit(counts: np.ndarray) -> list[Filling]:
     return [(fill, n) for rows in open_rows.values() for fill, n in rows.items()]
 
 
-def completions(counts: np.ndarray, room: int, pieces: int = 3, most: int = 12) -> list[tuple[int, ...]]:
-    """Undominated fillings of ``room`` with up to ``pieces`` pieces, least waste first.
+def completions(counts: np.ndarray, room: int, spare: int) -> Iterator[tuple[int, ...]]:
+    """Fillings of ``room`` that leave at most ``spare`` of it, least waste first, then longer pieces first.
 
-    A filling is dominated when one piece could stand in place of several, so of
-    equal sums the one with fewer and larger pieces comes alone.
+    They have any number of pieces and are found one by one, as the search asks for
+    them. Dominated ones are left out: a piece that fills the room alone could stand
+    in place of any other filling, and no piece may be left that still fits.
     """
-    there = np.flatnonzero(counts[: room + 1])
-    there = there[there > 0][::-1].tolist()
-    if not there:
-        return [()]
-    found: dict[int, tuple[int, ...]] = {there[0]: (there[0],)}
-    exists = counts > 0
-    for first in there if pieces > 1 and there[0] < room else ():
-        rest = room - first
-        if first + min(first, rest) <= there[0]:
-            break
-        low = max(there[0] - first, 0)
-        seconds = np.flatnonzero(exists[low + 1 : min(first, rest) + 1]) + low + 1
-        for second in seconds[::-1][:4].tolist():
-            if second == first and counts[first] < 2:
-                continue
-            total = first + second
-            found.setdefault(total, (first, second))
-            third = room - total
-            if pieces > 2 and 0 < third <= second and counts[third] > (third == second) + (third == first):
-                found.setdefault(room, (first, second, third))
-        if room in found:
-            break
-    return [found[total] for total in sorted(found, reverse=True)[:most]]
+    if room and counts[room]:
+        yield (room,)
+        return
+    sizes = (np.flatnonzero(counts[1 : room + 1]) + 1).tolist()
+    there = [int(counts[size]) for size in sizes]
+    sums = [1]  # bit s of sums[i]: pieces of the i shortest lengths can add up to s
+    for size, n in zip(sizes, there, strict=True):
+        reached, left, step = sums[-1], min(n, room // size), 1
+        while left:
+            taken = min(step, left)
+            reached |= reached << taken * size
+            left, step = left - taken, 2 * step
+        sums.append(reached & (2 << room) - 1)
+
+    def adding_up(kinds: int, total: int) -> Iterator[tuple[int, ...]]:
+        if not total:
+            yield ()
+            return
+        while kinds and sums[kinds] >> total & 1:
+            kinds -= 1
+            size = sizes[kinds]
+            for n in range(min(there[kinds], total // size), 0, -1):
+                if sums[kinds] >> total - n * size & 1:
+                    for rest in adding_up(kinds, total - n * size):
+                        yield (size,) * n + rest
+
+    for total in range(room, max(room - spare, 0) - 1, -1):
+        for fill in adding_up(len(sizes), total):
+            if not any(size <= room - total and n > fill.count(size) for size, n in zip(sizes, there, strict=True)):
+                yield fill
 
 
 def _times(counts: np.ndarray, fill: tuple[int, ...]) -> int:
@@ -97,10 +105,17 @@ def _times(counts: np.ndarray, fill: tuple[int, ...]) -> int:
 
 
 def lower_bound(counts: np.ndarray) -> int:
-    """Rows that any packing needs: pieces over half a row lie apart, and fill only so much beside them."""
+    """Rows that any packing needs.
+
+    Pieces over half a row lie apart, and fill only so much beside them; and no row
+    holds more pieces than the shortest ones that fit together.
+    """
     capacity = len(counts) - 1
     sizes = np.arange(capacity + 1)
     best = -(-int(np.dot(counts, sizes)) // capacity)
+    shortest = np.repeat(sizes[1:], np.minimum(counts[1:], capacity // sizes[1:]))
+    most = int(np.searchsorted(np.cumsum(shortest), capacity, side="right"))
+    best = max(best, -(-int(counts[1:].sum()) // max(most, 1)))
     for small in range(capacity // 2 + 1):  # leaving out all pieces shorter than ``small``
         half, full = capacity // 2 + 1, max(capacity - small + 1, capacity // 2 + 1)
         room = int(np.dot(counts[half:full], capacity - sizes[half:full]))
@@ -124,10 +139,10 @@ def plan(counts: np.ndarray, steps: int = 20_000) -> list[Filling]:
     state = counts.copy()
     path: list[Filling] = []
     waste, allowed = 0, (fewest - 1) * capacity - total
-    branches = [iter(_branches(state))]
+    branches = [_branches(state, allowed)]
     while branches and fewest > bound and steps:
         steps -= 1
-        fill = next(branches[-1], None)
+        fill, fewer = next(branches[-1], (None, 0))
         if fill is None:
             branches.pop()
             if path:
@@ -139,6 +154,7 @@ def plan(counts: np.ndarray, steps: int = 20_000) -> list[Filling]:
         n, lost = _times(state, fill), capacity - sum(fill)
         if lost:
             n = min(n, (allowed - waste) // lost)
+        n -= fewer
         if n <= 0:
             continue
         for length in fill:
@@ -146,7 +162,7 @@ def plan(counts: np.ndarray, steps: int = 20_000) -> list[Filling]:
         waste += n * lost
         path.append((fill, n))
         if state.any():
-            branches.append(iter(_branches(state)))
+            branches.append(_branches(state, allowed - waste))
             continue
         rows = sum(k for _, k in path)
         if rows < fewest:
@@ -156,16 +172,16 @@ def plan(counts: np.ndarray, steps: int = 20_000) -> list[Filling]:
     return best
 
 
-def _branches(state: np.ndarray) -> list[tuple[int, ...]]:
-    """The fillings to try around the largest piece left."""
-    sizes = np.flatnonzero(state)
-    if not len(sizes):
-        return []
-    largest = int(sizes[-1])
-    state[largest] -= 1
-    around = completions(state, len(state) - 1 - largest)
-    state[largest] += 1
-    return [(largest, *rest) for rest in around]
+def _branches(state: np.ndarray, spare: int) -> Iterator[tuple[tuple[int, ...], int]]:
+    """The fillings to try around the largest piece left, and for how many rows fewer than the counts allow."""
+    largest = int(np.flatnonzero(state)[-1]) if state.any() else 0
+    if not largest:
+        return
+    around = state.copy()
+    around[largest] -= 1
+    for fewer in range(int(state[largest])):
+        for rest in completions(around, len(state) - 1 - largest, spare):
+            yield (largest, *rest), fewer
 
 
 def row_places(fillings: list[Filling]) -> dict[str, np.ndarray]:

@@ -77,6 +77,17 @@ def test_plan_uses_every_piece_and_meets_the_bound():
         assert fewest <= sum(rows for _, rows in plan) <= fewest + 1
 
 
+def test_plan_fills_rows_with_many_pieces():
+    rng = np.random.default_rng(0)
+    for sizes, fewest in (([206] * 2000 + [204] * 3000, 1000), (rng.integers(180, 229, 20_000), 4000)):
+        counts, used = np.bincount(sizes, minlength=1025), np.zeros(1025, int)
+        plan = packing.plan(counts)
+        for fill, rows in plan:
+            assert sum(fill) <= 1024
+            np.add.at(used, list(fill), rows)
+        assert (used == counts).all() and sum(rows for _, rows in plan) == fewest
+
+
 def test_pieces_equal_the_library():
     own, library = pieces.encoder(pieces.model_path()), SentencePieceProcessor(model_file=pieces.model_path())
     random.seed(1)
