@@ -8,12 +8,17 @@ occur twice matter; their surroundings meet by gram, the gram itself shrunk to o
 byte. There a suffix array by two-stage sorting brings equal passages together,
 and the common prefixes of neighbours tell which are repeated.
 
+A passage shared by many documents that go on differently has an anchor with as many
+surroundings. Those are split by where a passage may start and by the bytes that all
+passages starting there contain, so that no task has to hold them together.
+
 Texts are known by their MD5, so copies, repeated ids and missing ids need no care.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +31,8 @@ from eddy.llm.suffixes import equal_prefixes, suffix_array
 
 LENGTH = 400
 GRAM = 200
+#: Distinct surroundings of a gram that one task sorts together; more are split.
+CROWD = 2_000
 #: Bytes that UTF-8 never holds: one for the shared gram, one between surroundings.
 ANCHOR, BREAK = 0xFF, 0xFE
 MULTIPLIER = 0x9E3779B97F4A7C15 | 1
@@ -160,6 +167,22 @@ def _repeats(length: int, rows_at_once: int = 2_000):
     return found
 
 
+def start_blocks(rows: DataFrame, width: int, length: int) -> DataFrame:
+    """Split surroundings into blocks of ``width`` passage starts, counted back from the anchor.
+
+    Each is trimmed to what passages of its block can reach. The new ``gram`` also
+    stands for the bytes that all of them contain, so equal passages still meet.
+    """
+    reach = length - GRAM
+    blocks = rows.select("whole_gram", "whole", "a", "b", "gram", "left", "right", F.col("last").alias("end"), F.explode(F.sequence("first", "last", F.lit(width))).alias("first"))
+    blocks = blocks.withColumn("last", F.least(F.col("first") + (width - 1), "end"))
+    blocks = blocks.where(f"octet_length(left) >= first and octet_length(right) >= {reach} - last")
+    shared = F.expr(f"xxhash64(gram, first, substring(left, -first, first), substring(right, 1, {reach} - last))")
+    left, right = F.expr("substring(left, -last, last)"), F.expr(f"substring(right, 1, {reach} - first)")
+    blocks = blocks.select("whole_gram", "whole", "a", "b", shared.alias("gram"), left.alias("left"), right.alias("right"), "first", "last")
+    return blocks.withColumn("around", F.xxhash64("left", "right"))
+
+
 def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """Byte spans covered by passages that occur elsewhere, as ``(key, spans)``; ``texts`` has ``key`` and ``text``."""
     found = texts.mapInArrow(_anchors(length), "key binary, at long, gram long")
@@ -170,13 +193,29 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     rows = texts.join(wanted, "key").mapInArrow(_surroundings(length), "key binary, at long, gram long, left binary, right binary")
     around = stored(rows.withColumn("around", F.xxhash64("left", "right")), "surroundings")
 
-    several = F.min(place) != F.max(place)
-    distinct = around.groupBy("gram", "around", "left", "right").agg(several.alias("several"))
-    ordered = distinct.repartition("gram").sortWithinPartitions("gram")
-    repeats = ordered.mapInArrow(_repeats(length), "gram long, around long, nearest long, farthest long")
-    start, end = F.col("at") - F.col("farthest"), F.col("at") - F.col("nearest") + length
-    spans = around.select("key", "at", "gram", "around").join(repeats, ["gram", "around"])
-    spans = spans.select("key", start.alias("start"), end.alias("end")).distinct().groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    found = None
+    rows = around.select("gram", "around", "left", "right", place.alias("a"), place.alias("b"), F.lit(0).alias("first"), F.lit(length - GRAM).alias("last"))
+    rows = rows.withColumns({"whole_gram": F.col("gram"), "whole": F.col("around")})
+    for width in (isqrt(length - GRAM) + 1, 1, 0):  # blocks of one start hold equal bytes only and are never crowded
+        sizes = rows.select("gram", "around").distinct().groupBy("gram").count()
+        crowded = stored(sizes.where(F.col("count") > CROWD).select("gram"), "crowded-grams")  # at most one in CROWD rows
+        calm = rows.join(F.broadcast(crowded), "gram", "left_anti")
+        distinct = calm.groupBy("gram", "around", "left", "right").agg((F.min("a") != F.max("b")).alias("several"))
+        ordered = distinct.repartition("gram").sortWithinPartitions("gram")
+        repeats = ordered.mapInArrow(_repeats(length), "gram long, around long, nearest long, farthest long")
+        if found is None:
+            found = repeats
+        else:
+            own = calm.select("whole_gram", "whole", "gram", "around").join(repeats, ["gram", "around"])
+            found = found.union(own.select("whole_gram", "whole", "nearest", "farthest"))
+        if crowded.isEmpty():
+            break
+        merged = rows.join(F.broadcast(crowded), "gram").groupBy("whole_gram", "whole", "gram", "left", "right", "first", "last")
+        rows = start_blocks(stored(merged.agg(F.min("a").alias("a"), F.max("b").alias("b")), "crowded-surroundings"), width, length)
+    runs = found.groupBy("gram", "around").agg(F.collect_list(F.struct("nearest", "farthest")).alias("runs"))
+    moved = F.expr(f"transform(runs, run -> struct(at - run.farthest as start, at - run.nearest + {length} as end))")
+    spans = around.select("key", "at", "gram", "around").join(runs, ["gram", "around"]).select("key", moved.alias("spans"))
+    spans = spans.groupBy("key").agg(F.flatten(F.collect_set("spans")).alias("spans"))
 
     copies = texts.groupBy("key", F.octet_length("text").cast("long").alias("size")).count().where(f"count > 1 and size >= {length}")
     whole = copies.select("key", F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("size").alias("end"))).alias("spans"))

@@ -63,6 +63,28 @@ def test_repeated_passages_equal_brute_force(spark):
         assert found[at].n_spans == sum(i - 1 not in gone for i in gone)
 
 
+def test_crowded_passages_are_split(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "CROWD", 8)
+    random.seed(6)
+    letters = lambda size: "".join(random.choices("abcdefgh é", k=size))
+    shared = letters(500)
+    texts = [letters(random.randrange(300)) + shared + letters(random.randrange(300)) for _ in range(60)]
+    texts += [shared[:420] + letters(300), shared[60:], letters(900), shared[30:] + texts[0][-90:]]
+    raw = [text.encode() for text in texts]
+    counts = Counter(own[i : i + 400] for own in raw for i in range(len(own) - 399))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row.doc_id: row.without_repeats for row in repeated_text.remove_repeats(docs).collect()}
+    for at, own in enumerate(raw):
+        gone = {i + step for i in range(len(own) - 399) if counts[own[i : i + 400]] > 1 for step in range(400)}
+        assert bytes(found[at].kept) == bytes(byte for i, byte in enumerate(own) if i not in gone)
+
+    # One gram with a different continuation in every row: few distinct rows are left to a group.
+    rows = [(7, i, i, i, 7, b"l" * 200, b"r" * 100 + bytes([i]) * 100, 0, 200) for i in range(100)]
+    rows = spark.createDataFrame(rows, "whole_gram long, whole long, a long, b long, gram long, left binary, right binary, first int, last int")
+    groups = repeated_text.start_blocks(rows, 1, 400).select("gram", "around").distinct().groupBy("gram").count()
+    assert groups.where("count > 1").isEmpty()
+
+
 def test_top_inner_products_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.integers(-9, 9, (300, 5))
