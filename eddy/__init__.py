@@ -10,7 +10,7 @@ Subpackages:
 
 * ``eddy.functions``  - Column expressions (splitting, decoding, time helpers).
 * ``eddy.operators``  - keyed, windowed and ordered operators on DataFrames.
-* ``eddy.sources``    - readers for text files, landing folders, topics and tables.
+* ``eddy.sources``    - readers for text files, landing folders and tables.
 * ``eddy.sinks``      - writers for text files, topics and upsert tables.
 * ``eddy.streaming``  - Structured Streaming runners and keyed state processors.
 * ``eddy.plans``      - ready-made queries and jobs over a folder of tables.
