@@ -57,3 +57,17 @@ def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     for part in text_parts(batch.column(column)):
         yield batch.slice(start, len(part))
         start += len(part)
+
+
+def joined_words(raw: np.ndarray, starts: np.ndarray, stops: np.ndarray, owner: np.ndarray, texts: int) -> pa.Array:
+    """The given words of each text, joined by one space; a text without any is empty."""
+    more = np.append(owner[1:] == owner[:-1], False)[: len(starts)]  # a word of the same text follows, so a byte does
+    steps = np.zeros(len(raw) + 2, np.int8)
+    np.add.at(steps, starts, 1)
+    np.add.at(steps, stops + more, -1)
+    out = np.append(raw, np.uint8(32))
+    out[stops[more]] = 32
+    out = out[np.cumsum(steps[:-1], dtype=np.int8).astype(bool)]
+    sizes = np.bincount(owner, stops - starts + more, texts).astype(np.int64)
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+    return pa.LargeStringArray.from_buffers(texts, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(out))).cast(pa.string())
