@@ -2,16 +2,16 @@
 
 A passage is a window of ``WINDOW`` words. Windows are the edges of a De Bruijn graph:
 each leads from its first words to its last ones, and the next window of the text goes on
-from there. Where every text that passes a node comes from the same window and goes on to
-the same one, the two windows have the same sources. So texts are cut at the other nodes
-only, and what lies between is one path, which is counted once per text instead of once per
-window. A path's first source tells in which documents it is a repetition.
+from there. An edge is steady if every text that has it comes from the same edge and goes
+on to the same one. Steady edges in a row form one path: whoever has one of them has all.
+So texts are cut around the other edges only, and a path is counted once per text instead
+of once per window. Its first source tells in which documents it is a repetition.
 
 Windows that no other text has stay out of the graph from the start: a window can only
-recur in texts that also hold its least run of ``GRAM`` words, by hash, so only windows
+recur in texts that also hold its least run of half as many words, by hash, so only windows
 whose least run occurs in several texts become edges.
 
-Copies of a whole text count as one text, known by its MD5.
+Copies of a whole text count as one text, known by its MD5; windows by 63-bit hashes.
 """
 
 from __future__ import annotations
@@ -62,15 +62,11 @@ def _grams(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     return found
 
 
-STRETCH = "key binary, source long, at long, nodes array<long>, edges array<long>, checks array<long>"
+STRETCH = "key binary, source long, at long, edges array<long>"
 
 
 def _stretches(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Stretches of neighbouring windows whose least gram several texts have.
-
-    Each has the nodes before, between and after its windows, the windows themselves with
-    one more on each side (0 where the text ends), and running totals of a second hash.
-    """
+    """Stretches of neighbouring windows whose least gram several texts have, as hashes of the windows."""
 
     def cut(part: pa.RecordBatch) -> pa.RecordBatch:
         words, owner, whole, least = _windows(part.column("text"), length)
@@ -81,22 +77,16 @@ def _stretches(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
         joined = wanted[1:] & wanted[:-1] & (texts[1:] == texts[:-1])
         first = np.flatnonzero(wanted & ~np.concatenate([[False], joined])[: len(wanted)])
         count = np.flatnonzero(wanted & ~np.append(joined, False)[: len(wanted)]) - first + 1
-        nodes, edges, checks = (np.zeros(1, np.int64) for _ in range(3))
-        if len(first):
-            nodes = gram_hashes(words, length - 1)
-            edges = np.concatenate([[0], np.where(whole, gram_hashes(words, length), 0), [0]])
-            checks = np.concatenate([[0], np.cumsum(gram_hashes(words ^ words >> np.uint64(7), length) >> 31)])
-
-        def lists(values: np.ndarray, more: int) -> pa.ListArray:
-            sizes = count + more
-            return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(values[ragged_positions(first, sizes)]))
-
-        rows = owner[first] if len(first) else first
-        begin = np.searchsorted(owner, rows)
+        edges = gram_hashes(words, length)[ragged_positions(first, count)]
+        rows = owner[first]
         return pa.RecordBatch.from_arrays(
-            [part.column("key").take(pa.array(rows)), part.column("source").take(pa.array(rows)), pa.array(first - begin),
-             lists(nodes, 1), lists(edges, 2), lists(checks, 1)],
-            ["key", "source", "at", "nodes", "edges", "checks"],
+            [
+                part.column("key").take(pa.array(rows)),
+                part.column("source").take(pa.array(rows)),
+                pa.array(first - np.searchsorted(owner, rows)),
+                pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(count)]), pa.int32()), pa.array(edges)),
+            ],
+            ["key", "source", "at", "edges"],
         )
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,20 +100,21 @@ def _stretches(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
 
 
 def paths(stretches: DataFrame) -> DataFrame:
-    """Cut stretches at branching nodes: ``key, source, at, windows`` of each path, and its ``edge`` and ``checksum``."""
-    passed = stretches.select(F.xxhash64("key", "at").alias("stretch"), "edges", F.posexplode("nodes").alias("place", "node"))
-    ways = passed.select("stretch", "place", "node", F.expr("edges[place]").alias("before"), F.expr("edges[place + 1]").alias("after"))
-    sides = [function(side).alias(f"{name}_{side}") for side in ("before", "after") for name, function in (("least", F.min), ("most", F.max))]
-    branching = ways.groupBy("node").agg(*sides).where("least_before <> most_before or least_after <> most_after").select("node")
-    cuts = ways.select("stretch", "place", "node").join(branching, "node", "left_semi").groupBy("stretch").agg(F.collect_list("place").alias("cuts"))
-
-    whole = stretches.withColumn("stretch", F.xxhash64("key", "at")).join(cuts, "stretch", "left")
-    ends = F.expr("array_sort(array_union(coalesce(cuts, array()), array(0, size(nodes) - 1)))")
-    pieces = whole.withColumn("ends", ends).select("*", F.expr("posexplode(slice(ends, 1, size(ends) - 1))").alias("number", "first"))
+    """Cut stretches around edges that are not steady: ``key, source, at, windows`` of each path, and its ``head`` and ``tail``."""
+    stretch = F.xxhash64("key", "at").alias("stretch")
+    steps = stretches.select("edges", F.posexplode("edges").alias("place", "edge"))
+    way = F.xxhash64(F.get("edges", F.col("place") - 1), F.get("edges", F.col("place") + 1))
+    ways = steps.select("edge", way.alias("way")).groupBy("edge").agg(F.min("way").alias("a"), F.max("way").alias("b"))
+    steps = stretches.select(stretch, F.posexplode("edges").alias("place", "edge"))
+    cuts = steps.join(ways.where("a <> b").select("edge"), "edge", "left_semi").groupBy("stretch").agg(F.collect_set("place").alias("cuts"))
+
+    whole = stretches.withColumn("stretch", stretch).join(cuts, "stretch", "left")
+    ends = "array_union(array(0, size(edges)), coalesce(flatten(transform(cuts, place -> array(place, place + 1))), array()))"
+    pieces = whole.withColumn("ends", F.array_sort(F.expr(ends))).select("*", F.expr("posexplode(slice(ends, 1, size(ends) - 1))").alias("number", "first"))
     pieces = pieces.withColumn("last", F.expr("ends[number + 1]"))
     return pieces.select(
         "key", "source", (F.col("at") + F.col("first")).alias("at"), (F.col("last") - F.col("first")).alias("windows"),
-        F.expr("edges[first + 1]").alias("edge"), F.expr("checks[last] - checks[first]").alias("checksum"),
+        F.expr("edges[first]").alias("head"), F.expr("edges[last - 1]").alias("tail"),
     )
 
 
@@ -137,14 +128,14 @@ def repeated_passages(texts: DataFrame, length: int = WINDOW) -> DataFrame:
     """
     grams = stored(texts.mapInArrow(_grams(length), "key binary, source long, grams array<long>").where("size(grams) > 0"), "window-grams")
     firsts = stored(grams.groupBy("key").agg(F.min("source").alias("first"), F.max("source").alias("last")), "distinct-texts")
-    own = firsts.select("key", F.col("first").alias("source"))
-    each = grams.join(own, ["key", "source"]).select("key", "source", F.explode("grams").alias("gram"))
-    several = each.groupBy("gram").agg(F.min(F.xxhash64("key")).alias("a"), F.max(F.xxhash64("key")).alias("b")).where("a <> b")
-    wanted = each.join(several.select("gram"), "gram").groupBy("key", "source").agg(F.collect_set("gram").alias("grams"))
+    each = grams.select(F.xxhash64("key").alias("id"), F.explode("grams").alias("gram"))
+    several = each.groupBy("gram").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a <> b").select("gram")
+    wanted = each.join(several, "gram").groupBy("id").agg(F.collect_set("gram").alias("grams"))
+    wanted = firsts.select("key", F.col("first").alias("source"), F.xxhash64("key").alias("id")).join(wanted, "id").drop("id")
     rows = texts.join(wanted, ["key", "source"]).select("key", "source", "grams", "text")
     cut = stored(paths(stored(rows.mapInArrow(_stretches(length), STRETCH), "window-stretches")), "window-paths")
 
-    path = ["edge", "windows", "checksum"]  # equal paths also agree in the second hash of their words
+    path = ["head", "tail", "windows"]
     sources = cut.groupBy(*path).agg(F.min("source").alias("first_source"), F.max("source").alias("last"), F.min_by("at", "source").alias("first_at"))
     found = cut.join(sources.where("first_source < last").drop("last"), path).where("first_source < source")
     span = F.struct("at", (F.col("windows") + (length - 1)).alias("words"), "first_source", "first_at")
