@@ -65,9 +65,16 @@ def run(
     trigger: dict | None = None,
     timeout_s: float | None = None,
 ) -> StreamingQuery:
-    """Start a query and wait for it; with the default trigger it stops once caught up."""
+    """Start a query, let it read everything that is there, and stop it.
+
+    The default trigger ends by itself once caught up. One that would go on for ever is
+    stopped when its source has nothing left; to keep it running, use ``start``.
+    """
     query = start(stream, on_batch, checkpoint, output_mode=output_mode, trigger=trigger or CATCH_UP_TRIGGER)
-    if timeout_s is None:
+    if timeout_s is None and trigger and "processingTime" in trigger:
+        query.processAllAvailable()
+        query.stop()
+    elif timeout_s is None:
         query.awaitTermination()
     elif not query.awaitTermination(timeout_s):
         query.stop()
