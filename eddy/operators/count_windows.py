@@ -22,16 +22,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eddy.operators.prefix import row_numbers
+from eddy.operators.prefix import ROWS_PER_PART, row_numbers
 
 _RN = "_eddy_rn"
 
 
 def number_records(
-    df: DataFrame, *, keys: list[str], order: list[Column | str], bucket: Column, name: str = _RN
+    df: DataFrame,
+    *,
+    keys: list[str],
+    order: list[Column | str],
+    bucket: Column | None = None,
+    name: str = _RN,
+    rows_per_part: int = ROWS_PER_PART,
 ) -> DataFrame:
     """Number each key's records 1, 2, ... along ``order``."""
-    return row_numbers(df, keys=keys, order=order, bucket=bucket, name=name)
+    return row_numbers(df, keys=keys, order=order, bucket=bucket, name=name, rows_per_part=rows_per_part)
 
 
 def tumbling(

@@ -18,9 +18,10 @@ The join and the inner window share one hash partitioning, so the large input
 is shuffled once. The bucket table has one row per non-empty (key, bucket) and
 is broadcast only when adaptive execution measures it as small.
 
-Time buckets come from :func:`sized_time_bucket`: about ``ROWS_PER_BUCKET``
-rows each, sized from the data, with bursts split further, so the window over
-one bucket stays bounded however large the table grows.
+Unless the caller has such a bucket value, the rows are first put in order by keys
+and order and cut into parts of similar size (:func:`in_ordered_parts`), and the
+number of the part is the bucket, so the window over one bucket stays bounded
+whatever the rows look like.
 
 Only associative aggregates with an identity are supported: sum, count, max,
 min. The bucket value must never decrease along the order.
@@ -33,6 +34,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eddy.sinks.tables import materialize
+
+PART = "_eddy_part"
+#: Rows that one task sorts anyway; so many need no cutting.
+ROWS_PER_PART = 1_000_000
 _BUCKET = "_eddy_bucket"
 _KEY = "_eddy_key"
 
@@ -63,12 +69,16 @@ def running_aggregates(
     *,
     keys: list[str],
     order: list[Column | str],
-    bucket: Column,
     measures: list[Running],
+    bucket: Column | None = None,
     inclusive: bool = True,
+    rows_per_part: int = ROWS_PER_PART,
 ) -> DataFrame:
     """Add one column per measure: its running value along ``order`` per key.
 
+    Without a ``bucket`` the rows are cut into ordered parts; they are then written
+    once, so leave out columns that nobody needs.
+
     ``inclusive`` counts the current row; otherwise only rows before it, and a
     key's first row gets null (0 for ``count``).
     """
@@ -76,6 +86,10 @@ def running_aggregates(
         if m.kind not in _PART_AGG:
             raise ValueError(f"unsupported running aggregate {m.kind!r}")
 
+    cut = bucket is None
+    if cut:
+        df, bucket = in_ordered_parts(df, [*keys, *order], rows_per_part=rows_per_part), F.col(PART)
+
     # Keys and bucket each travel as a struct, which is never null: null keys
     # match each other, the join adds no filter of its own, and the window and
     # the join share one hash partitioning. Null buckets sort first.
@@ -120,7 +134,7 @@ def running_aggregates(
             merged = F.least(prior, inner)
         joined = joined.withColumn(m.name, merged)
     helpers = [_KEY, _BUCKET] + [f"_eddy_{part}_{m.name}" for m in measures for part in ("inc", "exc", "b")]
-    return joined.drop(*helpers)
+    return joined.drop(*helpers, *([PART] if cut else []))
 
 
 def row_numbers(
@@ -128,90 +142,32 @@ def row_numbers(
     *,
     keys: list[str],
     order: list[Column | str],
-    bucket: Column,
+    bucket: Column | None = None,
     name: str = "rn",
+    rows_per_part: int = ROWS_PER_PART,
 ) -> DataFrame:
     """Number rows 1, 2, ... along ``order`` within each key (bucketed, as above)."""
     return running_aggregates(
-        df, keys=keys, order=order, bucket=bucket, measures=[Running(name, "count")], inclusive=True
+        df, keys=keys, order=order, bucket=bucket, measures=[Running(name, "count")], rows_per_part=rows_per_part
     )
 
 
-# Rows per time bucket aimed at when bucket widths are sized from the data.
-ROWS_PER_BUCKET = 1_000_000
-# Narrowest bucket: one millisecond.
-MIN_BUCKET_US = 1_000
-
-
-def sized_bucket_width(df: DataFrame, ts: str, *, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
-    """Width in microseconds of time buckets of ``ts`` holding about ``rows_per_bucket`` rows.
-
-    The width is the covered span times ``rows_per_bucket / rows``, from one
-    aggregate of ``ts`` (row count, least and greatest time). Dense data gets
-    narrow buckets, so no bucket grows with the table; sparse data gets few.
-    """
-    micros = F.unix_micros(F.col(ts))
-    stats = df.agg(F.count(micros).alias("n"), F.min(micros).alias("lo"), F.max(micros).alias("hi")).first()
-    if not stats or not stats["n"]:
-        return MIN_BUCKET_US
-    span = stats["hi"] - stats["lo"] + 1
-    return max(MIN_BUCKET_US, -(-span * rows_per_bucket // stats["n"]))
-
-
 def bucket_of(ts: str, width_us: int) -> Column:
     """Epoch-aligned bucket number of ``ts`` for buckets ``width_us`` wide."""
     micros = F.unix_micros(F.col(ts))
     return ((micros - F.pmod(micros, F.lit(width_us))) / F.lit(width_us)).cast("long")
 
 
-# Levels of splitting overfull time buckets (bursts within bursts).
-MAX_SPLIT_LEVELS = 3
+def in_ordered_parts(df: DataFrame, order: list[Column | str], *, rows_per_part: int = ROWS_PER_PART) -> DataFrame:
+    """``df`` with its rows cut into parts of similar size along ``order``; ``PART`` holds the part's number.
 
-
-def sized_time_bucket(df: DataFrame, ts: str, *, rows_per_bucket: int = ROWS_PER_BUCKET) -> Column:
-    """Time buckets of ``ts`` sized from the data, with bursts split further.
-
-    Buckets start ``sized_bucket_width`` wide, counted from the least time. One
-    aggregate per level then counts rows per bucket; a bucket holding more than
-    twice ``rows_per_bucket`` (a burst) is cut evenly over its own time range
-    into parts of about ``rows_per_bucket`` rows, and the parts are checked
-    again, down to single microseconds. Bucket ``b`` split into part ``p``
-    becomes ``b * fan + p``, so buckets stay in time order. Only overfull
-    buckets are listed (in map literals), so the lookup costs the same for
-    every row.
+    Spark's range partitioning draws the borders from a sample of the rows, so bursts, hot
+    keys and many rows at one instant are spread as long as ``order`` tells the rows apart.
+    The result is written once: sampling again could draw other borders. There are as many
+    parts as the session has shuffle partitions, or fewer if they would hold less than
+    ``rows_per_part`` rows; up to that number the rows are one part as they are.
     """
-    micros = F.unix_micros(F.col(ts))
-    stats = df.agg(F.count(micros).alias("n"), F.min(micros).alias("lo"), F.max(micros).alias("hi")).first()
-    if not stats or stats["n"] <= 2 * rows_per_bucket:
-        # Small inputs fit one bucket; no bucket can be overfull.
-        return F.lit(0).cast("long")
-    lo, span = stats["lo"], stats["hi"] - stats["lo"] + 1
-    width = max(1, -(-span * rows_per_bucket // stats["n"]))
-    code = ((micros - F.lit(lo)) / F.lit(width)).cast("long")
-    codes = -(-span // width)
-    for _ in range(MAX_SPLIT_LEVELS):
-        heavy = (
-            df.select(code.alias("c"), micros.alias("u"))
-            .where(F.col("c").isNotNull())
-            .groupBy("c")
-            .agg(F.count(F.lit(1)).alias("k"), F.min("u").alias("a"), F.max("u").alias("z"))
-            .where(F.col("k") > 2 * rows_per_bucket)
-            .collect()
-        )
-        splits = {}
-        for row in heavy:
-            extent = row["z"] - row["a"] + 1
-            part_width = max(1, -(-extent // -(-row["k"] // rows_per_bucket)))
-            if extent > 1:
-                splits[row["c"]] = (row["a"], part_width, -(-extent // part_width))
-        if not splits:
-            break
-        fan = max(parts for _, _, parts in splits.values())
-        if codes * fan >= 2**62:
-            break
-        starts = F.create_map(*[F.lit(x) for c, (a, _, _) in splits.items() for x in (c, a)])
-        widths = F.create_map(*[F.lit(x) for c, (_, w, _) in splits.items() for x in (c, w)])
-        part = ((micros - F.try_element_at(starts, code)) / F.try_element_at(widths, code)).cast("long")
-        code = code * F.lit(fan) + F.coalesce(part, F.lit(0))
-        codes *= fan
-    return code
+    parts = min(-(-df.count() // rows_per_part), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    if parts <= 1:
+        return df.withColumn(PART, F.lit(0))
+    return materialize(df.repartitionByRange(parts, *order).withColumn(PART, F.spark_partition_id()), "ordered-parts")

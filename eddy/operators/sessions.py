@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eddy.functions.time import duration_us
-from eddy.operators.prefix import ROWS_PER_BUCKET, Running, bucket_of, running_aggregates, sized_time_bucket
+from eddy.operators.prefix import PART, ROWS_PER_PART, Running, bucket_of, in_ordered_parts, running_aggregates
 from eddy.sinks.tables import materialize
 
 
@@ -67,25 +67,23 @@ def session_summary(
     value: str,
     gap: str = "30 seconds",
     bucket_width: str | None = None,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_part: int = ROWS_PER_PART,
 ) -> DataFrame:
     """Per key and session: ``session_start``, ``session_end`` (last time + gap),
     ``n`` rows and ``total`` of non-null ``value`` (0 if none).
 
     Rows with a null ``ts`` are skipped. Keys are split into time buckets of
-    ``bucket_width``, or, by default, buckets sized from the input to hold
-    about ``rows_per_bucket`` rows.
+    ``bucket_width``, or, by default, parts of similar size once there are more
+    than ``rows_per_part`` of them.
     """
-    bucket = (
-        bucket_of(ts, duration_us(bucket_width))
-        if bucket_width
-        else sized_time_bucket(df, ts, rows_per_bucket=rows_per_bucket)
-    )
     per_time = (
         df.where(F.col(ts).isNotNull())
         .groupBy(*keys, ts)
         .agg(F.count(F.lit(1)).alias("_eddy_n"), F.sum(value).alias("_eddy_total"))
     )
+    if not bucket_width:
+        per_time = in_ordered_parts(per_time, [*keys, ts], rows_per_part=rows_per_part)
+    bucket = bucket_of(ts, duration_us(bucket_width)) if bucket_width else F.col(PART)
     placed = session_starts(per_time, keys=keys, ts=ts, gap=gap, bucket=bucket)
     gap_us = duration_us(gap)
     return placed.groupBy(*keys, "session_start").agg(

@@ -20,18 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eddy.functions.time import duration_us, time_bucket
-from eddy.operators.prefix import ROWS_PER_BUCKET, Running, running_aggregates, sized_time_bucket
+from eddy.operators.prefix import ROWS_PER_PART, Running, running_aggregates
 
 DEFAULT_DELAY = "10 seconds"
 
 
-def _order_bucket(df: DataFrame, order_time: str, bucket_width: str | None, rows_per_bucket: int):
-    """Fixed-width buckets when a width is given, else buckets sized from the data."""
-    if bucket_width:
-        return time_bucket(order_time, bucket_width)
-    return sized_time_bucket(df, order_time, rows_per_bucket=rows_per_bucket)
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -45,19 +38,20 @@ def running_max_time(
     inclusive: bool,
     name: str = "max_time",
     bucket_width: str | None = None,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_part: int = ROWS_PER_PART,
 ) -> DataFrame:
     """Add ``name``: the greatest ``event_time`` of earlier rows (and this one if inclusive).
 
     Rows with a null ``event_time`` do not raise the maximum. The arrival order
-    is split into buckets of ``bucket_width``, or, by default, buckets sized to
-    hold about ``rows_per_bucket`` rows each.
+    is split into buckets of ``bucket_width``, or, by default, into parts of
+    similar size once there are more than ``rows_per_part`` rows.
     """
     return running_aggregates(
         df,
         keys=[],
         order=[F.col(c) for c in order],
-        bucket=_order_bucket(df, order_time, bucket_width, rows_per_bucket),
+        bucket=time_bucket(order_time, bucket_width) if bucket_width else None,
+        rows_per_part=rows_per_part,
         measures=[Running(name, "max", event_time)],
         inclusive=inclusive,
     )
@@ -72,7 +66,7 @@ def with_watermark_seen(
     delay: str = DEFAULT_DELAY,
     name: str = "watermark",
     bucket_width: str | None = None,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_part: int = ROWS_PER_PART,
     seen_before_us: int | None = None,
 ) -> DataFrame:
     """Add ``name``: the watermark in force when each row arrives.
@@ -90,7 +84,7 @@ def with_watermark_seen(
         inclusive=False,
         name="_eddy_seen_max",
         bucket_width=bucket_width,
-        rows_per_bucket=rows_per_bucket,
+        rows_per_part=rows_per_part,
     )
     seen_max = F.col("_eddy_seen_max")
     if seen_before_us is not None:
@@ -136,7 +130,7 @@ def mark_late(
     size: str = "3 seconds",
     delay: str = DEFAULT_DELAY,
     bucket_width: str | None = None,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_part: int = ROWS_PER_PART,
     seen_before_us: int | None = None,
 ) -> DataFrame:
     """Add ``window_start``, ``window_end``, ``watermark`` and boolean ``late``.
@@ -152,7 +146,7 @@ def mark_late(
         order_time=order_time,
         delay=delay,
         bucket_width=bucket_width,
-        rows_per_bucket=rows_per_bucket,
+        rows_per_part=rows_per_part,
         seen_before_us=seen_before_us,
     )
     windowed = with_window(seen, event_time, size)

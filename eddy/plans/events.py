@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from eddy.functions.text import render_tuple
 from eddy.functions.time import diff_ms, epoch_ms, format_utc
 from eddy.operators import count_windows
-from eddy.operators.prefix import Running, running_aggregates, sized_time_bucket
+from eddy.operators.prefix import ROWS_PER_PART, Running, running_aggregates
 from eddy.operators.sessions import session_summary
 from eddy.operators.watermarks import mark_late, minus, running_max_time, with_watermark_seen, with_window
 from eddy.session import new_work_path
@@ -26,8 +26,6 @@ from eddy.sinks.text import read_lines, write_lines
 from eddy.tables import KEYED_EVENTS, read_table
 
 ARRIVAL = ("arrival_time", "event_id")
-# Rows per arrival-time bucket when splitting running aggregates (see operators.prefix).
-ROWS_PER_BUCKET = 1_000_000
 EVENT_WINDOW = "3 seconds"
 WATERMARK_DELAY = "10 seconds"
 
@@ -36,10 +34,6 @@ def _events(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, KEYED_EVENTS)
 
 
-def _arrival_bucket(events: DataFrame):
-    return sized_time_bucket(events, "arrival_time", rows_per_bucket=ROWS_PER_BUCKET)
-
-
 def _sum0(col: str) -> F.Column:
     return F.coalesce(F.sum(col), F.lit(0)).cast("long")
 
@@ -244,7 +238,7 @@ def session_window_summary(spark: SparkSession, base_dir: str, gap: str = "30 se
         ts="event_time",
         value="reading",
         gap=gap,
-        rows_per_bucket=ROWS_PER_BUCKET,
+        rows_per_part=ROWS_PER_PART,
     )
 
 
@@ -271,13 +265,13 @@ FROM s GROUP BY device_id, sid
 
 def running_reduce(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per device, the running sum of readings after every event in arrival order."""
-    readings = _events(spark, base_dir).where(F.col("reading").isNotNull())
+    readings = _events(spark, base_dir).where(F.col("reading").isNotNull()).select(*ARRIVAL, "device_id", "reading")
     summed = running_aggregates(
         readings,
         keys=["device_id"],
         order=list(ARRIVAL),
-        bucket=_arrival_bucket(readings),
         measures=[Running("total", "sum", "reading")],
+        rows_per_part=ROWS_PER_PART,
     )
     return summed.select("event_id", "arrival_time", "device_id", F.col("total").cast("long").alias("total"))
 
@@ -291,7 +285,8 @@ FROM keyed_events WHERE reading IS NOT NULL
 
 
 def _numbered(events: DataFrame, keys: list[str]) -> DataFrame:
-    return count_windows.number_records(events, keys=keys, order=list(ARRIVAL), bucket=_arrival_bucket(events))
+    events = events.select(*ARRIVAL, "device_id", "reading")
+    return count_windows.number_records(events, keys=keys, order=list(ARRIVAL), rows_per_part=ROWS_PER_PART)
 
 
 def count_window_tumbling(spark: SparkSession, base_dir: str, size: int = 5) -> DataFrame:
@@ -363,7 +358,7 @@ FROM r GROUP BY (rn - 1) // 5 HAVING count(*) = 5
 def bounded_watermark(spark: SparkSession, base_dir: str, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Each event's time and the bounded-lateness watermark in force when it arrives."""
     timed = _events(spark, base_dir).where(F.col("event_time").isNotNull())
-    seen = with_watermark_seen(timed, delay=delay, rows_per_bucket=ROWS_PER_BUCKET)
+    seen = with_watermark_seen(timed, delay=delay, rows_per_part=ROWS_PER_PART)
     return seen.select("event_id", "arrival_time", "event_time", "watermark")
 
 
@@ -380,7 +375,7 @@ def watermark_trace(
 ) -> DataFrame:
     """Audit table: each event's time, the running maximum and the watermark, both including it."""
     timed = _events(spark, base_dir).where(F.col("event_time").isNotNull())
-    traced = running_max_time(timed, inclusive=True, name="max_time", rows_per_bucket=ROWS_PER_BUCKET)
+    traced = running_max_time(timed, inclusive=True, name="max_time", rows_per_part=ROWS_PER_PART)
     trace = traced.select(
         "event_id",
         "arrival_time",
@@ -430,7 +425,7 @@ SELECT event_id, arrival_time, device_id, event_time, make_timestamptz(wm) AS wa
 
 
 def _marked(spark: SparkSession, base_dir: str, size: str = EVENT_WINDOW, delay: str = WATERMARK_DELAY):
-    return mark_late(_events(spark, base_dir), size=size, delay=delay, rows_per_bucket=ROWS_PER_BUCKET)
+    return mark_late(_events(spark, base_dir), size=size, delay=delay, rows_per_part=ROWS_PER_PART)
 
 
 def late_data_filter(
@@ -566,7 +561,7 @@ def job_event_time_report(
     text sink next to it (``<out>/lines``).
     """
     # The report's watermark starts at the epoch, not at the first record.
-    marked = mark_late(_events(spark, base_dir), size=size, delay=delay, rows_per_bucket=ROWS_PER_BUCKET, seen_before_us=0)
+    marked = mark_late(_events(spark, base_dir), size=size, delay=delay, rows_per_part=ROWS_PER_PART, seen_before_us=0)
     kept = marked.where(~F.col("late"))
     root = out or new_work_path(spark, "event-time-report")
     report = write_table(

@@ -61,7 +61,7 @@ def _single_partition_over_raw_rows(plan: str) -> bool:
 def test_batch_plan_shape(spark, data_root, monkeypatch, module, name):
     # Small buckets give the small table the many-bucket plan that large inputs get;
     # an input that fits one bucket is rightly handled by one task.
-    monkeypatch.setattr(events, "ROWS_PER_BUCKET", 50)
+    monkeypatch.setattr(events, "ROWS_PER_PART", 50)
     df = getattr(module, name)(spark, os.path.join(data_root, "sf0.001"))
     plan = _plan(df)
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
@@ -96,7 +96,7 @@ def _full_exchanges_over_scans(plan: str) -> int:
 
 
 def test_running_aggregate_shuffles_input_once(spark, data_root, monkeypatch):
-    monkeypatch.setattr(events, "ROWS_PER_BUCKET", 50)
+    monkeypatch.setattr(events, "ROWS_PER_PART", 50)
     df = events.running_reduce(spark, os.path.join(data_root, "sf0.001"))
     plan = _plan(df)
     assert _full_exchanges_over_scans(plan) == 1, plan

@@ -6,8 +6,9 @@ import datetime as dt
 
 from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from eddy.operators.prefix import Running, bucket_of, running_aggregates
+from eddy.operators.prefix import PART, Running, bucket_of, in_ordered_parts, running_aggregates
 from eddy.operators.watermarks import mark_late
 
 UTC = dt.timezone.utc
@@ -73,24 +74,18 @@ def test_late_rule_matches_sequential_model(spark, data, partitions, width_ms):
     assert got == want
 
 
-def test_bursts_are_split_into_bounded_ordered_buckets(spark):
-    from pyspark.sql import functions as F
-
-    from eddy.operators.prefix import sized_time_bucket
-
-    # An hour of evenly spread rows plus a one-second burst holding a third of all rows.
-    spread = spark.range(0, 20000).select((F.lit(1_772_409_600_000_000) + F.col("id") * 180_000).alias("us"))
-    burst = spark.range(0, 10000).select((F.lit(1_772_411_400_000_000) + F.col("id") * 100).alias("us"))
-    df = spread.unionByName(burst).select(F.timestamp_micros("us").alias("ts"))
-    out = df.select("ts", sized_time_bucket(df, "ts", rows_per_bucket=1000).alias("b"))
-    assert out.groupBy("b").count().agg(F.max("count")).first()[0] <= 2000
-    ordered = [r.b for r in out.orderBy("ts").collect()]
+def test_bursts_are_spread_over_parts_of_similar_size(spark):
+    """Twenty thousand rows over an hour, and ten thousand more at one single instant."""
+    spread = spark.range(0, 20000).select("id", (F.lit(1_772_409_600_000_000) + F.col("id") * 180_000).alias("us"))
+    burst = spark.range(20000, 30000).select("id", F.lit(1_772_411_400_000_000).alias("us"))
+    df = spread.unionByName(burst).select("id", F.timestamp_micros("us").alias("ts"))
+    parts = in_ordered_parts(df, ["ts", "id"], rows_per_part=1000)
+    sizes = [row["count"] for row in parts.groupBy(PART).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 2 * 30000 / 8
+    ordered = [row[PART] for row in parts.orderBy("ts", "id").collect()]
     assert ordered == sorted(ordered)
-    running = running_aggregates(
-        out.withColumn("one", F.lit(1)), keys=[], order=["ts"], bucket=F.col("b"),
-        measures=[Running("rn", "count")],
-    )
-    assert sorted(r.rn for r in running.collect()) == list(range(1, 30001))
+    running = running_aggregates(df, keys=[], order=["ts", "id"], measures=[Running("rn", "count")], rows_per_part=1000)
+    assert [row.rn for row in running.orderBy("ts", "id").collect()] == list(range(1, 30001))
 
 
 session_rows = st.lists(
@@ -110,7 +105,7 @@ def test_sessions_match_sequential_model(spark, data, partitions, width_ms):
     df = spark.createDataFrame(records, "k string, ts timestamp, v long").repartition(partitions)
     out = session_summary(df, keys=["k"], ts="ts", value="v", gap="30 seconds", bucket_width=f"{width_ms} milliseconds")
     got = sorted(
-        (r.k, int((r.session_start - EPOCH.replace(tzinfo=None)).total_seconds() * 1000), r.n, r.total)
+        (r.k, (r.session_start - EPOCH.replace(tzinfo=None)) // dt.timedelta(milliseconds=1), r.n, r.total)
         for r in out.collect()
     )
     want = []
@@ -133,24 +128,22 @@ count_rows = st.lists(
 
 
 @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
-@given(data=count_rows, partitions=st.integers(1, 4), per_bucket=st.sampled_from([3, 10**6]))
-def test_count_windows_match_sequential_model(spark, data, partitions, per_bucket):
+@given(data=count_rows, partitions=st.integers(1, 4), per_part=st.sampled_from([3, 10**6]))
+def test_count_windows_match_sequential_model(spark, data, partitions, per_part):
     from pyspark.sql import functions as F
 
     from eddy.operators import count_windows
-    from eddy.operators.prefix import sized_time_bucket
 
     records = [(i, k, EPOCH + dt.timedelta(milliseconds=i), v) for i, (k, v) in enumerate(data)]
     df = spark.createDataFrame(records, "seq long, k string, ts timestamp, v long").repartition(partitions)
-    bucket = sized_time_bucket(df, "ts", rows_per_bucket=per_bucket)
-    keyed = count_windows.number_records(df, keys=["k"], order=["seq"], bucket=bucket)
+    keyed = count_windows.number_records(df, keys=["k"], order=["seq"], rows_per_part=per_part)
     total = F.coalesce(F.sum("v"), F.lit(0)).alias("total")
     tumbling = {(r.k, r.window_no): r.total for r in count_windows.tumbling(keyed, keys=["k"], size=3, aggs=[total]).collect()}
     sliding = {
         (r.k, r.record_no): (r.total, r.n)
         for r in count_windows.sliding(keyed, keys=["k"], size=3, slide=2, aggs=[total]).collect()
     }
-    overall = count_windows.number_records(df, keys=[], order=["seq"], bucket=bucket)
+    overall = count_windows.number_records(df, keys=[], order=["seq"], rows_per_part=per_part)
     global_ = {r.window_no: r.total for r in count_windows.tumbling(overall, keys=[], size=3, aggs=[total]).collect()}
 
     per_key = {}

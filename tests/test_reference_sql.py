@@ -52,8 +52,8 @@ PREFIX_QUERIES = [
 
 @pytest.mark.parametrize("name", PREFIX_QUERIES)
 def test_small_buckets_give_the_same_result(spark, data_root, monkeypatch, name):
-    """With about 150 rows per time bucket every key spans many buckets."""
-    monkeypatch.setattr(events, "ROWS_PER_BUCKET", 150)
+    """With more than 150 rows the input is cut into parts, and keys span several."""
+    monkeypatch.setattr(events, "ROWS_PER_PART", 150)
     base_dir = os.path.join(data_root, "sf0.01")
     got = spark_rows(getattr(events, name)(spark, base_dir))
     assert got == duck_rows(getattr(events, name.upper() + "_SQL"), base_dir)
@@ -61,5 +61,5 @@ def test_small_buckets_give_the_same_result(spark, data_root, monkeypatch, name)
 
 def test_lag_history_with_small_buckets(spark, data_root):
     base_dir = os.path.join(data_root, "sf0.01")
-    got = spark_rows(topics.topic_lag_history(spark, base_dir, rows_per_bucket=40))
+    got = spark_rows(topics.topic_lag_history(spark, base_dir, rows_per_part=40))
     assert got == duck_rows(topics.TOPIC_LAG_HISTORY_SQL, base_dir)

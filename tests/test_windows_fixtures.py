@@ -132,12 +132,9 @@ def test_bucket_is_epoch_aligned(spark):
 
 
 def test_running_count_with_null_order_times(spark):
-    from eddy.operators.prefix import sized_time_bucket
-
     rows = [(i, _ts(i * 1000) if i % 4 else None) for i in range(1, 41)]
     df = spark.createDataFrame(rows, "seq long, ts timestamp")
-    bucket = sized_time_bucket(df, "ts", rows_per_bucket=3)
-    out = running_aggregates(df, keys=[], order=["ts", "seq"], bucket=bucket, measures=[Running("rn", "count")])
+    out = running_aggregates(df, keys=[], order=["ts", "seq"], measures=[Running("rn", "count")], rows_per_part=3)
     got = [r.seq for r in out.orderBy("rn").collect()]
     nulls = [i for i in range(1, 41) if i % 4 == 0]
     assert got == nulls + [i for i in range(1, 41) if i % 4]
