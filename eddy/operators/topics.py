@@ -62,15 +62,19 @@ def partition_bounds(records: DataFrame) -> DataFrame:
     )
 
 
-def start_positions(records: DataFrame, offsets: DataFrame, group: str, topic: str) -> DataFrame:
-    """Start offset per partition of ``topic`` for consumer ``group``.
+def _of_topics(topics: str | list[str] | tuple[str, ...]) -> Column:
+    return F.col("topic").isin([topics] if isinstance(topics, str) else list(topics))
+
+
+def start_positions(records: DataFrame, offsets: DataFrame, group: str, topic: str | list[str] | tuple[str, ...]) -> DataFrame:
+    """Start offset per partition of ``topic``, one or several, for consumer ``group``.
 
     The saved offset is used when it lies within ``[least offset, log end]``;
     otherwise (missing or out of range) the partition starts at its log end,
     the position a consumer reset to ``latest`` takes.
     """
-    bounds = partition_bounds(records.where(F.col("topic") == topic))
-    saved = latest_commits(offsets.where((F.col("group_id") == group) & (F.col("topic") == topic)))
+    bounds = partition_bounds(records.where(_of_topics(topic)))
+    saved = latest_commits(offsets.where((F.col("group_id") == group) & _of_topics(topic)))
     joined = bounds.join(saved.drop("group_id"), ["topic", "partition"], "left")
     in_range = (F.col("committed") >= F.col("start_offset")) & (F.col("committed") <= F.col("end_offset"))
     return joined.select(
@@ -84,14 +88,14 @@ def start_positions(records: DataFrame, offsets: DataFrame, group: str, topic: s
 
 def start_positions_by_mode(
     records: DataFrame,
-    topic: str,
+    topic: str | list[str] | tuple[str, ...],
     mode: str,
     *,
     offsets: DataFrame | None = None,
     group: str | None = None,
     timestamp_ms: int | None = None,
 ) -> DataFrame:
-    """Start offset per partition of ``topic`` for a consumer start mode.
+    """Start offset per partition of ``topic``, one or several, for a consumer start mode.
 
     * ``earliest``: the least offset of each partition;
     * ``latest``: the log end, so only later records would be read;
@@ -99,7 +103,7 @@ def start_positions_by_mode(
       ``timestamp_ms`` (a start offset, not a filter on time), else the log end;
     * ``group``: the group's saved offset when in range, else the log end.
     """
-    rows = records.where(F.col("topic") == topic)
+    rows = records.where(_of_topics(topic))
     bounds = partition_bounds(rows)
     if mode == "earliest":
         return bounds.select("topic", "partition", F.col("start_offset"))
@@ -118,6 +122,29 @@ def start_positions_by_mode(
     raise ValueError(f"unknown start mode {mode!r}")
 
 
+def compacted(records: DataFrame) -> DataFrame:
+    """The latest record of each key in each partition, and every record without a key.
+
+    Among the records of a topic and partition with equal key bytes the one with the greatest
+    offset stays; if its value is null, the key was deleted and nothing stays. Copies count
+    once. ``superseded`` is how many records of the key have a smaller offset. Records that were
+    compacted before may be compacted again, alone or with those they came from: the same
+    stay, and a count that a record brings along is kept if it is the greater one.
+    """
+    before = F.col("superseded") if "superseded" in records.columns else F.lit(0).cast("long")
+    rows = records.select(*RECORD_COLUMNS, before.alias("before"))
+    # Keys meet without their values, reduced within the tasks, so a frequent key is one row per task.
+    offsets = rows.where("key is not null").groupBy("topic", "partition", "key", "offset").agg(F.max("before").alias("before"))
+    latest = offsets.groupBy("topic", "partition", "key").agg(
+        F.max("offset").alias("offset"), (F.count(F.lit(1)) - 1).alias("earlier"), F.max_by("before", "offset").alias("before")
+    )
+    latest = latest.select(*RECORD_ID, F.greatest("earlier", "before").alias("superseded"))
+    joined = rows.drop("before").join(latest, RECORD_ID, "left")
+    stays = F.col("key").isNull() | (F.col("superseded").isNotNull() & F.col("value").isNotNull())
+    kept = joined.where(stays).withColumn("superseded", F.coalesce("superseded", F.lit(0).cast("long")))
+    return distinct_records(kept, [*RECORD_COLUMNS, "superseded"]).select(*RECORD_COLUMNS, "superseded")
+
+
 def read_from_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
     """Distinct records at or after each partition's start offset, with ``start_offset``.
 
@@ -154,19 +181,33 @@ def with_window_start(df: DataFrame, ts: str, size: str) -> DataFrame:
     return df.withColumn("window_start", F.window(ts, size).start)
 
 
-def json_object_k(value: Column | str) -> Column:
-    """The 32-bit integer member ``k`` of a JSON object held in bytes, else null.
+def json_object_k(value: Column | str, bits: int = 32) -> Column:
+    """The integer member ``k``, of up to ``bits`` bits, of a JSON object held in bytes, else null.
 
     The value must be valid UTF-8 whose text, after surrounding white space, is
     one JSON object with a single member named ``k`` (exact case) holding an
-    integer literal in the 32-bit range. Quoted numbers, null, fractions,
-    exponents, duplicate members and malformed or truncated text give null.
+    integer literal in that range. Quoted numbers, null, fractions, exponents,
+    a second ``k`` and malformed or truncated text give null; other members may repeat.
     """
     first, ok = _single_object(value)
     k_type = F.schema_of_variant(F.try_variant_get(first, "$.k", "variant"))
-    k_value = F.try_variant_get(first, "$.k", "bigint")
-    good = ok & (k_type == F.lit("BIGINT")) & k_value.between(-(2**31), 2**31 - 1)
-    return F.when(F.coalesce(good, F.lit(False)), k_value)
+    k_value = F.when(ok & (k_type == F.lit("BIGINT")), F.try_variant_get(first, "$.k", "bigint"))
+    k_value = F.when(first.isNotNull(), k_value).otherwise(_k_among_repeated(_json_text(value)))
+    return F.when(k_value.between(-(2 ** (bits - 1)), 2 ** (bits - 1) - 1), k_value)
+
+
+def _k_among_repeated(text: Column) -> Column:
+    """The integer member ``k`` of an object in which names may repeat, which the variant parser refuses.
+
+    Read once within brackets and once within braces: text after the object can fit one of them, not both.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+    listed = F.concat(F.lit("["), text, F.lit("]"))
+    members = F.from_json(listed, "array<map<string, string>>", strict)
+    inside = F.from_json(F.concat(F.lit('{"o":'), text, F.lit("}")), "o map<string, string>", strict)["o"]
+    names = F.filter(F.map_keys(F.get(members, F.lit(0))), lambda name: name == "k")
+    single = (F.size(members) == 1) & inside.isNotNull() & (F.size(names) == 1)
+    return F.when(single, F.get(F.from_json(listed, "array<struct<k: bigint>>", strict), F.lit(0))["k"])
 
 
 def _json_text(value: Column | str) -> Column:

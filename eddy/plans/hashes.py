@@ -67,7 +67,7 @@ def hash_upsert(
     The result is written with overwrite semantics, so replaying the same lines
     gives the same table.
     """
-    last = last_line_values(_lines(spark, base_dir), "line").select(
+    last = last_line_values(_lines(spark, base_dir), drop_line_break_cr("line")).select(
         F.lit(hash_name).alias("hash"),
         F.col("field_key").alias("field"),
         F.col("field_value").alias("value"),
@@ -77,10 +77,10 @@ def hash_upsert(
     return write_table(last, out or new_work_path(spark, "hash-upsert"), mode="overwrite")
 
 
-HASH_UPSERT_SQL = """
+HASH_UPSERT_SQL = r"""
 WITH p AS (
-  SELECT file_name, line_no, string_split(regexp_replace(line, ',+$', ''), ',') AS parts
-  FROM hash_lines WHERE line <> '' AND regexp_replace(line, ',+$', '') <> '')
+  SELECT file_name, line_no, string_split(regexp_replace(line, ',*\r?$', ''), ',') AS parts
+  FROM hash_lines WHERE regexp_replace(line, ',*\r?$', '') <> '')
 SELECT 'display_names' AS hash, parts[1] AS field,
        arg_max(parts[2], (file_name, line_no)) AS value,
        arg_max(file_name, (file_name, line_no)) AS file_name,

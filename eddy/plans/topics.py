@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.operators import topics as T
-from eddy.operators.prefix import ROWS_PER_BUCKET, Running, running_aggregates, sized_time_bucket
+from eddy.operators.as_of import join_newest_before
+from eddy.operators.offsets import offset_runs
+from eddy.operators.prefix import ROWS_PER_PART, Running, running_aggregates
 from eddy.operators.running import running_totals_from_counts
 from eddy.session import new_work_path
 from eddy.sinks.tables import write_table
@@ -189,12 +191,12 @@ LEFT JOIN c ON c.group_id = g.group_id AND c.topic = g.topic AND c."partition" =
 """
 
 
-def topic_lag_history(spark: SparkSession, base_dir: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def topic_lag_history(spark: SparkSession, base_dir: str, rows_per_part: int = ROWS_PER_PART) -> DataFrame:
     """Per consumer commit: the partition's log end when it was made, and the lag then.
 
     An as-of join written as one ordered pass: records and commits of a
     partition are merged in time order (records first on equal times), and a
-    running maximum of record offsets, split into time buckets so that a hot
+    running maximum of record offsets, split into parts so that a hot
     partition spreads over many tasks, gives each commit the log end it saw:
     one more than the greatest offset of a record timestamped at or before it.
     """
@@ -220,9 +222,9 @@ def topic_lag_history(spark: SparkSession, base_dir: str, rows_per_bucket: int =
     seen = running_aggregates(
         merged,
         keys=["topic", "partition"],
-        order=["ts", "kind"],
-        bucket=sized_time_bucket(merged, "ts", rows_per_bucket=rows_per_bucket),
+        order=["ts", "kind", "record_offset", "group_id"],
         measures=[Running("_eddy_seen", "max", "record_offset")],
+        rows_per_part=rows_per_part,
     )
     log_end = F.col("_eddy_seen") + 1
     return seen.where(F.col("kind") == 1).select(
@@ -303,6 +305,60 @@ def job_topic_word_count(spark: SparkSession, base_dir: str, out: str | None = N
     return table
 
 
+def job_topic_metric_join(
+    spark: SparkSession, base_dir: str, within: str = "10 minutes", rows_per_part: int = ROWS_PER_PART
+) -> DataFrame:
+    """With each keyed wordfeed record, the newest ``k`` that its key sent on metrics.json in the time before.
+
+    Keys are compared as bytes. Records whose value has no integer member ``k`` of 64 bits
+    are no partners. Of metrics at one instant that of the greater partition, then offset, counts.
+    """
+    records = _records(spark, base_dir).where("key is not null")
+    words = T.subscribe(records, [WORDFEED], ["key", "timestamp"]).select("partition", "offset", "key", "timestamp")
+    metrics = T.subscribe(records.withColumn("k", T.json_object_k("value", 64)), [JSON_TOPIC], ["key", "timestamp", "k"])
+    metrics = metrics.where("k is not null").select("key", "timestamp", "partition", "offset", "k")
+    joined = join_newest_before(
+        words, metrics, keys=["key"], time="timestamp", rank=["partition", "offset"], within=within, rows_per_part=rows_per_part
+    )
+    return joined.select(
+        *words.columns,
+        F.col("match.k").alias("k"),
+        F.col("match.partition").alias("metric_partition"),
+        F.col("match.offset").alias("metric_offset"),
+        F.col("match.timestamp").alias("metric_time"),
+    )
+
+
+def topic_archive_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each partition's unbroken runs of offsets and the gaps before them, to find lost records."""
+    return offset_runs(_records(spark, base_dir))
+
+
+TOPIC_ARCHIVE_COVERAGE_SQL = """
+WITH o AS (SELECT topic, "partition", "offset" AS o, count(*) AS n FROM topic_records GROUP BY ALL),
+r AS (SELECT *, o - row_number() OVER (PARTITION BY topic, "partition" ORDER BY o) AS run FROM o),
+g AS (SELECT topic, "partition", min(o) AS first_offset, max(o) AS last_offset, sum(n)::BIGINT AS archive_rows
+      FROM r GROUP BY topic, "partition", run)
+SELECT *, coalesce(first_offset - lag(last_offset) OVER (PARTITION BY topic, "partition" ORDER BY first_offset) - 1, 0) AS missing_before
+FROM g
+"""
+
+
+def job_topic_compaction(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Write an archive with only the latest record of each key, deleted keys left out; return what was written."""
+    return write_table(T.compacted(_records(spark, base_dir)), out or new_work_path(spark, "compacted-topics"))
+
+
+JOB_TOPIC_COMPACTION_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_records),
+k AS (SELECT *, row_number() OVER (PARTITION BY topic, "partition", key ORDER BY "offset") - 1 AS earlier,
+             lead("offset") OVER (PARTITION BY topic, "partition", key ORDER BY "offset") AS later FROM r)
+SELECT key, value, topic, "partition", "offset", "timestamp", timestampType,
+       CASE WHEN key IS NULL THEN 0 ELSE earlier END AS superseded
+FROM k WHERE key IS NULL OR (later IS NULL AND value IS NOT NULL)
+"""
+
+
 def topic_sink(spark: SparkSession, base_dir: str, topic: str = "write", out: str | None = None) -> DataFrame:
     """Publish wordfeed values unchanged to ``topic`` as value-only records; return what was written."""
     values = T.subscribe(_records(spark, base_dir), [WORDFEED], ["value"]).where(F.col("value").isNotNull())

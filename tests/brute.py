@@ -59,8 +59,8 @@ def wordfeed_tokens(base_dir: str) -> list[tuple]:
     return out
 
 
-def json_k(value) -> int | None:
-    """The k member under the well-formed 32-bit integer rule, else None."""
+def json_k(value, bits: int = 32) -> int | None:
+    """The one member k of a JSON object, if it is an integer of up to ``bits`` bits, else None."""
     if value is None:
         return None
     try:
@@ -79,16 +79,12 @@ def json_k(value) -> int | None:
         return None
     if not isinstance(obj, dict):
         return None
-    for pairs in pairs_seen:
-        names = [k for k, _ in pairs]
-        if len(names) != len(set(names)):
-            return None
     top = pairs_seen[-1]
     ks = [v for k, v in top if k == "k"]
     if len(ks) != 1:
         return None
     k = ks[0]
-    if isinstance(k, bool) or not isinstance(k, int) or not (-(2**31) <= k < 2**31):
+    if isinstance(k, bool) or not isinstance(k, int) or not (-(2 ** (bits - 1)) <= k < 2 ** (bits - 1)):
         return None
     return k
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
 import math
 import os
 
@@ -230,3 +231,20 @@ def test_word_blocks_and_window_counts(spark, base_dir):
             per_window[(w, start)] += 1
     want = [(w, ("ts", s), ("ts", s + 2_000_000), n, f"({w},{n})") for (w, s), n in per_window.items()]
     assert spark_rows(text.word_window_counts(lines, "2 seconds")) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("rows_per_part", [300, 1_000_000])
+def test_job_topic_metric_join(spark, base_dir, rows_per_part):
+    metrics = {}
+    for r in B.distinct_records(base_dir, "metrics.json"):
+        k = B.json_k(r["value"], 64)
+        if r["key"] is not None and k is not None:
+            metrics.setdefault(bytes(r["key"]), []).append((r["timestamp"], r["partition"], r["offset"], k))
+    want = []
+    for r in B.distinct_records(base_dir, "wordfeed"):
+        if r["key"] is None:
+            continue
+        near = [m for m in metrics.get(bytes(r["key"]), []) if dt.timedelta() <= r["timestamp"] - m[0] <= dt.timedelta(minutes=10)]
+        time, partition, offset, k = max(near, default=(None,) * 4)
+        want.append((r["partition"], r["offset"], bytes(r["key"]), norm(r["timestamp"]), k, partition, offset, norm(time)))
+    assert spark_rows(topics.job_topic_metric_join(spark, base_dir, rows_per_part=rows_per_part)) == sorted(want, key=repr)
