@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from tokenizers import Tokenizer
 
@@ -25,17 +26,16 @@ def vocabulary_path(folder: str | None = None) -> str:
 class BytePairEncoder(ChunkEncoder):
     """The tokenizer splits a text before every space that follows other text.
 
-    A space after white space may belong to a longer run, so such texts go to
-    the tokenizer whole. Strings of special tokens count as ordinary text.
+    A space after white space may belong to a longer run, and the strings of special
+    tokens have ids of their own, so texts with either go to the tokenizer whole.
     """
 
-    unsafe = r"[\pZ\pC] "
-
     def __init__(self, path: str, capacity: int = 600_000):
         super().__init__(capacity)
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.unsafe = "|".join([r"[\pZ\pC] ", *special])
         self.model, self.split = self.tokenizer.model, self.tokenizer.pre_tokenizer.pre_tokenize_str
 
     def _clear(self) -> None:

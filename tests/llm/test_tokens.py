@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from eddy.llm import byte_pairs, packing, pieces, token_files
 
@@ -22,7 +23,7 @@ def docs(spark):
 
 
 def library_ids(text):
-    own = byte_pairs.encoder(byte_pairs.vocabulary_path()).tokenizer
+    own = Tokenizer.from_file(byte_pairs.vocabulary_path())
     return np.array([*own.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
 
 
