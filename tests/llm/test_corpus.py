@@ -99,6 +99,23 @@ def test_top_inner_products_equal_brute_force(spark):
         assert own == [(rank, i, int(scores[i])) for rank, i in enumerate(best, 1)]
 
 
+def test_surroundings_are_sorted_in_bounded_parts():
+    grams = np.repeat([3, 5, 6, 9, 12], [4, 1, 30, 2, 3])
+    assert list(repeated_text.together(grams, 6)) == [(0, 5), (5, 35), (35, 40)]
+    assert list(repeated_text.together(grams[:0], 6)) == []
+
+
+def test_a_repeated_row_stays_once_and_whole(spark, sf0001):
+    # Made-up text, long enough to count as a repeated passage.
+    text, other = (" ".join(f"{word}{i}" for i in range(150)) for word in ("one", "two"))
+    row = spark.read.parquet(f"{sf0001}/documents.parquet").limit(1)
+    rows = [(1, text), (1, text), (7, text + " more"), (None, other), (None, other)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").crossJoin(row.drop("doc_id", "text")).select(row.columns)
+    for stage in (corpus_pipeline.drop_near_copies, corpus_pipeline.cut_repeated_passages):
+        docs = corpus_pipeline.stored(stage(spark, docs, sf0001), "stage")
+    assert sorted((row.doc_id or 0, row.text) for row in docs.collect()) == [(0, other), (1, text)]
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_stages_keep_the_columns(spark, sf0001, empty):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").limit(0 if empty else 100)
