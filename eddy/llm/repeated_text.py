@@ -141,8 +141,11 @@ def repeated_starts(grams: np.ndarray, lefts: list[bytes], rights: list[bytes],
     return [(int(a >> 20), int(a & 0xFFFFF), int(b & 0xFFFFF)) for a, b in zip(back[heads], last, strict=True)]
 
 
-def _repeats(length: int, rows_at_once: int = 2_000):
-    """Find repeated passages among rows that come in order of their gram."""
+def _repeats(length: int, rows_at_once: int = CROWD):
+    """Find repeated passages among rows that come in order of their gram.
+
+    Grams are solved together up to ``rows_at_once`` rows; a gram with more stands alone.
+    """
 
     def solve(table: pa.Table) -> pa.RecordBatch:
         grams = np.asarray(table.column("gram"))
@@ -157,16 +160,26 @@ def _repeats(length: int, rows_at_once: int = 2_000):
             table = pa.Table.from_batches([batch])
             held = table if held is None else pa.concat_tables([held, table])
             grams = np.asarray(held.column("gram"))
-            cut = int(np.searchsorted(grams, grams[-1])) if len(grams) else 0
-            if cut >= rows_at_once:  # the last gram may go on in the next batch
-                yield solve(held.slice(0, cut))
-                held = held.slice(cut)
-        if held is not None and len(held):
-            yield solve(held)
+            cut = int(np.searchsorted(grams, grams[-1])) if len(grams) else 0  # the last gram may go on in the next batch
+            yield from (solve(held.slice(start, stop - start)) for start, stop in together(grams[:cut], rows_at_once))
+            held = held.slice(cut)
+        if held is not None:
+            yield from (solve(held.slice(start, stop - start)) for start, stop in together(np.asarray(held.column("gram")), rows_at_once))
 
     return found
 
 
+def together(grams: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Cut sorted grams into parts of up to ``most`` rows that keep equal grams together; a larger group stands alone."""
+    borders = np.append(np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]])[: len(grams)]), len(grams))
+    start = 0
+    while start < len(grams):
+        after = int(np.searchsorted(borders, start, side="right"))
+        stop = int(borders[max(after, np.searchsorted(borders, start + most, side="right") - 1)])
+        yield start, stop
+        start = stop
+
+
 def start_blocks(rows: DataFrame, width: int, length: int) -> DataFrame:
     """Split surroundings into blocks of ``width`` passage starts, counted back from the anchor.
 
