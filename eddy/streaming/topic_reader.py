@@ -58,7 +58,7 @@ def read_topics(
     0. The trigger is by default a micro-batch, and with it a checkpoint, every 5 seconds.
     """
     start = kept_positions(positions, f"{out}/positions")
-    wanted = records.where(F.col("topic").isin(list(topics))).join(F.broadcast(start), PARTITION, "left")  # a row per partition
+    wanted = records.where(F.col("topic").isin(list(topics))).join(start, PARTITION, "left")
     wanted = wanted.withColumn("start_offset", F.coalesce("start_offset", F.lit(0).cast("long"))).where("offset >= start_offset")
     write = lambda rows, batch_id: write_batch(rows.select(*RECORD_COLUMNS, "start_offset"), f"{out}/records", batch_id)
     return run(wanted, each_record_once(write, f"{out}/seen"), checkpoint, trigger=trigger or LIVE_TRIGGER)
