@@ -29,6 +29,8 @@ from eddy.llm.documents import string_buffers, text_parts
 ORDER = 5
 MARK = 0xFF
 UNSEEN = float(-np.log10(256))
+#: Bytes of text whose grams a task counts at a time.
+PART_BYTES = 1 << 20
 #: Predictions that scoring tasks hold themselves.
 FREQUENT_GRAMS = 1 << 20
 
@@ -100,7 +102,7 @@ class GramTable:
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Distinct grams of each few megabytes of text, with their counts."""
     for batch in batches:
-        for part in text_parts(batch.column("text"), 1 << 24):
+        for part in text_parts(batch.column("text"), PART_BYTES):
             data, at, _ = marked_bytes(part)
             found = np.sort(grams(data, at))
             first = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]]))

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -26,6 +27,8 @@ from eddy.llm.documents import read_documents, text_parts
 
 #: The model file within the folder that ``TOKENIZER_DIR`` names.
 MODEL = "piece_bpe_32k.model"
+#: Bytes of text that are encoded and decoded at a time.
+PART_BYTES = 1 << 23
 #: How pieces write the space.
 SPACE = "▁"
 CHUNK = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
@@ -59,7 +62,7 @@ class PieceEncoder(ChunkEncoder):
         self.surfaces = ["" if model.is_control(i) else text.replace(SPACE, " ") for i, text in enumerate(self.texts)]
         plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
         self.scores = {self.texts[i]: model.get_score(i) for i in plain}
-        self.agree: dict[tuple[int, int], bool] = {}
+        self.agree: dict[tuple[int, int], bool] = {}  # of up to ``capacity`` pairs
         self.matcher = ahocorasick.Automaton()
         reached = {self.texts[i]: i for i in plain if self.merge(self.texts[i]) == [self.texts[i]]}
         for text, i in reached.items():
@@ -83,6 +86,8 @@ class PieceEncoder(ChunkEncoder):
         """Whether two pieces, merged anew from their characters, come out as these two."""
         known = self.agree.get((left, right))
         if known is None:
+            if len(self.agree) >= self.capacity:
+                self.agree.clear()
             a, b = self.texts[left], self.texts[right]
             known = self.agree[left, right] = self.merge(a + b) == [a, b]
         return known
@@ -152,6 +157,20 @@ class PieceEncoder(ChunkEncoder):
             parts = list(self._with_bytes(ids))
         return "".join(parts)[1:] if ids and self.texts[ids[0]][:1] == SPACE else "".join(parts)
 
+    def decode_lists(self, lists: pa.ListArray) -> pa.Array:
+        """Texts of lists of ids, none of them null or empty.
+
+        Bytes below 128 are characters of their own; only lists with others are decoded one by one.
+        """
+        ids, ends = np.asarray(lists.flatten()), np.asarray(lists.offsets, np.int64)
+        surfaces = [chr(self.values[i]) if self.values.get(i, 128) < 128 else text for i, text in enumerate(self.surfaces)]
+        joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, pa.array(surfaces).take(pa.array(ids))), "")
+        spaced = np.array([text[:1] == SPACE for text in self.texts])[ids[ends[:-1]]]
+        texts = pc.if_else(pa.array(spaced), pc.utf8_slice_codeunits(joined, 1), joined)
+        with_bytes = np.add.reduceat(np.isin(ids, [i for i, value in self.values.items() if value > 127]), ends[:-1], dtype=np.int64) > 0
+        singly = [self.decode(lists[int(row)].as_py()) for row in np.flatnonzero(with_bytes)]
+        return pc.replace_with_mask(texts, pa.array(with_bytes), pa.array(singly, pa.string()))
+
     def _with_bytes(self, ids: list[int]) -> Iterator[str]:
         held = bytearray()
         for i in ids:
@@ -198,13 +217,28 @@ def decode(ids: Column | str, path: str | None = None) -> Column:
     return decoded(ids)
 
 
+def encode_and_decode(text: Column | str, path: str | None = None) -> Column:
+    """``ids`` of a text column, as ``encode`` gives them, and the ``text`` they decode to."""
+    path = path or model_path()
+
+    @F.arrow_udf("struct<ids: array<int>, text: string>")
+    def coded(texts: pa.Array) -> pa.Array:
+        own, parts = encoder(path), []
+        for part in text_parts(texts.fill_null(""), PART_BYTES) if len(texts) else [texts.cast(pa.string())]:
+            ids, counts = own.encode(part, own.end_id)
+            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(ids))
+            parts.append(pa.StructArray.from_arrays([lists, own.decode_lists(lists)], ["ids", "text"]))
+        return pa.concat_arrays(parts)
+
+    return coded(text)
+
+
 def piece_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encode and decode every document: the number of ids, and digests of the ids and of the decoded text."""
-    encoded = read_documents(spark, base_dir).select("doc_id", encode("text").alias("ids"))
-    both = encoded.select("doc_id", "ids", decode("ids").alias("decoded"))
+    both = read_documents(spark, base_dir).select("doc_id", encode_and_decode("text").alias("coded"))
     return both.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("coded.text", 256).alias("decoded_sha256"),
     )

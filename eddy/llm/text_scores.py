@@ -22,6 +22,8 @@ from eddy.llm.documents import fold, read_documents, string_buffers, text_parts
 from eddy.llm.repetition import word_hashes, word_spans
 from eddy.session import new_work_path
 
+#: Bytes of text that a task works on at a time.
+PART_BYTES = 1 << 20
 HELD_OUT_FOLDS = 5
 FREQUENT_WORDS = 1 << 17
 #: Stands for the end of a text among word hashes.
@@ -39,7 +41,7 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in text_parts(batch.column("text")):
+        for part in text_parts(batch.column("text"), PART_BYTES):
             words, counts = np.unique(hashed_words(part)[0], return_counts=True)
             words, counts = np.append(words, END), np.append(counts, len(part))
             yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(counts)], ["word", "n"])
@@ -51,7 +53,7 @@ def _score(held: Broadcast[partial_matching.GramTable], frequent: np.ndarray, lo
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             start = 0
-            for part in text_parts(batch.column("text"), 1 << 21):
+            for part in text_parts(batch.column("text"), PART_BYTES):
                 size = len(part)
                 words, owner = hashed_words(part)
                 words, owner = np.append(words, np.full(size, END)), np.append(owner, np.arange(size))
