@@ -45,17 +45,23 @@ def split_fields(text: Column | str, pattern: str = COMMA) -> Column:
     )
 
 
-def comma_tokens(text: Column | str) -> Column:
-    """Comma-separated tokens; empty and space-padded tokens are kept."""
-    return split_fields(text, COMMA)
+def _non_empty(parts: Column) -> Column:
+    return F.filter(parts, lambda part: part != "")
 
 
-def words(text: Column | str) -> Column:
+def comma_tokens(text: Column | str, *, drop_empty: bool = False) -> Column:
+    """Comma-separated tokens; space-padded ones are kept, and empty ones unless ``drop_empty``."""
+    tokens = split_fields(text, COMMA)
+    return _non_empty(tokens) if drop_empty else tokens
+
+
+def words(text: Column | str, *, drop_empty: bool = False) -> Column:
     """Words between runs of non-word characters, case kept.
 
-    A leading run gives an empty first word; a trailing run gives none.
+    A leading run gives an empty first word, unless ``drop_empty``; a trailing run gives none.
     """
-    return split_fields(text, NON_WORD_RUN)
+    found = split_fields(text, NON_WORD_RUN)
+    return _non_empty(found) if drop_empty else found
 
 
 def drop_line_break_cr(text: Column | str) -> Column:

@@ -15,6 +15,7 @@ from eddy.functions.text import comma_tokens, decode_utf8
 
 RECORD_ID = ["topic", "partition", "offset"]
 RECORD_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
 
 def distinct_records(records: DataFrame, columns: list[str] | tuple[str, ...] = tuple(RECORD_COLUMNS)) -> DataFrame:
@@ -161,13 +162,14 @@ def decode_text(records: DataFrame) -> DataFrame:
     return records.withColumn("key_text", decode_utf8("key")).withColumn("value_text", decode_utf8("value"))
 
 
-def explode_tokens(records: DataFrame, value: Column | str = "value") -> DataFrame:
+def explode_tokens(records: DataFrame, value: Column | str = "value", *, drop_empty: bool = False) -> DataFrame:
     """One row per comma-separated token of each decoded value: ``pos``, ``token``, ``n = 1``.
 
-    Null values give no tokens.
+    Null values give no tokens. With ``drop_empty`` empty tokens give no rows either, and
+    ``pos`` counts the others.
     """
-    text = decode_utf8(value)
-    return records.select("*", F.posexplode(comma_tokens(text)).alias("pos", "token")).withColumn(
+    tokens = comma_tokens(decode_utf8(value), drop_empty=drop_empty)
+    return records.select("*", F.posexplode(tokens).alias("pos", "token")).withColumn(
         "n", F.lit(1).cast("long")
     )
 
@@ -196,18 +198,33 @@ def json_object_k(value: Column | str, bits: int = 32) -> Column:
     return F.when(k_value.between(-(2 ** (bits - 1)), 2 ** (bits - 1) - 1), k_value)
 
 
+def json_object_string(value: Column | str, name: str) -> Column:
+    """The text of member ``name`` of a JSON object held in bytes, else null.
+
+    Null unless the object has a single top-level member of that name (exact case) and it is
+    a string. Other members may repeat.
+    """
+    first, _ = _single_object(value)
+    member = F.try_variant_get(first, f"$.{name}", "variant")
+    listed = F.concat(F.lit("["), _json_text(value), F.lit("]"))
+    names = F.map_keys(F.get(F.from_json(listed, "array<map<string, string>>", STRICT_JSON), F.lit(0)))
+    typed = F.get(F.from_json(listed, f"array<struct<`{name}`: variant>>", STRICT_JSON), F.lit(0))[name]
+    repeated = F.when(F.size(F.filter(names, lambda n: n == name)) == 1, typed)
+    found = F.when(first.isNotNull(), member).otherwise(repeated)
+    return F.when(F.schema_of_variant(found) == "STRING", F.try_variant_get(found, "$", "string"))
+
+
 def _k_among_repeated(text: Column) -> Column:
     """The integer member ``k`` of an object in which names may repeat, which the variant parser refuses.
 
     Read once within brackets and once within braces: text after the object can fit one of them, not both.
     """
-    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
     listed = F.concat(F.lit("["), text, F.lit("]"))
-    members = F.from_json(listed, "array<map<string, string>>", strict)
-    inside = F.from_json(F.concat(F.lit('{"o":'), text, F.lit("}")), "o map<string, string>", strict)["o"]
+    members = F.from_json(listed, "array<map<string, string>>", STRICT_JSON)
+    inside = F.from_json(F.concat(F.lit('{"o":'), text, F.lit("}")), "o map<string, string>", STRICT_JSON)["o"]
     names = F.filter(F.map_keys(F.get(members, F.lit(0))), lambda name: name == "k")
     single = (F.size(members) == 1) & inside.isNotNull() & (F.size(names) == 1)
-    return F.when(single, F.get(F.from_json(listed, "array<struct<k: bigint>>", strict), F.lit(0))["k"])
+    return F.when(single, F.get(F.from_json(listed, "array<struct<k: bigint>>", STRICT_JSON), F.lit(0))["k"])
 
 
 def _json_text(value: Column | str) -> Column:

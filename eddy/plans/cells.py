@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eddy.functions.text import comma_tokens
 from eddy.functions.time import epoch_ms
 from eddy.operators import keyed_tables as K
 from eddy.session import configure, new_work_path
@@ -105,6 +106,52 @@ SELECT string_agg(value, ',' ORDER BY qualifier COLLATE "binary") AS line FROM c
 """
 
 
+def profiles(cells: DataFrame, family: str = INFO) -> DataFrame:
+    """One typed row per row key from the current cells of ``family``.
+
+    Qualifiers are matched exactly and a missing cell gives null. ``age`` is null unless it is
+    one to three digits; ``tags`` are the non-empty pieces between commas. ``updated_ms`` is the
+    newest version of any cell of the row. All columns come out of one aggregation, so a row's
+    cells are shuffled once and shrink to one partial row per task before that.
+    """
+
+    def current(qualifier: str) -> Column:
+        return F.max_by("value", F.when(F.col("qualifier") == qualifier, F.col("version")))
+
+    rows = cells.where(F.col("family") == family).groupBy("row_key").agg(
+        current("name").alias("name"),
+        current("age").alias("age"),
+        current("city").alias("city"),
+        current("Zip").alias("zip"),
+        current("email").alias("email"),
+        current("tags").alias("tags"),
+        F.max("version").alias("updated_ms"),
+    )
+    age = F.when(F.col("age").rlike(r"\A[0-9]{1,3}\z"), F.col("age").cast("int"))
+    return rows.withColumn("age", age).withColumn("tags", comma_tokens("tags", drop_empty=True))
+
+
+def job_cells_to_profiles(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Write the profile table: who each row key of ``cf_info`` is, in typed columns."""
+    return write_table(profiles(cell_table(spark, base_dir)), out or new_work_path(spark, "profiles"))
+
+
+JOB_CELLS_TO_PROFILES_SQL = """
+WITH c AS (
+  SELECT row_key, qualifier, arg_max(value, version) AS value, max(version) AS version
+  FROM cells WHERE family = 'cf_info' GROUP BY row_key, qualifier),
+p AS (
+  SELECT row_key, max(value) FILTER (WHERE qualifier = 'name') AS name, max(value) FILTER (WHERE qualifier = 'age') AS age,
+         max(value) FILTER (WHERE qualifier = 'city') AS city, max(value) FILTER (WHERE qualifier = 'Zip') AS zip,
+         max(value) FILTER (WHERE qualifier = 'email') AS email, max(value) FILTER (WHERE qualifier = 'tags') AS tags,
+         max(version) AS updated_ms
+  FROM c GROUP BY row_key)
+SELECT row_key, name, CASE WHEN regexp_full_match(age, '[0-9]{1,3}') THEN age::INT END AS age, city, zip, email,
+       list_filter(string_split(tags, ','), lambda t: t <> '') AS tags, updated_ms
+FROM p
+"""
+
+
 def cell_puts_quarantine(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Put lines that cannot be loaded, with the reason; written to a quarantine table."""
     bad = K.parse_puts(_puts(spark, base_dir)).where(~F.col("ok"))

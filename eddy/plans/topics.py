@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eddy.operators import topics as T
@@ -11,7 +11,7 @@ from eddy.operators.offsets import offset_runs
 from eddy.operators.prefix import ROWS_PER_PART, Running, running_aggregates
 from eddy.operators.running import running_totals_from_counts
 from eddy.session import new_work_path
-from eddy.sinks.tables import write_table
+from eddy.sinks.tables import materialize, write_table
 from eddy.sinks.text import write_lines
 from eddy.sinks.topics import publish_values, topic_record
 from eddy.tables import TOPIC_OFFSETS, TOPIC_RECORDS, read_table
@@ -305,6 +305,40 @@ def job_topic_word_count(spark: SparkSession, base_dir: str, out: str | None = N
     return table
 
 
+def trending(tokens: DataFrame, *, size: str, k: int) -> DataFrame:
+    """The ``k`` most frequent tokens of each time window, with their counts in the window before.
+
+    ``tokens`` has ``token`` and ``timestamp``, one row per occurrence. Ties are ranked by token
+    in byte order. ``share`` is the token's part of all occurrences in its window. Occurrences
+    are counted before anything is ranked, and each task passes on only the best ``k`` of a
+    window, so neither a frequent token nor a full window gathers in one task.
+    """
+    span = F.window("timestamp", size)
+    counts = tokens.groupBy(span.alias("span"), "token").agg(F.count(F.lit(1)).alias("n"))
+    counts = materialize(counts.select("span.start", "span.end", "token", "n"), "token-counts")
+    order = Window.partitionBy("start", "end").orderBy(F.desc("n"), "token")
+    top = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    totals = counts.groupBy("start").agg(F.sum("n").alias("all"))
+    before = counts.select(F.col("end").alias("start"), "token", F.col("n").alias("prev_n"))
+    return top.join(totals, "start").join(before, ["start", "token"], "left").select(
+        F.col("start").alias("window_start"),
+        F.col("end").alias("window_end"),
+        "rank",
+        "token",
+        "n",
+        (F.col("n") / F.col("all")).alias("share"),
+        F.coalesce("prev_n", F.lit(0).cast("long")).alias("prev_n"),
+    )
+
+
+def job_trending_tokens(
+    spark: SparkSession, base_dir: str, size: str = "5 minutes", k: int = 10, drop_empty: bool = True
+) -> DataFrame:
+    """What the wordfeed topic talks about: the most frequent tokens per window of record time."""
+    records = T.subscribe(_records(spark, base_dir), [WORDFEED], ["value", "timestamp"])
+    return trending(T.explode_tokens(records, drop_empty=drop_empty), size=size, k=k)
+
+
 def job_topic_metric_join(
     spark: SparkSession, base_dir: str, within: str = "10 minutes", rows_per_part: int = ROWS_PER_PART
 ) -> DataFrame:

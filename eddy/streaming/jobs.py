@@ -24,7 +24,7 @@ from eddy.operators import count_windows as count_windows_ops
 from eddy.operators import keyed_tables as K
 from eddy.operators.prefix import Running, running_aggregates
 from eddy.operators.topics import RECORD_ID
-from eddy.operators.watermarks import mark_late
+from eddy.operators.watermarks import mark_late, with_window
 from eddy.sinks.tables import latest_per_key, path_exists, read_batches, write_batch
 from eddy.sources.text import number_lines
 from eddy.streaming import state
@@ -446,6 +446,12 @@ def _seen_before(spark: SparkSession, root: str, batch_id: int) -> int | None:
     return row[0] if row else None
 
 
+def _window_parts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("device_id", "window_start", "window_end").agg(
+        F.count(F.lit(1)).alias("n"), F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time")
+    )
+
+
 def event_time_report(
     events: DataFrame,
     out: str,
@@ -480,10 +486,7 @@ def event_time_report(
             batch_id,
         )
         kept = marked.where(~F.col("late"))
-        partial = kept.groupBy("device_id", "window_start", "window_end").agg(
-            F.count(F.lit(1)).alias("n"), F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time")
-        )
-        write_batch(partial, f"{out}/windows", batch_id)
+        write_batch(_window_parts(kept), f"{out}/windows", batch_id)
         batch_max = batch.agg(F.max(F.unix_micros("event_time")).alias("m")).first()["m"]
         known = [v for v in (before, batch_max) if v is not None]
         seen_rows = [(max(known),)] if known else []
@@ -519,6 +522,58 @@ def event_time_report_result(spark: SparkSession, out: str) -> DataFrame:
     return merged.withColumn("line", line)
 
 
+def line_arrival_report(
+    lines: DataFrame, out: str, checkpoint: str, *, text: str = "value", time: str | None = None,
+    size: str = "3 seconds", trigger: dict | None = None,
+):
+    """Count landed lines per text and time window, by the wall clock or by a ``time`` column.
+
+    Without a time column a line's time is the clock at the start of the micro-batch that reads
+    it. Spark keeps that time in the checkpoint, so a batch that is tried again stamps its
+    lines as before. The stamps never fall behind a watermark, and no line is dropped as late.
+    Each micro-batch writes what it adds to its windows; :func:`event_time_report_result`
+    merges them into one report line per text and window, those still open included.
+    """
+    at = F.col(time) if time else F.current_timestamp()
+    stamped = lines.select(F.col(text).alias("device_id"), at.alias("event_time"))
+
+    def windows(batch: DataFrame) -> DataFrame:
+        return _window_parts(with_window(batch, "event_time", size))
+
+    return run(stamped, batch_writer(f"{out}/windows", windows), checkpoint, trigger=trigger)
+
+
+STATUS_SCHEMA = "device_id STRING, newest STRUCT<event_time: TIMESTAMP, event_id: BIGINT, reading: BIGINT>, last_arrival TIMESTAMP"
+
+
+def device_status(events: DataFrame, out: str, checkpoint: str, *, trigger: dict | None = None):
+    """Keep a table of devices: the newest reading by event time, and the last arrival of anything.
+
+    Each micro-batch is reduced to a row per device and merged into the table as the batch
+    before left it, so the table grows with the devices and not with their events. Both orders
+    are plain maxima: late events, copies and the cuts between batches change nothing.
+    """
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("device_id").agg(F.max("newest").alias("newest"), F.max("last_arrival").alias("last_arrival"))
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        known = F.col("event_time").isNotNull() & F.col("reading").isNotNull()
+        newest = F.when(known, F.struct("event_time", "event_id", "reading"))
+        seen = batch.select("device_id", newest.alias("newest"), F.col("arrival_time").alias("last_arrival"))
+        before = read_batches(batch.sparkSession, out, STATUS_SCHEMA).where(F.col("batch") == batch_id - 1)
+        write_batch(merged(before.drop("batch").unionByName(merged(seen))), out, batch_id)
+
+    return run(events, upsert, checkpoint, trigger=trigger)
+
+
+def device_status_result(spark: SparkSession, out: str) -> DataFrame:
+    """The table of devices as the last micro-batch left it."""
+    tables = read_batches(spark, out, STATUS_SCHEMA)
+    last = tables.agg(F.max("batch")).first()[0]
+    return tables.where(F.col("batch") == last).select("device_id", "newest.*", "last_arrival")
+
+
 # ---------------------------------------------------------------- keyed tables
 
 

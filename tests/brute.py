@@ -61,6 +61,12 @@ def wordfeed_tokens(base_dir: str) -> list[tuple]:
 
 def json_k(value, bits: int = 32) -> int | None:
     """The one member k of a JSON object, if it is an integer of up to ``bits`` bits, else None."""
+    k = json_member(value, "k")
+    return k if type(k) is int and -(2 ** (bits - 1)) <= k < 2 ** (bits - 1) else None
+
+
+def json_member(value, name: str):
+    """The one member ``name`` of a JSON object, else None."""
     if value is None:
         return None
     try:
@@ -80,13 +86,8 @@ def json_k(value, bits: int = 32) -> int | None:
     if not isinstance(obj, dict):
         return None
     top = pairs_seen[-1]
-    ks = [v for k, v in top if k == "k"]
-    if len(ks) != 1:
-        return None
-    k = ks[0]
-    if isinstance(k, bool) or not isinstance(k, int) or not (-(2 ** (bits - 1)) <= k < 2 ** (bits - 1)):
-        return None
-    return k
+    found = [v for k, v in top if k == name]
+    return found[0] if len(found) == 1 else None
 
 
 def parse_pairs(line: str):

@@ -41,6 +41,21 @@ def test_topic_word_count_rows_are_totals_one_to_count(spark, base_dir, scratch_
     assert spark_rows(got) == _sorted(want)
 
 
+def test_trending_tokens(spark, base_dir):
+    size = 300_000_000
+    windows = collections.defaultdict(collections.Counter)
+    for r in B.distinct_records(base_dir, "wordfeed"):
+        if r["value"] is not None:
+            windows[B.micros(r["timestamp"]) // size].update(t for t in B.decode(r["value"]).split(",") if t)
+    want = []
+    for w, counts in windows.items():
+        ranked = sorted(counts.items(), key=lambda c: (-c[1], c[0].encode()))[:10]
+        for i, (token, n) in enumerate(ranked, 1):
+            before = windows[w - 1][token] if w - 1 in windows else 0
+            want.append((("ts", w * size), ("ts", (w + 1) * size), i, token, n, norm(n / counts.total()), before))
+    assert spark_rows(topics.job_trending_tokens(spark, base_dir)) == sorted(want, key=repr)
+
+
 def test_topic_decode_string(spark, base_dir):
     want = [
         (r["topic"], r["partition"], r["offset"], B.decode(r["key"]), B.decode(r["value"]))
