@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from collections.abc import Iterator
 
+import numpy as np
 from tokenizers import Tokenizer
 
 from eddy.llm.chunks import ChunkEncoder
@@ -14,6 +17,12 @@ VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
 #: How byte-level vocabularies write the space.
 SPACE = "\u0120"
+#: How they write the other ASCII bytes that do not print.
+BYTE_LETTERS = {byte: 256 + at for at, byte in enumerate([*range(33), 127])}
+#: The split of byte-level tokenizers, for text in ASCII.
+ASCII_PIECE = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
+#: Chunks encoded as one text.
+JOINED = 4096
 
 _encoders: dict[str, BytePairEncoder] = {}
 
@@ -31,32 +40,47 @@ class BytePairEncoder(ChunkEncoder):
     """
 
     def __init__(self, path: str, capacity: int = 600_000):
+        self.pieces: dict[str, bytes] = {}
         super().__init__(capacity)
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.unsafe = "|".join([r"[\pZ\pC] ", *special])
-        self.model, self.split = self.tokenizer.model, self.tokenizer.pre_tokenizer.pre_tokenize_str
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        #: Whether a token begins with a space.
+        self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.spaced[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
 
     def _clear(self) -> None:
         super()._clear()
-        self.pieces: dict[str, list[int]] = {}
+        if len(self.pieces) > self.capacity:
+            self.pieces = {}
 
     def encode_chunk(self, chunk: str) -> list[int]:
-        ids: list[int] = []
-        for piece in self._pieces(chunk):
-            own = self.pieces.get(piece)
-            if own is None:
-                own = self.pieces[piece] = [token.id for token in self.model.tokenize(piece)]
-            ids += own
-        return ids
-
-    def _pieces(self, chunk: str) -> list[str]:
-        """What the tokenizer's split makes of a chunk; a plain word with its full stop or comma needs no split."""
-        word = chunk[1:].rstrip(".,")
-        if chunk[:1] == " " and word.isascii() and word.isalpha():
-            return [SPACE + word, chunk[1 + len(word) :]] if len(word) + 1 < len(chunk) else [SPACE + word]
-        return [piece for piece, _ in self.split(chunk)] if chunk else []
+        return self.encode_text(chunk)
+
+    def encode_chunks(self, chunks: list[str]) -> Iterator[tuple[list[str], np.ndarray | list[int], np.ndarray]]:
+        """Chunks that begin with their only space are encoded as one text, and their ids told apart by it."""
+        plain, other, alone = [], [], []
+        for chunk in chunks:
+            joins = chunk[:1] == " " and chunk[-1] != " " and chunk[-1].isprintable()
+            (alone if not joins else plain if chunk.isascii() else other).append(chunk)
+        for kind, encode in ((plain, self._encode_ascii), (other, self.encode_text)):
+            for start in range(0, len(kind), JOINED):
+                batch = kind[start : start + JOINED]
+                ids = np.asarray(encode("".join(batch)), np.int32)
+                begins = np.flatnonzero(self.spaced[ids])
+                yield batch, ids, np.diff(np.append(begins, len(ids)))
+        if alone:
+            yield from super().encode_chunks(alone)
+
+    def _encode_ascii(self, text: str) -> np.ndarray:
+        """Ids of a text in ASCII, each distinct piece of the tokenizer's split given to its model once."""
+        known, found = self.pieces, ASCII_PIECE.findall(text)
+        for piece in set(found).difference(known):
+            letters = piece.replace(" ", SPACE) if piece.isprintable() else piece.translate(BYTE_LETTERS)
+            known[piece] = array("i", [token.id for token in self.tokenizer.model.tokenize(letters)]).tobytes()
+        return np.frombuffer(b"".join(map(known.__getitem__, found)), np.int32)
 
     def encode_text(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids

@@ -8,6 +8,8 @@ ids of whole batches are then gathered with array operations.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -47,26 +49,31 @@ class ChunkEncoder:
         """Ids of a whole text in which spaces are no certain boundaries."""
         raise NotImplementedError
 
+    def encode_chunks(self, chunks: list[str]) -> Iterator[tuple[list[str], list[int], np.ndarray]]:
+        """The chunks in batches of any order: with each the ids of all its chunks and the number of ids of each."""
+        coded = [self.encode_chunk(chunk) for chunk in chunks]
+        yield chunks, [i for ids in coded for i in ids], np.fromiter(map(len, coded), np.int32, len(coded))
+
     def _slots_of(self, chunks: list[str]) -> np.ndarray:
         known = self.slots
-        for chunk in chunks:
-            if chunk not in known:
-                self._remember(chunk)
+        new = list(dict.fromkeys(chunk for chunk in chunks if chunk not in known))
+        if new:
+            for batch, ids, lengths in self.encode_chunks(new):
+                self._remember(batch, ids, lengths)
         return np.fromiter(map(known.__getitem__, chunks), np.int64, len(chunks))
 
-    def _remember(self, chunk: str) -> int:
-        ids = self.encode_chunk(chunk)
+    def _remember(self, chunks: list[str], ids: list[int], lengths: np.ndarray) -> None:
         slot, end = len(self.slots), self.used + len(ids)
-        if slot == len(self.starts):
+        while slot + len(chunks) > len(self.starts):
             self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
             self.lengths = np.concatenate([self.lengths, np.zeros_like(self.lengths)])
         while end > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         self.ids[self.used : end] = ids
-        self.starts[slot], self.lengths[slot] = self.used, len(ids)
+        self.starts[slot : slot + len(chunks)] = self.used + np.cumsum(lengths) - lengths
+        self.lengths[slot : slot + len(chunks)] = lengths
         self.used = end
-        self.slots[chunk] = slot
-        return slot
+        self.slots.update(zip(chunks, range(slot, slot + len(chunks)), strict=True))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each closed by ``end_id``, and the number of ids of each text."""

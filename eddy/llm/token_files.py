@@ -4,7 +4,7 @@ A token file is a Parquet folder with one row per block of documents. Within a
 block the most frequent pairs of neighbouring ids are replaced by new symbols,
 again and again; the row stores the rules, how many ids each rule stands for,
 and the remaining sequence. The stored lengths say which symbols cover a wanted
-range, so a reader expands only those.
+range, so a reader copies out only those.
 
 Documents stand in ascending id order (null ids first, equal ids by text), both
 within a block and from block to block. An empty text is the end id alone.
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eddy.llm.byte_pairs import END_ID, encoder, vocabulary_path
-from eddy.llm.documents import read_documents, slices
+from eddy.llm.documents import ragged_positions, read_documents, slices
 from eddy.session import new_work_path
 
 BLOCK = (
@@ -114,11 +114,15 @@ def decode_range(block: dict, start: int, stop: int) -> np.ndarray:
     first = block["first_rule"]
     symbols = np.frombuffer(block["symbols"], np.uint32).astype(np.int64)
     rules = np.frombuffer(block["rules"], np.uint32).astype(np.int64).reshape(-1, 2)
-    sizes = np.concatenate([np.ones(first, np.int64), np.frombuffer(block["rule_tokens"], np.uint32)])[symbols]
+    lengths = np.concatenate([np.ones(first, np.int64), np.frombuffer(block["rule_tokens"], np.uint32)])
+    sizes = lengths[symbols]
     ends = np.cumsum(sizes)
     low, high = np.searchsorted(ends, start, side="right"), np.searchsorted(ends, stop, side="left") + 1
     skipped = int(ends[low - 1]) if low else 0
-    return expand(first, rules, symbols[low:high])[start - skipped : stop - skipped].astype(np.uint32)
+    # Each rule is expanded once; the symbols then copy their ids from there.
+    ids = expand(first, rules, np.arange(len(lengths))).astype(np.uint32)
+    copied = ragged_positions((np.cumsum(lengths) - lengths)[symbols[low:high]], sizes[low:high])
+    return ids[copied][start - skipped : stop - skipped]
 
 
 # --- files -----------------------------------------------------------------
