@@ -27,6 +27,17 @@ def library_ids(text):
     return np.array([*own.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
 
 
+def test_ids_of_random_texts_are_those_of_the_library():
+    """Made-up texts of letters, digits, contractions, marks, controls and wide characters."""
+    rng, library = random.Random(4), Tokenizer.from_file(byte_pairs.vocabulary_path())
+    parts = [*"abZ09_.,'-<|>", "'s", "'ll", "'S", " ", " ", " ", " ", "\n", "\t", "\x0b", "\x1c", "\x00", "\x7f", "\x85", "\xa0", "\u200b", "é", "日", "Ġ", "😀"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(20_000)]
+    ids, counts = byte_pairs.encoder(byte_pairs.vocabulary_path()).encode(pa.array(texts), 2)
+    found = np.split(ids, np.cumsum(counts)[:-1])
+    for text, own in zip(texts, found, strict=True):
+        assert own.tolist() == [*library.encode(text, add_special_tokens=False).ids, 2], text
+
+
 def test_token_file_reads_back_in_id_order(spark, docs, scratch_dir):
     token_files.write_token_file(docs, f"{scratch_dir}/ids")
     found = sorted(token_files.read_token_digests(spark, f"{scratch_dir}/ids").collect(), key=lambda row: row.start)
