@@ -42,6 +42,12 @@ def test_comma_tokens_fixture(spark):
 WORD_CASES = [" a, b", "café au_lait!", "Über Hi hi", ",,", "", "tab\there\r", "a\\W+b", "x", "  ", "__ a"]
 
 
+def test_empty_tokens_and_words_can_be_left_out(spark):
+    for expr, pattern in ((comma_tokens, ","), (words, r"[^A-Za-z0-9_]+")):
+        got = _apply(spark, COMMA_CASES, lambda text: expr(text, drop_empty=True))
+        assert got == [[part for part in java_split(case, pattern) if part] for case in COMMA_CASES]
+
+
 def test_words_follow_java_split_on_ascii_non_word(spark):
     got = _apply(spark, WORD_CASES, words)
     assert got == [java_split(v, r"[^A-Za-z0-9_]+") for v in WORD_CASES]
