@@ -124,3 +124,22 @@ def test_stages_keep_the_columns(spark, sf0001, empty):
         docs = corpus_pipeline.stored(stage(spark, docs, sf0001), "stage")
         assert docs.columns == columns
     assert (corpus_pipeline.pack_rows(spark, docs, sf0001).count() == 0) == empty
+
+
+def test_unlike_documents_meet_once(spark, monkeypatch):
+    """Documents that share a passage but are not similar are compared once, and not again in full."""
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    # Texts made up for the test: pairs with a common passage, and one pair of near copies.
+    rows = [(2 * i + j, f"{words(f'both{i}x', 29)} {words(f'own{i}x{j}x', 6)}") for i in range(8) for j in range(2)]
+    rows += [(100, words("copy", 60)), (101, words("copy", 59))]
+    left = []
+    remaining = near_duplicates._remaining_pairs
+
+    def counted(placed, *args):
+        left.append(placed.count())
+        return remaining(placed, *args)
+
+    monkeypatch.setattr(near_duplicates, "_remaining_pairs", counted)
+    groups = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle=2)
+    assert {r.doc_id: r.component_id for r in groups.collect()} == {i: i for i, _ in rows} | {101: 100}
+    assert left == [0]
