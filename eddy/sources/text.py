@@ -75,6 +75,7 @@ def stream_text_lines(
     path: str,
     *,
     files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
     keep_cr: bool = False,
     folder_columns: tuple[str, ...] = (),
 ) -> DataFrame:
@@ -86,10 +87,15 @@ def stream_text_lines(
     (those named in ``folder_columns`` as text, also while the folder is empty).
     Number lines per file with :func:`number_lines` inside ``foreachBatch``: a
     file is never split across micro-batches.
+
+    Limit a micro-batch by ``bytes_per_batch`` where many small files land: each batch
+    has a fixed cost, and a limit by ``files_per_batch`` makes as many batches as files.
     """
     reader = spark.readStream.option("lineSep", "\n").option("latestFirst", "false")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", str(bytes_per_batch))
     if folder_columns:
         reader = reader.schema(_text_schema(folder_columns))
     lines = _positioned(reader.text(path))
