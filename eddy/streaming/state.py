@@ -26,6 +26,9 @@ warnings.filterwarnings(
     "ignore", message="The behavior of DataFrame concatenation with empty or all-NA entries", category=FutureWarning
 )
 
+# Rows in one frame of generated output.
+ROWS_PER_FRAME = 16384
+
 
 def _concat(frames: Iterator[pd.DataFrame]) -> pd.DataFrame:
     parts = list(frames)
@@ -124,6 +127,13 @@ def sliding_count_windows(order: list[str], value: str, size: int, slide: int, k
     return process
 
 
+def _numbered(key_name: str, key, name: str, first: int, last: int) -> Iterator[pd.DataFrame]:
+    """Rows ``(key, first) .. (key, last)`` in frames of bounded size, so a frequent key needs no more memory."""
+    for start in range(first, max(last, first) + 1, ROWS_PER_FRAME):
+        numbers = np.arange(start, min(start + ROWS_PER_FRAME, last + 1), dtype="int64")
+        yield pd.DataFrame({key_name: [key[0]] * len(numbers), name: numbers})
+
+
 def occurrence_totals(key_name: str):
     """Running count per key emitting one row per occurrence: totals ``before+1 .. before+k``.
 
@@ -134,8 +144,7 @@ def occurrence_totals(key_name: str):
         seen = sum(len(f) for f in frames)
         before = state.get[0] if state.exists else 0
         state.update((before + seen,))
-        totals = np.arange(before + 1, before + seen + 1, dtype="int64")
-        yield pd.DataFrame({key_name: [key[0]] * len(totals), "total": totals})
+        yield from _numbered(key_name, key, "total", before + 1, before + seen)
 
     return process
 
@@ -151,7 +160,6 @@ def completed_blocks(key_name: str, size: int):
         before = state.get[0] if state.exists else 0
         after = before + seen
         state.update((after,))
-        blocks = np.arange(before // size + 1, after // size + 1, dtype="int64")
-        yield pd.DataFrame({key_name: [key[0]] * len(blocks), "window_no": blocks})
+        yield from _numbered(key_name, key, "window_no", before // size + 1, after // size)
 
     return process

@@ -96,3 +96,11 @@ def test_sliding_count_windows_do_not_depend_on_cuts(vals, sizes, size, slide):
     plain = [v or 0 for v in vals]
     want = [(k, sum(plain[max(0, k - size) : k]), min(k, size)) for k in range(slide, len(vals) + 1, slide)]
     assert got == want
+
+
+def test_a_frequent_key_comes_in_bounded_frames():
+    rows = pd.DataFrame({"w": ["a"] * 50_000})
+    for process, last in ((state.occurrence_totals("w"), 50_000), (state.completed_blocks("w", 2), 25_000)):
+        frames = list(process(("a",), iter([rows]), _State()))
+        assert max(map(len, frames)) <= state.ROWS_PER_FRAME
+        assert pd.concat(frames).iloc[:, 1].tolist() == list(range(1, last + 1))
