@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from eddy.session import LISTING_TASKS_KEY, configure
 from eddy.sinks.text import read_lines, write_lines
 from eddy.sources.tables import open_cell_table
 from eddy.sources.text import read_text_lines, stream_text_lines
@@ -85,3 +86,11 @@ def test_folder_names_stay_text(spark, tmp_path):
     run = stream.writeStream.foreachBatch(lambda batch, _: seen.extend(batch.select("file_name", "value").collect()))
     run.option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start().awaitTermination()
     assert sorted(map(tuple, seen)) == [("0001", "one"), ("0001", "two")]
+
+
+def test_many_files_are_looked_up_by_few_tasks(spark):
+    session = spark.newSession()
+    session.conf.unset(LISTING_TASKS_KEY)
+    assert int(configure(session).conf.get(LISTING_TASKS_KEY)) < 100
+    session.conf.set(LISTING_TASKS_KEY, "7")
+    assert configure(session).conf.get(LISTING_TASKS_KEY) == "7"
