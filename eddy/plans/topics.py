@@ -350,7 +350,10 @@ def job_topic_metric_join(
     records = _records(spark, base_dir).where("key is not null")
     words = T.subscribe(records, [WORDFEED], ["key", "timestamp"]).select("partition", "offset", "key", "timestamp")
     metrics = T.subscribe(records.withColumn("k", T.json_object_k("value", 64)), [JSON_TOPIC], ["key", "timestamp", "k"])
-    metrics = metrics.where("k is not null").select("key", "timestamp", "partition", "offset", "k")
+    # Both sides are written before they are counted, cut and sorted, and before metrics without k
+    # go: the filter would be moved to the scan and parse every value several times more.
+    words = materialize(words, "keyed-words")
+    metrics = materialize(metrics.select("key", "timestamp", "partition", "offset", "k"), "metrics").where("k is not null")
     joined = join_newest_before(
         words, metrics, keys=["key"], time="timestamp", rank=["partition", "offset"], within=within, rows_per_part=rows_per_part
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from eddy.operators import topics as T
 from eddy.operators.keyed_tables import to_hash_entries
+from eddy.plans import topics
 
 UTC = dt.timezone.utc
 
@@ -60,3 +61,16 @@ def test_hash_entries_take_caller_columns(spark):
     df = spark.createDataFrame([("u1", "ann")], "user string, name string")
     out = to_hash_entries(df, hash_name=F.lit("display_names"), field_col="user", value_col=F.upper("name"))
     assert [tuple(r) for r in out.collect()] == [("display_names", "u1", "ANN")]
+
+
+def test_metric_join_parses_each_value_once(spark, scratch_dir):
+    at = dt.datetime(2026, 3, 2, tzinfo=UTC)
+    # Made-up records of one key.
+    rows = [(b"a", b"x", "wordfeed", 0, 0, at, 0), (b"a", b'{"k": 7}', "metrics.json", 0, 1, at, 0)]
+    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch_dir}/topic_records.parquet")
+    joined = topics.job_topic_metric_join(spark, scratch_dir)
+    assert [row["k"] for row in joined.collect()] == [7]
+    # The parsed values are read back, so neither counting nor sorting parses them again.
+    plan = joined._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "parsejson" not in plan.replace("_", "")
