@@ -23,6 +23,7 @@ from eddy.functions.time import epoch_ms, format_utc
 from eddy.operators import count_windows as count_windows_ops
 from eddy.operators import keyed_tables as K
 from eddy.operators.prefix import Running, running_aggregates
+from eddy.operators.running import running_totals_from_counts
 from eddy.operators.topics import RECORD_ID
 from eddy.operators.watermarks import mark_late, with_window
 from eddy.sinks.tables import latest_per_key, path_exists, read_batches, write_batch
@@ -41,6 +42,33 @@ def stream_parquet(spark: SparkSession, folder: str, schema, *, files_per_batch:
     return reader.parquet(folder)
 
 
+# ---------------------------------------------------------------- counts kept between micro-batches
+
+
+def _counted(batch: DataFrame, root: str, batch_id: int, key: str) -> DataFrame:
+    """Count a micro-batch's rows per key on top of the table that the batch before left in ``root``.
+
+    Returns the new table: every key with its ``total`` and what it was ``before`` this batch.
+    It is written by as many tasks as its size asks for. Spark's own keyed state has a fixed
+    number of partitions instead, and each writes files of its own in every micro-batch.
+    """
+    schema = f"{key} STRING, before BIGINT, total BIGINT"
+    none = F.lit(0).cast("long")
+    known = read_batches(batch.sparkSession, root, schema).where(F.col("batch") == batch_id - 1)
+    added = batch.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    both = known.select(key, F.col("total").alias("before"), none.alias("n")).unionByName(added.withColumn("before", none))
+    sums = both.groupBy(key).agg(F.sum("before").alias("before"), F.sum("n").alias("n"))
+    write_batch(sums.select(key, "before", (F.col("before") + F.col("n")).alias("total")), root, batch_id)
+    return batch.sparkSession.read.schema(schema).parquet(f"{root}/batch={batch_id}")
+
+
+def _last_table(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """A table that each micro-batch writes as a whole, as the last one left it."""
+    tables = read_batches(spark, root, schema)
+    last = tables.agg(F.max("batch")).first()[0]
+    return tables.where(F.col("batch") == last).drop("batch")
+
+
 # ---------------------------------------------------------------- landed text files
 
 
@@ -127,25 +155,24 @@ WORD_BLOCK_SCHEMA = "word STRING, window_no BIGINT, n BIGINT, line STRING"
 def word_blocks(
     lines: DataFrame, out: str, checkpoint: str, *, size: int = 5, text: str = "value", trigger: dict | None = None
 ):
-    """Emit ``(word,size)`` each time a word completes another block of ``size`` occurrences."""
-    occurrences = lines.select(F.explode(words(text)).alias("word"))
-    blocks = occurrences.groupBy("word").applyInPandasWithState(
-        state.completed_blocks("word", size),
-        "word STRING, window_no BIGINT",
-        "count BIGINT",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
+    """Emit ``(word,size)`` each time a word completes another block of ``size`` occurrences.
 
-    def render(batch: DataFrame) -> DataFrame:
+    The words' totals are kept in ``<out>/totals``, so a block may span micro-batches.
+    """
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        blocks = [F.floor(F.col(c) / size).cast("long").alias(c) for c in ("before", "total")]
+        counts = _counted(batch, f"{out}/totals", batch_id, "word").select("word", *blocks)
+        completed = running_totals_from_counts(counts, key="word", count="total", before="before")
         line = F.concat(F.lit("("), F.col("word"), F.lit(f",{size})"))
-        return batch.select("word", "window_no", F.lit(size).cast("long").alias("n"), line.alias("line"))
+        rows = completed.select("word", F.col("total").alias("window_no"), F.lit(size).cast("long").alias("n"), line.alias("line"))
+        write_batch(rows, f"{out}/blocks", batch_id)
 
-    return run(blocks, batch_writer(out, render), checkpoint, trigger=trigger)
+    return run(lines.select(F.explode(words(text)).alias("word")), emit, checkpoint, trigger=trigger)
 
 
 def word_blocks_result(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, out, WORD_BLOCK_SCHEMA).drop("batch")
+    return read_batches(spark, f"{out}/blocks", WORD_BLOCK_SCHEMA).drop("batch")
 
 
 # ---------------------------------------------------------------- topic records
@@ -569,9 +596,7 @@ def device_status(events: DataFrame, out: str, checkpoint: str, *, trigger: dict
 
 def device_status_result(spark: SparkSession, out: str) -> DataFrame:
     """The table of devices as the last micro-batch left it."""
-    tables = read_batches(spark, out, STATUS_SCHEMA)
-    last = tables.agg(F.max("batch")).first()[0]
-    return tables.where(F.col("batch") == last).select("device_id", "newest.*", "last_arrival")
+    return _last_table(spark, out, STATUS_SCHEMA).select("device_id", "newest.*", "last_arrival")
 
 
 # ---------------------------------------------------------------- keyed tables
