@@ -93,17 +93,14 @@ def line_stream_result(spark: SparkSession, out: str) -> DataFrame:
     return read_batches(spark, out, LINE_SCHEMA).drop("batch")
 
 
-WORD_TOTAL_SCHEMA = "word STRING, n BIGINT"
-
-
 def word_totals(lines: DataFrame, out: str, checkpoint: str, *, text: str = "value", trigger: dict | None = None):
-    """Running word totals over landed lines; each batch emits the totals it changed."""
-    counted = lines.select(F.explode(words(text)).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return run(counted, batch_writer(out), checkpoint, output_mode="update", trigger=trigger)
+    """Running word totals over landed lines; each micro-batch brings the table of totals up to date."""
+    occurrences = lines.select(F.explode(words(text)).alias("word"))
+    return run(occurrences, lambda batch, batch_id: _counted(batch, out, batch_id, "word"), checkpoint, trigger=trigger)
 
 
 def word_totals_result(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(spark, out, WORD_TOTAL_SCHEMA, ["word"])
+    return _last_table(spark, out, "word STRING, total BIGINT").withColumnRenamed("total", "n")
 
 
 WORD_WINDOW_SCHEMA = "word STRING, window_start TIMESTAMP, window_end TIMESTAMP, n BIGINT, line STRING"

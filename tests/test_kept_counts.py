@@ -39,6 +39,13 @@ def test_blocks_span_micro_batches(spark, scratch_dir):
     assert spark_rows(jobs.word_blocks_result(spark, f"{scratch_dir}/out")) == sorted(want, key=repr)
 
 
+def test_totals_are_kept_between_micro_batches(spark, scratch_dir):
+    _stream(spark, scratch_dir, jobs.word_totals)
+    got = jobs.word_totals_result(spark, f"{scratch_dir}/out")
+    assert got.columns == ["word", "n"]
+    assert spark_rows(got) == sorted(_words().items(), key=repr)
+
+
 def test_running_totals_go_on_after_those_before(spark):
     counts = spark.createDataFrame([("a", 0, 9), ("b", 5, 12), ("c", 4, 4), ("d", 3, 4)], "k STRING, before BIGINT, n BIGINT")
     got = running_totals_from_counts(counts, key="k", count="n", before="before", chunk=3)
