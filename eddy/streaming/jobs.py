@@ -13,6 +13,8 @@ deduplication state are restored, so totals continue rather than restart.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +32,7 @@ from eddy.sinks.tables import latest_per_key, path_exists, read_batches, write_b
 from eddy.sources.text import number_lines
 from eddy.streaming import state
 from eddy.streaming.runner import batch_writer, run
+from eddy.streaming.topic_reader import each_record_once
 
 ARRIVAL = ["arrival_time", "event_id"]
 
@@ -175,17 +178,21 @@ def word_blocks_result(spark: SparkSession, out: str) -> DataFrame:
 # ---------------------------------------------------------------- topic records
 
 
-def _wordfeed_tokens(records: DataFrame, topic: str, dedupe: bool) -> DataFrame:
-    rows = records.where(F.col("topic") == topic)
-    if dedupe:
-        # Replayed archive copies share (topic, partition, offset); the ids seen
-        # are kept in state. A live topic delivers each offset once: pass
-        # dedupe=False there and keep no such state.
-        rows = rows.dropDuplicates(RECORD_ID)
-    return rows.select(F.explode(comma_tokens(decode_utf8("value"))).alias("token"))
+def _run_on_tokens(
+    records: DataFrame, on_tokens: Callable[[DataFrame, int], None], seen: str, checkpoint: str, *, topic: str, dedupe: bool, trigger: dict | None
+):
+    """Hand the tokens of each micro-batch's new records to ``on_tokens``.
+
+    Replayed archive copies share (topic, partition, offset); the runs of offsets read so
+    far are kept in ``seen``. A live topic delivers each offset once: pass dedupe=False
+    there and keep none.
+    """
 
+    def split(rows: DataFrame, batch_id: int) -> None:
+        on_tokens(rows.select(F.explode(comma_tokens(decode_utf8("value"))).alias("token")), batch_id)
 
-TOKEN_TOTAL_SCHEMA = "token STRING, n BIGINT"
+    rows = records.where(F.col("topic") == topic).select(*(RECORD_ID if dedupe else []), "value")
+    return run(rows, each_record_once(split, seen) if dedupe else split, checkpoint, trigger=trigger)
 
 
 def token_totals(
@@ -197,17 +204,16 @@ def token_totals(
     dedupe: bool = True,
     trigger: dict | None = None,
 ):
-    """Streaming token frequencies; each micro-batch emits the totals it changed.
+    """Streaming token frequencies; each micro-batch brings the table of totals up to date.
 
-    Replayed copies of a record are dropped by a deduplication state on
-    ``(topic, partition, offset)``.
+    Replayed copies of a record, known by ``(topic, partition, offset)``, are dropped.
     """
-    counted = _wordfeed_tokens(records, topic, dedupe).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
-    return run(counted, batch_writer(out), checkpoint, output_mode="update", trigger=trigger)
+    count = lambda tokens, batch_id: _counted(tokens, f"{out}/totals", batch_id, "token")
+    return _run_on_tokens(records, count, f"{out}/seen", checkpoint, topic=topic, dedupe=dedupe, trigger=trigger)
 
 
 def token_totals_result(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(spark, out, TOKEN_TOTAL_SCHEMA, ["token"])
+    return _last_table(spark, f"{out}/totals", "token STRING, total BIGINT").withColumnRenamed("total", "n")
 
 
 TOKEN_RUNNING_SCHEMA = "token STRING, total BIGINT, line STRING"
@@ -224,26 +230,21 @@ def token_running_totals(
 ):
     """Running token counts: every token occurrence emits ``(token,total)``.
 
-    The total per token is keyed state, so a restarted job continues from the
+    The totals are kept in ``<out>/totals``, so a restarted job continues from the
     saved totals instead of starting again at 1.
     """
-    totals = _wordfeed_tokens(records, topic, dedupe).groupBy("token").applyInPandasWithState(
-        state.occurrence_totals("token"),
-        "token STRING, total BIGINT",
-        "count BIGINT",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
 
-    def render(batch: DataFrame) -> DataFrame:
+    def emit(tokens: DataFrame, batch_id: int) -> None:
+        counts = _counted(tokens, f"{out}/totals", batch_id, "token")
+        totals = running_totals_from_counts(counts, key="token", count="total", before="before")
         line = F.concat(F.lit("("), F.col("token"), F.lit(","), F.col("total"), F.lit(")"))
-        return batch.select("token", "total", line.alias("line"))
+        write_batch(totals.select("token", "total", line.alias("line")), f"{out}/emitted", batch_id)
 
-    return run(totals, batch_writer(out, render), checkpoint, trigger=trigger)
+    return _run_on_tokens(records, emit, f"{out}/seen", checkpoint, topic=topic, dedupe=dedupe, trigger=trigger)
 
 
 def token_running_totals_result(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, out, TOKEN_RUNNING_SCHEMA).drop("batch")
+    return read_batches(spark, f"{out}/emitted", TOKEN_RUNNING_SCHEMA).drop("batch")
 
 
 # ---------------------------------------------------------------- keyed events

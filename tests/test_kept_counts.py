@@ -46,6 +46,20 @@ def test_totals_are_kept_between_micro_batches(spark, scratch_dir):
     assert spark_rows(got) == sorted(_words().items(), key=repr)
 
 
+def test_tokens_of_replayed_records_count_once(spark, scratch_dir):
+    for i, offsets in enumerate([range(6), range(3, 9), range(9)]):
+        rows = [("wordfeed", 0, o, bytearray(b"a,b" if o % 2 else b"a")) for o in offsets] + [("other", 0, 50 + i, bytearray(b"a"))]
+        records = spark.createDataFrame(rows, "topic STRING, partition INT, offset BIGINT, value BINARY")
+        records.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/feed")
+        for job in (jobs.token_totals, jobs.token_running_totals):
+            feed = jobs.stream_parquet(spark, f"{scratch_dir}/feed", records.schema, files_per_batch=1)
+            job(feed, f"{scratch_dir}/{job.__name__}", f"{scratch_dir}/{job.__name__}-checkpoint")
+            assert not os.path.exists(f"{scratch_dir}/{job.__name__}-checkpoint/state")
+    assert spark_rows(jobs.token_totals_result(spark, f"{scratch_dir}/token_totals")) == [("a", 9), ("b", 4)]
+    want = [(t, i, f"({t},{i})") for t, n in (("a", 9), ("b", 4)) for i in range(1, n + 1)]
+    assert spark_rows(jobs.token_running_totals_result(spark, f"{scratch_dir}/token_running_totals")) == sorted(want, key=repr)
+
+
 def test_running_totals_go_on_after_those_before(spark):
     counts = spark.createDataFrame([("a", 0, 9), ("b", 5, 12), ("c", 4, 4), ("d", 3, 4)], "k STRING, before BIGINT, n BIGINT")
     got = running_totals_from_counts(counts, key="k", count="n", before="before", chunk=3)
