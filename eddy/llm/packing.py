@@ -24,6 +24,9 @@ from eddy.llm.documents import read_documents, slices
 from eddy.session import new_work_path
 
 CAPACITY = 1024
+#: Text encoded at once. Parts whose ids are passed on take more memory, so they are smaller.
+PART_BYTES = 1 << 24
+PART_BYTES_WITH_IDS = 1 << 21
 
 #: A filling (lengths of a row's pieces) and how many rows it is used for.
 Filling = tuple[tuple[int, ...], int]
@@ -212,7 +215,7 @@ PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long, task i
 def _pieces(vocabulary: str, end_id: int, capacity: int, with_ids: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
-        for batch in (part for whole in batches for part in slices(whole, "text")):
+        for batch in (part for whole in batches for part in slices(whole, "text", PART_BYTES_WITH_IDS if with_ids else PART_BYTES)):
             ids, counts = encoder(vocabulary).encode(batch.column("text"), end_id)
             n = -(-counts // capacity)
             row = np.repeat(np.arange(len(counts)), n)

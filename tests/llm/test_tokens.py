@@ -120,3 +120,11 @@ def test_piece_columns(docs):
         assert row.own == [*library.encode(row.text or ""), 2]
         assert hashlib.sha256(row.back.encode()).digest() == hashlib.sha256(library.decode(row.own).encode()).digest()
     assert docs.limit(0).select(pieces.encode("text")).count() == 0
+
+
+def test_parts_that_carry_their_ids_are_smaller(monkeypatch):
+    monkeypatch.setattr(packing.TaskContext, "get", lambda: type("Task", (), {"partitionId": lambda self: 0})())
+    batch = pa.RecordBatch.from_pydict({"doc_id": pa.array(range(6), pa.int64()), "text": pa.array(["word " * 200_000] * 6)})
+    kept, parts = ([*packing._pieces(byte_pairs.vocabulary_path(), 2, 1024, ids)(iter([batch]))] for ids in (False, True))
+    assert len(kept) == 1 and len(parts) == 3
+    assert sum((p.column("task_rank").to_pylist() for p in parts), []) == kept[0].column("task_rank").to_pylist()
