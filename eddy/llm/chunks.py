@@ -14,8 +14,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from eddy.llm.documents import ragged_positions
-
 
 class ChunkEncoder:
     """Encode batches of texts, remembering the ids of up to ``capacity`` distinct chunks.
@@ -33,8 +31,7 @@ class ChunkEncoder:
     def _clear(self) -> None:
         self.slots: dict[str, int] = {}
         self.ids = np.zeros(1 << 20, np.int32)
-        self.starts = np.zeros(1 << 16, np.int64)
-        self.lengths = np.zeros(1 << 16, np.int32)
+        self.borders = np.zeros(1 << 16, np.int64)
         self.used = 0
 
     def encode_chunk(self, chunk: str) -> list[int]:
@@ -64,19 +61,19 @@ class ChunkEncoder:
 
     def _remember(self, chunks: list[str], ids: list[int], lengths: np.ndarray) -> None:
         slot, end = len(self.slots), self.used + len(ids)
-        while slot + len(chunks) > len(self.starts):
-            self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
-            self.lengths = np.concatenate([self.lengths, np.zeros_like(self.lengths)])
+        while slot + len(chunks) >= len(self.borders):
+            self.borders = np.concatenate([self.borders, np.zeros_like(self.borders)])
         while end > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         self.ids[self.used : end] = ids
-        self.starts[slot : slot + len(chunks)] = self.used + np.cumsum(lengths) - lengths
-        self.lengths[slot : slot + len(chunks)] = lengths
+        self.borders[slot + 1 : slot + len(chunks) + 1] = self.used + np.cumsum(lengths)
         self.used = end
         self.slots.update(zip(chunks, range(slot, slot + len(chunks)), strict=True))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each closed by ``end_id``, and the number of ids of each text."""
+        if not len(texts):
+            return np.zeros(0, np.int32), np.zeros(0, np.int64)
         if len(self.slots) > self.capacity:
             self._clear()
         whole = np.asarray(pc.match_substring_regex(texts, self.unsafe).to_numpy(zero_copy_only=False), bool)
@@ -84,29 +81,24 @@ class ChunkEncoder:
         words = pc.split_pattern(plain, " ")
         ends = np.asarray(words.offsets, np.int64)
         coded = words.flatten().dictionary_encode()
-        codes = np.asarray(coded.indices, np.int64)
-        slots = self._slots_of([" " + w for w in coded.dictionary.to_pylist()])[codes]
-        firsts = ends[:-1] - ends[0]
-        slots[firsts] = self._slots_of([self.first_chunk(w) for w in words.flatten().take(pa.array(firsts)).to_pylist()])
-        lengths = self.lengths[slots].astype(np.int64)
-        per_text = np.add.reduceat(lengths, firsts) if len(firsts) else np.zeros(0, np.int64)
-        ids = self.ids[ragged_positions(self.starts[slots], lengths)]
-        return self._close(texts, ids, per_text, whole, end_id)
-
-    def _close(self, texts, ids, per_text, whole, end_id) -> tuple[np.ndarray, np.ndarray]:
-        """Put in the ids of texts encoded whole, and the end id after every text."""
-        at = np.cumsum(per_text)
-        values, places = [], []
-        counts = per_text + 1
-        for row in np.flatnonzero(whole):
-            own = self.encode_text(texts[int(row)].as_py())
-            values.append(np.asarray(own, np.int32))
-            places.append(np.full(len(own), at[row]))
-            counts[row] += len(own)
-        if values:
-            ids = np.insert(ids, np.concatenate(places), np.concatenate(values))
-        out = np.full(len(ids) + len(counts), end_id, np.int32)
-        inner = np.ones(len(out), bool)
-        inner[np.cumsum(counts) - 1] = False
-        out[inner] = ids
-        return out, counts
+        slots = self._slots_of([" " + w for w in coded.dictionary.to_numpy(zero_copy_only=False)])[np.asarray(coded.indices)]
+        firsts, ends = ends[:-1] - ends[0], ends[1:] - ends[0]
+        slots[firsts] = self._slots_of([self.first_chunk(w) for w in words.flatten().take(pa.array(firsts)).to_numpy(zero_copy_only=False)])
+        # The end id and the texts encoded whole are further chunks, for these texts only.
+        own = [self.encode_text(text) for text in texts.filter(pa.array(whole)).to_pylist()]
+        slots[firsts[whole]] = len(self.slots) + 1 + np.arange(len(own))
+        slots = np.insert(slots, ends, len(self.slots))
+        return self._joined(slots, ends + np.arange(1, len(ends) + 1), [[end_id], *own])
+
+    def _joined(self, slots: np.ndarray, ends: np.ndarray, more: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all chunks in ``slots``, and how many each run up to the next of ``ends`` has.
+
+        The chunks ``more`` stand behind the known ones.
+        """
+        ids = np.concatenate([self.ids[: self.used], *(np.asarray(chunk, np.int32) for chunk in more)])
+        borders = np.append(self.borders[: len(self.slots) + 1], self.used + np.cumsum([len(chunk) for chunk in more]))
+        # Arrow copies each chunk's bytes at once; positions of single ids would take far more memory than the ids.
+        chunks = pa.Array.from_buffers(pa.large_binary(), len(borders) - 1, [None, pa.py_buffer(ids.itemsize * borders), pa.py_buffer(ids)])
+        _, offsets, data = chunks.take(pa.array(slots)).buffers()
+        closed = np.frombuffer(offsets, np.int64)[ends] // ids.itemsize
+        return np.frombuffer(data, np.int32, closed[-1]), np.diff(closed, prepend=0)
