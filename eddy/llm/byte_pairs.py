@@ -24,7 +24,10 @@ ASCII_PIECE = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za
 #: Chunks encoded as one text.
 JOINED = 4096
 
-_encoders: dict[str, BytePairEncoder] = {}
+#: Distinct chunks a worker remembers unless told otherwise.
+REMEMBERED = 600_000
+
+_encoders: dict[tuple[str, int], BytePairEncoder] = {}
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -39,7 +42,7 @@ class BytePairEncoder(ChunkEncoder):
     tokens have ids of their own, so texts with either go to the tokenizer whole.
     """
 
-    def __init__(self, path: str, capacity: int = 600_000):
+    def __init__(self, path: str, capacity: int = REMEMBERED):
         self.pieces: dict[str, bytes] = {}
         super().__init__(capacity)
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -86,8 +89,8 @@ class BytePairEncoder(ChunkEncoder):
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def encoder(path: str) -> BytePairEncoder:
+def encoder(path: str, capacity: int = REMEMBERED) -> BytePairEncoder:
     """This Python worker's encoder for a vocabulary file; what it has learnt serves later tasks."""
-    if path not in _encoders:
-        _encoders[path] = BytePairEncoder(path)
-    return _encoders[path]
+    if (path, capacity) not in _encoders:
+        _encoders[path, capacity] = BytePairEncoder(path, capacity)
+    return _encoders[path, capacity]

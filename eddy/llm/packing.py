@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eddy.llm.byte_pairs import END_ID, encoder, vocabulary_path
+from eddy.llm.byte_pairs import END_ID, REMEMBERED, encoder, vocabulary_path
 from eddy.llm.documents import read_documents, slices
 from eddy.session import new_work_path
 
@@ -27,6 +27,8 @@ CAPACITY = 1024
 #: Text encoded at once. Parts whose ids are passed on take more memory, so they are smaller.
 PART_BYTES = 1 << 24
 PART_BYTES_WITH_IDS = 1 << 21
+#: Chunks remembered while ids are passed on, for the same reason.
+REMEMBERED_WITH_IDS = 100_000
 
 #: A filling (lengths of a row's pieces) and how many rows it is used for.
 Filling = tuple[tuple[int, ...], int]
@@ -215,8 +217,9 @@ PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long, task i
 def _pieces(vocabulary: str, end_id: int, capacity: int, with_ids: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
+        own = encoder(vocabulary, REMEMBERED_WITH_IDS if with_ids else REMEMBERED)
         for batch in (part for whole in batches for part in slices(whole, "text", PART_BYTES_WITH_IDS if with_ids else PART_BYTES)):
-            ids, counts = encoder(vocabulary).encode(batch.column("text"), end_id)
+            ids, counts = own.encode(batch.column("text"), end_id)
             n = -(-counts // capacity)
             row = np.repeat(np.arange(len(counts)), n)
             piece = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)

@@ -38,6 +38,16 @@ def test_ids_of_random_texts_are_those_of_the_library():
         assert own.tolist() == [*library.encode(text, add_special_tokens=False).ids, 2], text
 
 
+def test_an_encoder_forgets_chunks_beyond_its_capacity():
+    own = byte_pairs.encoder(byte_pairs.vocabulary_path(), 100)
+    for start in range(0, 2000, 50):
+        texts = [" ".join(f"w{i}" for i in range(start, start + 50)), "", "a  b <|endoftext|>", "w1"]
+        ids, counts = own.encode(pa.array(texts), 2)
+        assert ids.tolist() == np.concatenate([library_ids(text) for text in texts]).tolist()
+        assert counts.tolist() == [len(library_ids(text)) for text in texts]
+        assert len(own.slots) < 200
+
+
 def test_token_file_reads_back_in_id_order(spark, docs, scratch_dir):
     token_files.write_token_file(docs, f"{scratch_dir}/ids")
     found = sorted(token_files.read_token_digests(spark, f"{scratch_dir}/ids").collect(), key=lambda row: row.start)
