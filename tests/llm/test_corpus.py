@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from eddy.llm import bit_slices, near_duplicates, repeated_text, suffixes
@@ -85,6 +86,37 @@ def test_crowded_passages_are_split(spark, monkeypatch):
     assert groups.where("count > 1").isEmpty()
 
 
+def test_split_surroundings_carry_only_what_differs(spark):
+    """All blocks of a surrounding together hold about as many bytes as it did, whatever their number."""
+    rows = [(7, i, i, i, 7, b"l" * 200, b"r" * 199 + bytes([i]), 0) for i in range(5)] + [(7, 9, 9, 9, 7, b"", b"r" * 200, 0), (7, 10, 10, 10, 7, b"l" * 9, b"r", 0)]
+    rows = spark.createDataFrame(rows, "whole_gram long, whole long, a long, b long, gram long, left binary, right binary, first int")
+    for width in (34, 15, 1):
+        blocks = repeated_text.start_blocks(rows, width, 400)
+        sizes = blocks.groupBy("whole").agg(F.sum(F.octet_length("left") + F.octet_length("right")).alias("size"), F.max("first").alias("last"))
+        found = {row.whole: (row["size"] <= 2 * 201 + 2 * width, row["last"]) for row in sizes.collect()}
+        assert found == {i: (True, 201 - width) for i in range(5)} | {9: (True, 0)}
+
+
+def test_sorting_covers_passage_starts_only(monkeypatch):
+    """Passages are found as by comparing all of them, and bytes behind the anchor are not sorted again."""
+    random.seed(8)
+    sorted_bytes = []
+    monkeypatch.setattr(repeated_text, "suffix_array", lambda text, depth: sorted_bytes.append(len(text)) or suffixes.suffix_array(text, depth))
+    for width in (1, 2, 7, 30):
+        part = lambda: bytes(random.choices(b"\0a", k=random.choice([width - 1, width - 1, random.randrange(width)])))
+        rows = sorted({(random.randrange(4), part(), part()) for _ in range(300)})
+        several = np.array([random.random() < 0.1 for _ in rows])
+        passages = {}
+        for row, (gram, left, right) in enumerate(rows):
+            for back in range(max(0, width - 1 - len(right)), len(left) + 1):
+                passages.setdefault((gram, back, left[len(left) - back :], right[: width - 1 - back]), []).append((row, back))
+        want = {at for same in passages.values() for at in same if len(same) > 1 or several[at[0]]}
+        grams, lefts, rights = zip(*rows, strict=True)
+        runs = repeated_text.repeated_starts(np.array(grams), lefts, rights, several, repeated_text.GRAM + width - 1)
+        assert {(row, back) for row, first, last in runs for back in range(first, last + 1)} == want
+        assert sorted_bytes.pop() <= sum(len(left) + 5 for left in lefts)
+
+
 def test_top_inner_products_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.integers(-9, 9, (300, 5))
