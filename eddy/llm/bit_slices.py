op9_bit_sliced_top_k: add fewer bitmaps and ship fewer copies of the index

Symptom: the search used far more CPU time and shuffle than an input of its size should need.
Evidence: over 0.02 GB, 12 of about 16 task seconds went into adding bitmaps in Python. Each query complemented and copied the whole index block, and every 64 queries got a copy of a block of some 3 MB, 111 MB in all.
Fix: complements are made once per block, sums are formed in place, and weights are written with the digits 1, 0 and -1, so fewer bitmaps are added. 512 queries now share a copy of a block.
Effect: at 0.6 GB of input CPU 166 -> 130 s, shuffle 0.25 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 4078 -> 2333 s, shuffle 23.20 -> 3.26 GB, spill 22.80 -> 2.54 GB, read 1.02 -> 1.02 GB, longest task 219 -> 35 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 132 -> 126 s, shuffle 0.18 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 2 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -21,7 +21,8 @@ SCALE = 64
 TOP = 20
 QUERY_STEP = 20
 ROWS_PER_BLOCK = 1 << 16
-QUERIES_PER_BLOCK = 64
+#: Queries that share one copy of an index block. The block is the larger part by far: megabytes against kilobytes.
+QUERIES_PER_BLOCK = 512
 
 
 # --- bitmaps ---------------------------------------------------------------
@@ -37,24 +38,29 @@ def to_slices(values: np.ndarray, digits: int) -> np.ndarray:
 
 def add_slices(weights: np.ndarray, slices: np.ndarray) -> list[np.ndarray]:
     """The digits of ``sum(weight * component)`` for every row, weights being non-negative."""
-    columns: list[list[np.ndarray]] = [[] for _ in range(64)]
-    for shift in range(int(weights.max(initial=0)).bit_length()):
-        chosen = slices[(weights >> shift & 1).astype(bool)]
-        for digit in range(slices.shape[1]):
-            columns[shift + digit].append(chosen[:, digit])
+    component, shift = np.nonzero(weights[:, None] >> np.arange(int(weights.max(initial=0)).bit_length()) & 1)
+    carries: list[np.ndarray] = []
     total = []
-    for place, column in enumerate(columns):
-        stack = np.concatenate(column) if column else slices[:0, 0]
+    while carries or len(total) < shift.max(initial=-1) + slices.shape[1]:
+        digit = len(total) - shift
+        there = (digit >= 0) & (digit < slices.shape[1])
+        stack = np.concatenate([slices[component[there], digit[there]], *carries])
+        carries = []
         while len(stack) > 1:  # full adders turn three bitmaps of a digit into a sum and a carry
             if len(stack) == 2:
-                stack = np.concatenate([stack, np.zeros_like(stack[:1])])
+                carries.append(stack[:1] & stack[1:])
+                stack = stack[:1] ^ stack[1:]
+                break
             third = len(stack) // 3
-            a, b, c = stack[:third], stack[third : 2 * third], stack[2 * third : 3 * third]
-            half = a ^ b
-            columns[place + 1].append(a & b | half & c)
-            stack = np.concatenate([half ^ c, stack[3 * third :]])
-        if not len(stack) and not any(len(more) for rest in columns[place:] for more in rest):
-            break
+            rest = len(stack) - 3 * third
+            a, b, c = (stack[rest + i * third : rest + (i + 1) * third] for i in range(3))
+            carry = a & b
+            a ^= b
+            b[:] = a & c
+            carry |= b
+            a ^= c
+            carries.append(carry)
+            stack = stack[: rest + third]
         total.append(stack[0] if len(stack) else np.zeros(slices.shape[2], np.uint64))
     return total
 
@@ -116,6 +122,7 @@ def _search(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
             width = -(-len(ids) // 64)
             slices = np.frombuffer(pair["slices"], np.uint64).reshape(pair["dimension"], pair["digits"], width)
             there = to_slices(np.ones((len(ids), 1), np.int64), 1)[0, 0]
+            slices = np.concatenate([slices, ~slices])
             found = [_top_rows(q, ids, slices, there, pair["low"], k) for q in pair["queries"]]
             counts = [len(rows) for rows, _ in found]
             yield pa.RecordBatch.from_arrays(
@@ -133,13 +140,14 @@ def _search(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
 def _top_rows(query: dict, ids: np.ndarray, slices: np.ndarray, there: np.ndarray, low: int, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows of the block with the query's ``k`` best scores, and these scores.
 
-    A negative weight adds the complement of its component's bitmaps instead, so
-    that every sum is one of non-negative numbers.
+    A weight is written with the digits 1, 0 and -1, of which few are not 0: 7 is 8 - 1.
+    What is to be subtracted adds the complement of its component's bitmaps instead, so
+    that every sum is one of non-negative numbers. The complements follow in ``slices``.
     """
     weights = np.asarray(query["vector"], np.int64)
-    negative = weights < 0
-    signed = np.where(negative[:, None, None], ~slices, slices)
-    total = add_slices(np.abs(weights), signed)
+    half = weights >> 1
+    plus, minus = weights + half & ~half, half & ~(weights + half)
+    total = add_slices(np.concatenate([plus, minus]), slices)
     own = np.zeros(len(there) * 64, np.uint8)
     own[np.flatnonzero(ids == query["vec_id"])] = 1
     sure, ties = select_top(total, there & ~np.packbits(own, bitorder="little").view(np.uint64), k)
@@ -149,7 +157,7 @@ def _top_rows(query: dict, ids: np.ndarray, slices: np.ndarray, there: np.ndarra
     for digit, bitmap in enumerate(total):
         scores += (bitmap[rows >> 6] >> (rows & 63).astype(np.uint64) & np.uint64(1)).astype(np.int64) << digit
     most = (1 << slices.shape[1]) - 1
-    return rows, scores + int(weights[negative].sum()) * most + low * int(weights.sum())
+    return rows, scores - int(minus.sum()) * most + low * int(weights.sum())
 
 
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = TOP) -> DataFrame:

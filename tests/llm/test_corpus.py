@@ -131,6 +131,30 @@ def test_top_inner_products_equal_brute_force(spark):
         assert own == [(rank, i, int(scores[i])) for rank, i in enumerate(best, 1)]
 
 
+def test_bitmaps_of_weighted_sums():
+    """Sums and their top rows are exact for any signs and sizes of weights, a query of zeros included."""
+    rng = np.random.default_rng(2)
+    for high in (1, 2, 40, 1 << 27):
+        vectors = rng.integers(-high, high, (130, 6))
+        slices = bit_slices.to_slices(vectors + high, (2 * high).bit_length())
+        there = bit_slices.to_slices(np.ones((130, 1), np.int64), 1)[0, 0]
+        for weights in (*rng.integers(-high, high, (8, 6)), np.zeros(6, np.int64)):
+            scores = vectors @ weights
+            query = {"vec_id": 7, "vector": weights.tolist()}
+            rows, found = bit_slices._top_rows(query, np.arange(130), np.concatenate([slices, ~slices]), there, -high, 9)
+            best = [i for i in np.lexsort((np.arange(130), -scores)) if i != 7][:9]
+            assert dict(zip(rows.tolist(), found.tolist(), strict=True)) == {int(i): int(scores[i]) for i in best}
+
+
+def test_few_bitmaps_are_added(monkeypatch):
+    """7 is added as 8 - 1, so a weight needs two additions and not three."""
+    added = []
+    monkeypatch.setattr(bit_slices, "add_slices", lambda weights, slices: added.append(int(np.bitwise_count(weights).sum())) or [slices[0, 0]])
+    slices = bit_slices.to_slices(np.arange(64)[:, None], 6)
+    bit_slices._top_rows({"vec_id": 1, "vector": [7]}, np.arange(64), np.concatenate([slices, ~slices]), slices[0, 0], 0, 3)
+    assert added == [2]
+
+
 def test_surroundings_are_sorted_in_bounded_parts():
     grams = np.repeat([3, 5, 6, 9, 12], [4, 1, 30, 2, 3])
     assert list(repeated_text.together(grams, 6)) == [(0, 5), (5, 35), (35, 40)]
