@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,8 +43,7 @@ def metrics_to_cells(records: DataFrame, out: str, checkpoint: str, *, trigger:
     one write per cell, so a key with very many records stays small.
     """
 
-    def write(rows: DataFrame, batch_id: int) -> None:
-        parsed = parse_metrics(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    def write(parsed: DataFrame, batch_id: int) -> None:
         write_batch(parsed.where("reason is not null").select(*RECORD_COLUMNS, "reason"), f"{out}/quarantine", batch_id)
         members = F.create_map(F.lit("k"), F.col("k").cast("string"), F.lit("src"), F.col("src"))
         writes = parsed.where("reason is null").select(
@@ -53,9 +51,8 @@ def metrics_to_cells(records: DataFrame, out: str, checkpoint: str, *, trigger:
             epoch_ms("timestamp").alias("version"), "partition", "offset",
         )
         write_batch(_newest(writes.where("value is not null")), f"{out}/cells", batch_id)
-        parsed.unpersist()
 
-    return run(records, each_record_once(write, f"{out}/seen"), checkpoint, trigger=trigger or LIVE_TRIGGER)
+    return run(records, each_record_once(write, f"{out}/seen", parse_metrics), checkpoint, trigger=trigger or LIVE_TRIGGER)
 
 
 def loaded_cells(spark: SparkSession, out: str) -> DataFrame:

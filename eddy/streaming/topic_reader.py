@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,18 +26,27 @@ RECORD = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT,
 OFFSETS_PER_FILE = 1_000_000
 
 
-def each_record_once(write: Callable[[DataFrame, int], None], seen: str) -> Callable[[DataFrame, int], None]:
+def each_record_once(
+    write: Callable[[DataFrame, int], None], seen: str, parse: Callable[[DataFrame], DataFrame] | None = None
+) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that hands ``write`` the records no earlier batch had.
 
     ``seen`` is the folder for the runs of offsets read so far. ``write`` must replace
-    what an earlier attempt at the same batch has written.
+    what an earlier attempt at the same batch has written. With ``parse``, which adds columns
+    to the records, they are kept until the batch is done: the stream is read and parsed
+    once, however often ``write`` uses them.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         before = read_batches(batch.sparkSession, seen, RUNS).where(F.col("batch") == batch_id - 1).drop("batch")
         fresh = unseen(batch, before)
-        write(distinct_records(fresh, fresh.columns).select(fresh.columns), batch_id)
+        records = distinct_records(fresh, fresh.columns).select(fresh.columns)
+        if parse:
+            fresh = records = parse(records).persist(StorageLevel.MEMORY_AND_DISK)
+        write(records, batch_id)
         write_batch(with_runs(before, fresh), seen, batch_id)
+        if parse:
+            records.unpersist()
 
     return on_batch
 

@@ -12,7 +12,7 @@ from compare import assert_same, spark_rows
 from eddy.operators import topics as T
 from eddy.operators.offsets import offset_runs, unseen, with_runs
 from eddy.plans import topics as plans
-from eddy.streaming import jobs, topic_reader
+from eddy.streaming import jobs, topic_cells, topic_reader
 from eddy.streaming.runner import LIVE_TRIGGER
 
 START = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -90,6 +90,29 @@ def test_a_repeated_batch_leaves_each_record_once(spark, scratch_dir):
     assert topic_reader.hourly_file_report(spark, scratch_dir).agg(F.sum("n")).first()[0] == 450
 
 
+def test_metrics_are_read_once_from_the_stream(spark, scratch_dir):
+    """Replays, null keys and bad values included, each record of a micro-batch is read a single time."""
+    # Made-up metrics; the second file repeats half of the first one.
+    values = [b'{"k": 5, "src": "x"}', b'{"k": 7}', b"not json", None]
+    rows = [(bytearray(b"r%d" % (i % 3)) if i % 5 else None, v and bytearray(v), "m", 0, i, START + dt.timedelta(minutes=i), 0) for i, v in enumerate(values * 10)]
+    for part in (rows[:20] + rows[:3], rows[10:]):
+        spark.createDataFrame(part, topic_reader.RECORD).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/feed")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    feed = jobs.stream_parquet(spark, f"{scratch_dir}/feed", topic_reader.RECORD, files_per_batch=1).mapInArrow(counted, topic_reader.RECORD)
+    topic_cells.metrics_to_cells(feed, scratch_dir, f"{scratch_dir}/checkpoint")
+    assert read.value == 23 + 30
+    good = [(i, row) for i, row in enumerate(rows) if row[0] and i % 4 < 2]
+    newest = {(row[0].decode(), name): value for i, row in good for name, value in (("k", "57"[i % 4]), ("src", "x")) if name == "k" or i % 4 == 0}
+    assert {(r.row_key, r.qualifier): r.value for r in topic_cells.loaded_cells(spark, scratch_dir).collect()} == newest
+    assert sorted(r.offset for r in topic_cells.quarantined(spark, scratch_dir).collect()) == sorted({*range(40)} - {i for i, _ in good})
+
+
 def test_compacting_again_changes_nothing(spark):
     records = made_up(spark, [(*part, offset) for part in PARTS for offset in range(40)] * 2)
     once = T.compacted(records)
